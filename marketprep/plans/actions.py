@@ -67,6 +67,18 @@ def recovered_ratios(split_log: DataFrame) -> DataFrame:
     )
 
 
+def split_ratio_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """The split log with each day's ratio recovered from consecutive multipliers.
+
+    Recovering the ratio undoes the running product, so ``recovered_ratio``
+    equals ``split_ratio`` on every row of a consistent log.
+    """
+    log = split_log_from_tables(MarketTables(spark, base))
+    return recovered_ratios(log).select(
+        "symbol", "ex_date", "split_ratio", "cumulative_multiplier", "recovered_ratio"
+    )
+
+
 def catalogue(actions: DataFrame) -> DataFrame:
     """Distinct actions of all kinds, merging repeated and double-sourced records."""
     return actions.groupBy("symbol", "ex_date", "action_type", "ratio").agg(
@@ -305,6 +317,13 @@ split_log AS (
 
 SPLIT_LOG_SQL = "WITH " + SPLIT_LOG_CTE + "SELECT * FROM split_log"
 
+SPLIT_RATIO_RECOVERY_SQL = "WITH " + SPLIT_LOG_CTE + """
+SELECT symbol, ex_date, split_ratio, cumulative_multiplier,
+  CASE WHEN prev > 0 THEN cumulative_multiplier / prev ELSE cumulative_multiplier END AS recovered_ratio
+FROM (SELECT *, coalesce(lag(cumulative_multiplier) OVER (PARTITION BY symbol ORDER BY ex_date), 1.0) AS prev
+      FROM split_log)
+"""
+
 CORPORATE_ACTION_CATALOGUE_SQL = """
 SELECT symbol, ex_date, action_type, ratio, list_sort(list(DISTINCT source)) AS sources, count(*) AS records,
   min(recorded_at) AS first_recorded_at, action_type = 'rights_issue' AS dilutive,

@@ -358,3 +358,21 @@ SELECT f.source, f.status, count(*) AS requests,
 FROM fetch_log f LEFT JOIN delivered d ON d.fetch_id = f.fetch_id
 GROUP BY f.source, f.status
 """
+
+VALIDATE_SCHEMA_SQL = r"""
+WITH contract(col, expected, pos) AS (VALUES
+  ('fetch_id', 'integer', 1), ('source', 'text', 2), ('vendor_symbol', 'text', 3), ('bar_time', 'text', 4),
+  ('open', 'numeric', 5), ('high', 'numeric', 6), ('low', 'numeric', 7), ('close', 'numeric', 8),
+  ('volume', 'numeric', 9), ('dividends', 'numeric', 10), ('stock_splits', 'numeric', 11)),
+stored AS (
+  SELECT column_name,
+    CASE lower(data_type) WHEN 'integer' THEN 'int' WHEN 'varchar' THEN 'string' ELSE lower(data_type) END AS actual
+  FROM information_schema.columns WHERE table_name = 'vendor_bars')
+SELECT c.col AS "column", c.expected, s.actual,
+  coalesce(CASE c.expected
+    WHEN 'integer' THEN s.actual IN ('tinyint', 'smallint', 'int', 'bigint')
+    WHEN 'numeric' THEN s.actual IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double')
+                        OR s.actual LIKE 'decimal%'
+    ELSE s.actual = 'string' OR s.actual LIKE 'varchar%' OR s.actual LIKE 'char%' END, false) AS passed
+FROM contract c LEFT JOIN stored s ON s.column_name = c.col
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from marketprep.plans.analytics import with_previous_close
 from marketprep.plans.feeds import KEY, TIE_ORDER, current_rows
-from marketprep.plans.master import build_master, merge_sources
+from marketprep.plans.master import PRICE_MASTER_CTE, build_master, merge_sources
 from marketprep.schemas import VENDOR_BARS
 from marketprep.session import run_dir
 from marketprep.sources.tables import MarketTables
@@ -152,3 +152,11 @@ def streaming_outlier_alerts(spark: SparkSession, base: str) -> DataFrame:
     ingest = BarIngest(spark, MarketTables(spark, base), run_dir(spark, "outlier_alerts"), alerts=True)
     ingest.run(_bars_stream(spark, base))
     return ingest.current_alerts()
+
+
+# Reference SQL (DuckDB dialect): the alerts standing once every bar has landed.
+OUTLIER_ALERTS_SQL = "WITH " + PRICE_MASTER_CTE + """
+SELECT symbol, trade_date, close, previous_close, source FROM (
+  SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close FROM master)
+WHERE outlier_flag
+"""
