@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketprep.operators.schema import in_family, type_family_check
 from marketprep.schemas import FEED_CONTRACT
 from marketprep.sources.tables import MarketTables, read_table, table_path
 from marketprep.sources.vendor_bars import (
@@ -192,36 +193,17 @@ def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return fetch_summary(t.fetch_log, t.vendor_bars)
 
 
-_FAMILIES = {
-    "integer": {"tinyint", "smallint", "int", "bigint"},
-    "numeric": {"tinyint", "smallint", "int", "bigint", "float", "double"},
-    "text": {"string"},
-}
-
-
-def _in_family(actual: str | None, family: str) -> bool:
-    if actual is None:
-        return False
-    if family == "numeric" and actual.startswith("decimal"):
-        return True
-    if family == "text" and (actual.startswith("varchar") or actual.startswith("char")):
-        return True
-    return actual in _FAMILIES[family]
-
-
 def schema_check(spark: SparkSession, stored_types: dict[str, str], contract=FEED_CONTRACT) -> DataFrame:
     """One row per contract column: expected family, stored type, passed."""
-    rows = []
-    for column, family in contract:
-        actual = stored_types.get(column)
-        rows.append((column, family, actual, _in_family(actual, family)))
+    rows = [(column, family, stored_types.get(column), in_family(stored_types.get(column), family))
+            for column, family in contract]
     return spark.createDataFrame(rows, "column string, expected string, actual string, passed boolean")
 
 
 def validate_schema(spark: SparkSession, base: str) -> DataFrame:
     """Type-family check of the landed bars as stored (only the footer is read)."""
     stored = spark.read.parquet(table_path(base, "vendor_bars")).schema
-    return schema_check(spark, {f.name: f.dataType.simpleString() for f in stored.fields})
+    return type_family_check(spark, stored, FEED_CONTRACT)
 
 
 __all__ = [

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketprep.operators.features import with_features
+from marketprep.operators.schema import enforce_schema
 from marketprep.plans.feeds import CURRENT_ROWS_CTE, current_rows_from_tables
+from marketprep.schemas import PRICE_MASTER
 from marketprep.session import run_dir
 from marketprep.sinks.writers import write_table
 from marketprep.sources.tables import MarketTables
@@ -79,22 +81,10 @@ def source_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def build_master(merged: DataFrame, pct: float = 50.0) -> DataFrame:
     """The daily price master from merged bars."""
-    featured = with_features(merged, pct=pct)
-    return featured.select(
-        "trade_date",
-        "symbol",
-        "open",
-        "high",
-        "low",
-        "close",
-        F.col("close").alias("close_adj"),
-        F.bround("volume", 0).cast("bigint").alias("volume"),
-        "turnover",
-        "liquidity_score",
-        "outlier_flag",
-        "source",
-        F.lit(True).alias("mc_eligible"),
+    featured = with_features(merged, pct=pct).withColumns(
+        {"close_adj": F.col("close"), "mc_eligible": F.lit(True)}
     )
+    return enforce_schema(featured.select(*MASTER_COLUMNS), PRICE_MASTER)
 
 
 def master_from_tables(t: MarketTables, pct: float = 50.0) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketprep.plans.actions import split_log_from_tables
 from marketprep.plans.dividends import ledger_from_tables
 from marketprep.plans.feeds import current_rows_from_tables, schema_check
-from marketprep.plans.master import build_master, merge_sources
+from marketprep.plans.master import build_master, merge_sources, write_master
 from marketprep.plans.rates import curve_from_tables, invariants, write_risk_free
 from marketprep.plans.scorecard import findings, stored_bar_types, verdict
 from marketprep.session import run_dir
@@ -39,10 +39,8 @@ def refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
 
     current = keep("feed_current_rows", f"{out}/feed_current_rows",
                    write_table(current_rows_from_tables(t), f"{out}/feed_current_rows"))
-    master_df = build_master(merge_sources(current, t.feed_sources))
-    if master_df.isEmpty():
-        raise ValueError("no bars at all: the price master would be empty")
-    master = keep("price_master", f"{out}/price_master", write_table(master_df, f"{out}/price_master"))
+    master = keep("price_master", f"{out}/price_master",
+                  write_master(build_master(merge_sources(current, t.feed_sources)), f"{out}/price_master"))
     split_log = keep("split_log", f"{out}/split_log", write_split_log(split_log_from_tables(t), f"{out}/split_log"))
     curve = keep("rate_curve", f"{out}/rate_curve", write_table(curve_from_tables(t), f"{out}/rate_curve"))
     keep("risk_free", f"{out}/risk_free", write_risk_free(curve, f"{out}/risk_free"))

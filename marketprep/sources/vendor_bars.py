@@ -27,28 +27,9 @@ PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 REASONS = ["failed_fetch", "bad_time", "unmapped", "disabled_source", "out_of_range"]
 
 
-# Largest number of distinct bar-time texts parsed once and broadcast; beyond
-# it every row parses its own text.
-MAX_DISTINCT_TIMES = 2_000_000
-
-
-def parsed_times(times: DataFrame) -> DataFrame:
-    """``bar_time`` with ``bar_ts`` (NULL when unparsable) and ``trade_date`` at UTC+07:00."""
-    return times.withColumn("bar_ts", parse_instant("bar_time")).withColumn("trade_date", market_date("bar_ts"))
-
-
-def with_trade_date(bars: DataFrame, max_distinct_times: int = MAX_DISTINCT_TIMES) -> DataFrame:
-    """Adds ``bar_ts`` (NULL when unparsable) and ``trade_date`` at UTC+07:00.
-
-    Vendors repeat the same few time texts for every instrument, so the
-    distinct texts are far fewer than the bars.  They are parsed once and
-    broadcast as a lookup when a bounded count shows they fit; otherwise each
-    row parses its own text.  Either way every bar keeps exactly one row.
-    """
-    times = bars.select("bar_time").distinct()
-    if times.limit(max_distinct_times + 1).count() <= max_distinct_times:
-        return bars.join(F.broadcast(parsed_times(times)), "bar_time", "left")
-    return parsed_times(bars)
+def with_trade_date(bars: DataFrame) -> DataFrame:
+    """Adds ``bar_ts`` (NULL when unparsable) and ``trade_date`` at UTC+07:00."""
+    return bars.withColumn("bar_ts", parse_instant("bar_time")).withColumn("trade_date", market_date("bar_ts"))
 
 
 def with_nulls_for_nan(bars: DataFrame, columns: list[str] = PRICE_COLUMNS) -> DataFrame:

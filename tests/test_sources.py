@@ -23,9 +23,8 @@ def test_bar_time_becomes_the_market_date(spark):
         ("garbage", None),
     ]
     df = spark.createDataFrame([(t,) for t, _ in rows], "bar_time string")
-    for max_times in (0, 100):
-        got = {r.bar_time: r.trade_date for r in vb.with_trade_date(df, max_times).collect()}
-        assert got == dict(rows)
+    got = {r.bar_time: r.trade_date for r in vb.with_trade_date(df).collect()}
+    assert got == dict(rows)
 
 
 def _bars(spark, rows):
