@@ -6,30 +6,90 @@ id and the same input after a failure or restart, so a replay overwrites its
 own output instead of adding to it: the sink is exactly-once.  Readers reduce
 the batches with the same rules as the batch jobs, so the final table never
 depends on how the input was split into batches or in what order it arrived.
+
+Compaction folds every batch up to ``n`` into ``<snapshots>/upto=<n>``;
+readers then take the newest complete snapshot plus the batches after it, so
+reads stay proportional to the table, not to the number of batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows are spread over this many symbol buckets inside each batch folder, so a
+# job that needs a few symbols reads only their buckets.
+BUCKETS = 64
+
+
+def symbol_bucket(symbol: str = "symbol") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(symbol)), F.lit(BUCKETS)).cast("int")
+
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, bucketed: bool = False) -> None:
     """Replaces this batch's slice of ``table``."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    path = f"{table.rstrip('/')}/batch_id={batch_id}"
+    if bucketed:
+        df.withColumn("bucket", symbol_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def _with_partitions(schema: T.StructType, *names: str) -> T.StructType:
+    extra = {"batch_id": T.LongType(), "bucket": T.IntegerType(), "upto": T.LongType()}
+    return T.StructType([*schema.fields, *(T.StructField(n, extra[n]) for n in names)])
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batches written so far, with a ``batch_id`` column (empty if none)."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:
+    """All batches written so far, with ``batch_id`` (and ``bucket``) columns; empty if none."""
+    full = _with_partitions(schema, "batch_id", *(["bucket"] if bucketed else []))
     try:
-        return spark.read.schema(with_batch).parquet(table)
+        return spark.read.schema(full).parquet(table)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], with_batch)
+        if _missing(err):
+            return spark.createDataFrame([], full)
         raise
 
 
+def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """Highest ``n`` with a complete ``<snapshots>/upto=<n>`` folder, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def read_compacted(spark: SparkSession, table: str, snapshots: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot (as batch -1) plus every batch written after it, bucketed."""
+    upto = latest_snapshot(spark, snapshots)
+    batches = read_batches(spark, table, schema, bucketed=True)
+    if upto is None:
+        return batches
+    snap = spark.read.schema(_with_partitions(schema, "bucket")).parquet(f"{snapshots}/upto={upto}")
+    later = batches.where(F.col("batch_id") > upto)
+    return snap.withColumn("batch_id", F.lit(-1).cast("long")).select(*later.columns).unionByName(later)
+
+
+def write_snapshot(df: DataFrame, snapshots: str, upto: int) -> None:
+    """Writes the reduced rows of every batch up to ``upto``, bucketed."""
+    df.withColumn("bucket", symbol_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{snapshots}/upto={upto}"
+    )
+
+
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the parquet files landing in ``folder`` with a declared schema."""

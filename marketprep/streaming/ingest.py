@@ -25,7 +25,15 @@ from marketprep.schemas import VENDOR_BARS
 from marketprep.session import run_dir
 from marketprep.sources.tables import MarketTables
 from marketprep.sources.vendor_bars import bar_candidates
-from marketprep.streaming.batches import landed_stream, read_batches, run_available, write_batch
+from marketprep.streaming.batches import (
+    landed_stream,
+    read_batches,
+    read_compacted,
+    run_available,
+    symbol_bucket,
+    write_batch,
+    write_snapshot,
+)
 
 # One row per key and batch: the batch's best row with its precedence.
 UPDATE_SCHEMA = T.StructType(
@@ -73,21 +81,29 @@ class BarIngest:
     """Upserts landed bars into ``<folder>/updates``; optional outlier alerts.
 
     ``reference`` supplies the fetch log, symbol map and vendor registry as
-    tables that are read at each batch.
+    tables that are read at each batch.  Every ``compact_every`` batches the
+    update log is folded into a snapshot of the current rows.
     """
 
-    def __init__(self, spark: SparkSession, reference: MarketTables, folder: str, alerts: bool = False):
+    def __init__(self, spark: SparkSession, reference: MarketTables, folder: str, alerts: bool = False,
+                 compact_every: int = 50):
         self.spark = spark
         self.reference = reference
         self.folder = folder.rstrip("/")
         self.alerts = alerts
+        self.compact_every = compact_every
 
     @property
     def updates_path(self) -> str:
         return f"{self.folder}/updates"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.folder}/snapshots"
+
     def updates(self) -> DataFrame:
-        return read_batches(self.spark, self.updates_path, UPDATE_SCHEMA)
+        """Candidate current rows: the newest snapshot plus later batches."""
+        return read_compacted(self.spark, self.updates_path, self.snapshots_path, UPDATE_SCHEMA)
 
     def current(self) -> DataFrame:
         """The current feed table."""
@@ -95,24 +111,35 @@ class BarIngest:
             "source", "symbol", "trade_date", "open", "high", "low", "close", "volume", "fetch_id"
         )
 
+    def compact(self, upto: int) -> None:
+        """Folds every batch up to ``upto`` into one snapshot of current rows."""
+        reduced = batch_best_rows(self.updates().where(F.col("batch_id") <= upto))
+        write_snapshot(reduced.select(*UPDATE_SCHEMA.fieldNames()), self.snapshots_path, upto)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         r = self.reference
         landed = bar_candidates(batch, r.fetch_log, r.symbol_map, r.feed_sources)
         best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames()).persist()
         try:
-            write_batch(best, self.updates_path, batch_id)
+            write_batch(best, self.updates_path, batch_id, bucketed=True)
             if self.alerts:
                 self._refresh_alerts(best.select("symbol").distinct(), batch_id)
         finally:
             best.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def _refresh_alerts(self, touched: DataFrame, batch_id: int) -> None:
-        """Recomputes the master of the touched symbols and replaces their alerts."""
+        """Recomputes the master of the touched symbols and replaces their alerts.
+
+        Only the touched symbols' buckets of the update log are read; there
+        are at most ``BUCKETS`` bucket numbers, so listing them is bounded.
+        """
         r = self.reference
-        history = self.updates().join(touched, "symbol", "left_semi")
+        buckets = [row[0] for row in touched.select(symbol_bucket()).distinct().collect()]
+        history = self.updates().where(F.col("bucket").isin(buckets)).join(touched, "symbol", "left_semi")
         master = build_master(merge_sources(current_rows(history), r.feed_sources))
-        alerts = outlier_alerts(master)
-        write_batch(alerts, f"{self.folder}/alerts", batch_id)
+        write_batch(outlier_alerts(master), f"{self.folder}/alerts", batch_id)
         write_batch(touched, f"{self.folder}/alert_scope", batch_id)
 
     def current_alerts(self) -> DataFrame:

@@ -48,6 +48,18 @@ def test_bar_ingest_survives_restarts_and_any_order(spark, sf001):
     assert_same_rows(actual, expected)
 
 
+def test_compaction_keeps_the_current_table(spark, odd):
+    landing, parts = _land_in_pieces(spark, odd, "vendor_bars", 5, seed=13)
+    for i, part in enumerate(parts):
+        _write_piece(part, landing, i)
+    job = ingest.BarIngest(spark, MarketTables(spark, odd), tempfile.mkdtemp(prefix="run-ingest-"), compact_every=2)
+    job.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
+    # Batches 0-1 and 0-3 were folded into snapshots; batch 4 is read on top.
+    assert os.path.isdir(os.path.join(job.snapshots_path, "upto=3"))
+    expected = spark_rows(feeds.feed_current_rows(spark, odd))
+    assert_same_rows(spark_rows(job.current().select(*expected.columns)), expected)
+
+
 def test_replayed_batch_does_not_double_count(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "vendor_bars", 2, seed=3)
     for i, part in enumerate(parts):
