@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketprep.functions.columns import is_weekend, offset_label, safe_ratio
-from marketprep.operators.asof import asof_lookup
+from marketprep.operators.asof import asof_lookup, asof_lookups
 from marketprep.plans.feeds import LANDED_BARS_CTE
 from marketprep.plans.master import PRICE_MASTER_CTE, master_from_tables
 from marketprep.session import run_dir
@@ -185,8 +185,12 @@ def validate_splits(master: DataFrame, split_log: DataFrame, tol: float = 0.02)
     """Checks each logged split against the close ratio across its ex-date."""
     bars = master.select("symbol", "trade_date", "close")
     events = split_log.select("symbol", "ex_date", "split_ratio")
-    before = asof_lookup(events, bars, ["symbol"], "ex_date", "trade_date", ["trade_date", "close"], "backward", False, "_b")
-    both = asof_lookup(before, bars, ["symbol"], "ex_date", "trade_date", ["trade_date", "close"], "forward", True, "_a")
+    # One stacked table serves both sides: the last bar strictly before the
+    # ex-date and the first bar on or after it.
+    both = asof_lookups(
+        events, bars, ["symbol"], "ex_date", "trade_date", ["trade_date", "close"],
+        [("_b", "backward", False), ("_a", "forward", True)],
+    )
     expected = F.lit(1.0) / F.col("split_ratio")
     observed = safe_ratio(F.col("after_close"), F.col("before_close"))
     return (
@@ -223,8 +227,10 @@ def event_windows(master: DataFrame, split_log: DataFrame, k: int = 2) -> DataFr
         F.row_number().over(Window.partitionBy("symbol").orderBy("trade_date")).alias("pos"),
     )
     events = split_log.select("symbol", "ex_date")
-    near = asof_lookup(events, numbered, ["symbol"], "ex_date", "trade_date", ["trade_date", "pos"], "backward", True, "_b")
-    near = asof_lookup(near, numbered, ["symbol"], "ex_date", "trade_date", ["trade_date", "pos"], "forward", True, "_a")
+    near = asof_lookups(
+        events, numbered, ["symbol"], "ex_date", "trade_date", ["trade_date", "pos"],
+        [("_b", "backward", True), ("_a", "forward", True)],
+    )
     d_before = F.datediff("ex_date", "_b.trade_date")
     d_after = F.datediff("_a.trade_date", "ex_date")
     take_before = F.col("_a").isNull() | (F.col("_b").isNotNull() & (d_before <= d_after))
