@@ -43,7 +43,7 @@ def dividend_ledger_build(spark: SparkSession, base: str) -> DataFrame:
     ledger = ledger_from_tables(t)
     folder = run_dir(spark, "dividend_ledger")
     write_dividends(ledger, f"{folder}/ledger")
-    html_rejects(t.vendor_responses).write.mode("overwrite").parquet(f"{folder}/html_rejects")
+    html_rejects(t.vendor_responses).write.mode("errorifexists").parquet(f"{folder}/html_rejects")
     return ledger
 
 

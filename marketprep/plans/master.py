@@ -92,7 +92,7 @@ def master_from_tables(t: MarketTables, pct: float = 50.0) -> DataFrame:
 
 
 def write_master(master: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Writes the master, replacing a previous one, and returns the table read back.
+    """Writes the master to the new folder ``path`` and returns the table read back.
 
     Fails when there are no bars at all.
     """
@@ -103,7 +103,11 @@ def write_master(master: DataFrame, path: str, fmt: str = "parquet") -> DataFram
 
 
 def price_master_build(spark: SparkSession, base: str) -> DataFrame:
-    """Builds the price master, writes it under the shared folder and reads it back."""
+    """Builds the price master, writes it under the shared folder and reads it back.
+
+    Each run writes a new folder, which replaces the previous master for
+    readers that take the newest run.
+    """
     master = master_from_tables(MarketTables(spark, base))
     return write_master(master, f"{run_dir(spark, 'price_master')}/price_master")
 

@@ -1,19 +1,25 @@
 """Batch-keyed result tables for ``foreachBatch`` sinks.
 
-Each micro-batch writes its rows under ``<table>/batch_id=<n>``, replacing
-that folder.  Structured Streaming re-runs an uncommitted batch with the same
-id and the same input after a failure or restart, so a replay overwrites its
-own output instead of adding to it: the sink is exactly-once.  Readers reduce
-the batches with the same rules as the batch jobs, so the final table never
-depends on how the input was split into batches or in what order it arrived.
-
-Compaction folds every batch up to ``n`` into ``<snapshots>/upto=<n>``;
-readers then take the newest complete snapshot plus the batches after it, so
-reads stay proportional to the table, not to the number of batches.
+Each micro-batch writes its rows into a new folder
+``<table>/batch_id=<n>/attempt=<id>`` and never deletes anything.
+Structured Streaming re-runs an uncommitted batch with the same id and the
+same input after a failure or restart, so every complete attempt of a batch
+holds the same rows; readers take exactly one complete attempt per batch id
+(the one with the smallest id), so a replay is never counted twice.  Readers
+then reduce the batches with the same rules as the batch jobs, so the final
+table never depends on how the input was split into batches or in what order
+it arrived.
+
+Compaction folds every batch up to ``n`` into
+``<snapshots>/upto=<n>/attempt=<id>``; readers take the newest complete
+snapshot plus the batches after it, so reads stay proportional to the table,
+not to the number of batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,67 +33,114 @@ def symbol_bucket(symbol: str = "symbol") -> F.Column:
     return F.pmod(F.xxhash64(F.col(symbol)), F.lit(BUCKETS)).cast("int")
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, bucketed: bool = False) -> None:
-    """Replaces this batch's slice of ``table``."""
-    path = f"{table.rstrip('/')}/batch_id={batch_id}"
+def _write_new(df: DataFrame, folder: str, bucketed: bool) -> None:
+    path = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
     if bucketed:
-        df.withColumn("bucket", symbol_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        df.withColumn("bucket", symbol_bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
-
-
-def _with_partitions(schema: T.StructType, *names: str) -> T.StructType:
-    extra = {"batch_id": T.LongType(), "bucket": T.IntegerType(), "upto": T.LongType()}
-    return T.StructType([*schema.fields, *(T.StructField(n, extra[n]) for n in names)])
-
-
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+        df.write.mode("errorifexists").parquet(path)
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:
-    """All batches written so far, with ``batch_id`` (and ``bucket``) columns; empty if none."""
-    full = _with_partitions(schema, "batch_id", *(["bucket"] if bucketed else []))
-    try:
-        return spark.read.schema(full).parquet(table)
-    except Exception as err:
-        if _missing(err):
-            return spark.createDataFrame([], full)
-        raise
-
-
-def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
-    """Highest ``n`` with a complete ``<snapshots>/upto=<n>`` folder, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+def write_batch(df: DataFrame, table: str, batch_id: int, bucketed: bool = False) -> None:
+    """Writes this batch's rows as a new attempt of ``batch_id``."""
+    _write_new(df, f"{table.rstrip('/')}/batch_id={batch_id}", bucketed)
+
+
+def _with_columns(schema: T.StructType, **extra: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, *(T.StructField(n, t) for n, t in extra.items())])
+
+
+class _Files:
+    """Directory listings through the cluster's file system (metadata only)."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, *parts):
+        Path = self.jvm.org.apache.hadoop.fs.Path
+        p = Path(parts[0])
+        for part in parts[1:]:
+            p = Path(p, part)
+        return p
+
+    def children(self, folder: str, prefix: str) -> list[tuple[str, str]]:
+        """(name, full path) of the sub-folders of ``folder`` whose names start with ``prefix``."""
+        path = self._path(folder)
+        fs = path.getFileSystem(self.conf)
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                out.append((name, status.getPath().toString()))
+        return out
+
+    def complete(self, folder: str) -> bool:
+        path = self._path(folder, "_SUCCESS")
+        return path.getFileSystem(self.conf).exists(path)
+
+    def first_complete_attempt(self, folder: str) -> str | None:
+        done = sorted(p for n, p in self.children(folder, "attempt=") if self.complete(p))
+        return done[0] if done else None
+
+
+def complete_batches(spark: SparkSession, table: str, after: int | None = None) -> list[str]:
+    """One complete attempt folder per batch id (above ``after`` when given)."""
+    files = _Files(spark)
+    chosen = []
+    for name, path in files.children(table, "batch_id="):
+        if after is not None and int(name.split("=", 1)[1]) <= after:
+            continue
+        attempt = files.first_complete_attempt(path)
+        if attempt:
+            chosen.append(attempt)
+    return chosen
+
+
+def read_batches(
+    spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False, after: int | None = None
+) -> DataFrame:
+    """The batches written so far, one attempt each, with ``batch_id`` (and ``bucket``)."""
+    extra = {"batch_id": T.LongType(), "attempt": T.StringType()}
+    if bucketed:
+        extra["bucket"] = T.IntegerType()
+    full = _with_columns(schema, **extra)
+    paths = complete_batches(spark, table, after)
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).drop("attempt")
+
+
+def latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int, str] | None:
+    """(n, folder) of the newest complete ``<snapshots>/upto=<n>`` snapshot, or None."""
+    files = _Files(spark)
+    best = None
+    for name, path in files.children(snapshots, "upto="):
+        n = int(name.split("=", 1)[1])
+        attempt = files.first_complete_attempt(path)
+        if attempt and (best is None or n > best[0]):
+            best = (n, attempt)
+    return best
 
 
 def read_compacted(spark: SparkSession, table: str, snapshots: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot (as batch -1) plus every batch written after it, bucketed."""
-    upto = latest_snapshot(spark, snapshots)
-    batches = read_batches(spark, table, schema, bucketed=True)
-    if upto is None:
-        return batches
-    snap = spark.read.schema(_with_partitions(schema, "bucket")).parquet(f"{snapshots}/upto={upto}")
-    later = batches.where(F.col("batch_id") > upto)
-    return snap.withColumn("batch_id", F.lit(-1).cast("long")).select(*later.columns).unionByName(later)
+    snap = latest_snapshot(spark, snapshots)
+    later = read_batches(spark, table, schema, bucketed=True, after=snap[0] if snap else None)
+    if snap is None:
+        return later
+    full = _with_columns(schema, bucket=T.IntegerType())
+    rows = spark.read.schema(full).option("basePath", snap[1]).parquet(snap[1])
+    return rows.withColumn("batch_id", F.lit(-1).cast("long")).select(*later.columns).unionByName(later)
 
 
 def write_snapshot(df: DataFrame, snapshots: str, upto: int) -> None:
-    """Writes the reduced rows of every batch up to ``upto``, bucketed."""
-    df.withColumn("bucket", symbol_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{snapshots}/upto={upto}"
-    )
+    """Writes the reduced rows of every batch up to ``upto``, unless a complete snapshot exists."""
+    folder = f"{snapshots}/upto={upto}"
+    if _Files(df.sparkSession).first_complete_attempt(folder) is None:
+        _write_new(df, folder, bucketed=True)
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,

@@ -31,12 +31,18 @@ def test_price_master_csv_round_trip(spark, sf0001):
     assert_same_rows(spark_rows(back), spark_rows(prices))
 
 
-def test_master_write_replaces_and_refuses_empty(spark, sf0001):
+def test_master_write_never_deletes_and_refuses_empty(spark, sf0001):
     prices = master.master_from_tables(MarketTables(spark, sf0001))
     path = os.path.join(scratch(), "master")
-    master.write_master(prices, path)
-    again = master.write_master(prices, path)
-    assert again.count() == prices.count()
+    written = master.write_master(prices, path)
+    assert written.count() == prices.count()
+    try:
+        master.write_master(prices, path)
+    except Exception as err:
+        assert "already exists" in str(err)
+    else:
+        raise AssertionError("writing over an existing table must fail")
+    assert written.count() == prices.count()
     try:
         master.write_master(prices.limit(0), os.path.join(scratch(), "empty"))
     except ValueError as err:
