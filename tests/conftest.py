@@ -5,18 +5,12 @@ The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from marketprep.schemas import INPUT_TABLES
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+from frames import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -39,19 +33,6 @@ def spark():
     session.stop()
 
 
-def duckdb_views(folder: str):
-    """A DuckDB connection with one view per landed table in ``folder``."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")

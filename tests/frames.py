@@ -1,9 +1,10 @@
-"""Comparison of a Spark result with an expected pandas frame."""
+"""Test helpers: table folders, DuckDB views over them, and frame comparison."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -73,3 +74,23 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
 
 def spark_rows(df) -> pd.DataFrame:
     return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
+
+
+def data_dir(name: str) -> str:
+    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duckdb_views(folder: str):
+    """A DuckDB connection with one view per landed table in ``folder``."""
+    import duckdb
+
+    from marketprep.schemas import INPUT_TABLES
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_views
-from frames import assert_same_rows, spark_rows
+from frames import assert_same_rows, duckdb_views, spark_rows
 from marketprep.plans import actions
 
 CASES = [

@@ -7,8 +7,7 @@ import os
 import random
 import tempfile
 
-from conftest import duckdb_views
-from frames import assert_same_rows, spark_rows
+from frames import assert_same_rows, duckdb_views, spark_rows
 from marketprep.plans import dividends, feeds
 from marketprep.plans.master import master_from_tables
 from marketprep.schemas import FETCH_LOG, VENDOR_BARS, VENDOR_RESPONSES
