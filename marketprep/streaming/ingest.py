@@ -1,6 +1,6 @@
 """Streaming ingest of landed vendor bars into the current feed table.
 
-Every micro-batch normalizes its bars against the reference tables (fetch
+Every micro-batch normalizes its bars against the lookup tables (fetch
 log, symbol map, vendor registry), keeps the best row per (source, symbol,
 trade_date) within the batch, and writes it with the fetch order it came
 from.  The current table is the best row per key over all batches, by the
@@ -80,15 +80,15 @@ def current_from_updates(updates: DataFrame) -> DataFrame:
 class BarIngest:
     """Upserts landed bars into ``<folder>/updates``; optional outlier alerts.
 
-    ``reference`` supplies the fetch log, symbol map and vendor registry as
+    ``tables`` supplies the fetch log, symbol map and vendor registry as
     tables that are read at each batch.  Every ``compact_every`` batches the
     update log is folded into a snapshot of the current rows.
     """
 
-    def __init__(self, spark: SparkSession, reference: MarketTables, folder: str, alerts: bool = False,
+    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str, alerts: bool = False,
                  compact_every: int = 50):
         self.spark = spark
-        self.reference = reference
+        self.tables = tables
         self.folder = folder.rstrip("/")
         self.alerts = alerts
         self.compact_every = compact_every
@@ -117,7 +117,7 @@ class BarIngest:
         write_snapshot(reduced.select(*UPDATE_SCHEMA.fieldNames()), self.snapshots_path, upto)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        r = self.reference
+        r = self.tables
         landed = bar_candidates(batch, r.fetch_log, r.symbol_map, r.feed_sources)
         best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames()).persist()
         try:
@@ -135,7 +135,7 @@ class BarIngest:
         Only the touched symbols' buckets of the update log are read; there
         are at most ``BUCKETS`` bucket numbers, so listing them is bounded.
         """
-        r = self.reference
+        r = self.tables
         buckets = [row[0] for row in touched.select(symbol_bucket()).distinct().collect()]
         history = self.updates().where(F.col("bucket").isin(buckets)).join(touched, "symbol", "left_semi")
         master = build_master(merge_sources(current_rows(history), r.feed_sources))

@@ -36,13 +36,13 @@ PAYMENT_SCHEMA = T.StructType(
 class LedgerRefresh:
     """Keeps a dividend ledger current as vendor responses land."""
 
-    def __init__(self, spark: SparkSession, reference: MarketTables, folder: str):
+    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str):
         self.spark = spark
-        self.reference = reference
+        self.tables = tables
         self.folder = folder.rstrip("/")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        r = self.reference
+        r = self.tables
         # Within a batch the ledger rule already de-duplicates; across batches
         # ``ledger`` applies it again.
         rows = build_ledger(all_payments(batch), r.symbol_map, r.issuers)

@@ -139,8 +139,10 @@ def test_cumulative_multipliers_and_asof_lookup(spark):
         ("TLKM", D(2004, 8, 22), 1.0), ("TLKM", D(2004, 8, 23), 2.0), ("XXXX", D(2004, 8, 23), 1.0),
     ]
     df = spark.createDataFrame([(s, d) for s, d, _ in probes], "symbol string, trade_date date")
-    got = {(r.symbol, r.trade_date): r.multiplier for r in actions.with_multiplier(df, log).collect()}
-    assert got == {(s, d): m for s, d, m in probes}
+    # Both plans: broadcast step arrays, and the stacked window past the size bound.
+    for bound in (1_000_000, 0):
+        got = {(r.symbol, r.trade_date): r.multiplier for r in actions.with_multiplier(df, log, bound).collect()}
+        assert got == {(s, d): m for s, d, m in probes}
 
 
 def test_splits_on_one_day_collapse_and_recover(spark):

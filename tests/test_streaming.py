@@ -32,15 +32,15 @@ def _write_piece(part, folder, i):
 def test_bar_ingest_survives_restarts_and_any_order(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "vendor_bars", 4, seed=7)
     work = tempfile.mkdtemp(prefix="run-ingest-")
-    reference = MarketTables(spark, sf001)
-    job = ingest.BarIngest(spark, reference, work)
+    tables = MarketTables(spark, sf001)
+    job = ingest.BarIngest(spark, tables, work)
     # First run sees two pieces, the restart sees the rest.
     for i, part in enumerate(parts[:2]):
         _write_piece(part, landing, i)
     job.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
     for i, part in enumerate(parts[2:], start=2):
         _write_piece(part, landing, i)
-    restarted = ingest.BarIngest(spark, reference, work)
+    restarted = ingest.BarIngest(spark, tables, work)
     restarted.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
     expected = spark_rows(feeds.feed_current_rows(spark, sf001))
     actual = spark_rows(restarted.current().select(*expected.columns))
@@ -64,8 +64,8 @@ def test_replayed_batch_does_not_double_count(spark, sf001):
     for i, part in enumerate(parts):
         _write_piece(part, landing, i)
     work = tempfile.mkdtemp(prefix="run-ingest-")
-    reference = MarketTables(spark, sf001)
-    job = ingest.BarIngest(spark, reference, work)
+    tables = MarketTables(spark, sf001)
+    job = ingest.BarIngest(spark, tables, work)
     stream = landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1)
     batch = read_table(spark, sf001, "vendor_bars")
     # Writing the same batch id twice, as a replay after a crash does, keeps one copy.
