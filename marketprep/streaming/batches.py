@@ -33,17 +33,17 @@ def symbol_bucket(symbol: str = "symbol") -> F.Column:
     return F.pmod(F.xxhash64(F.col(symbol)), F.lit(BUCKETS)).cast("int")
 
 
-def _write_new(df: DataFrame, folder: str, bucketed: bool) -> None:
+def _write_new(df: DataFrame, folder: str, bucket_by: str | None) -> None:
     path = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
-    if bucketed:
-        df.withColumn("bucket", symbol_bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    if bucket_by:
+        df.withColumn("bucket", symbol_bucket(bucket_by)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, bucketed: bool = False) -> None:
-    """Writes this batch's rows as a new attempt of ``batch_id``."""
-    _write_new(df, f"{table.rstrip('/')}/batch_id={batch_id}", bucketed)
+def write_batch(df: DataFrame, table: str, batch_id: int, bucket_by: str | None = None) -> None:
+    """Writes this batch's rows as a new attempt of ``batch_id``, bucketed by ``bucket_by`` if given."""
+    _write_new(df, f"{table.rstrip('/')}/batch_id={batch_id}", bucket_by)
 
 
 def _with_columns(schema: T.StructType, **extra: T.DataType) -> T.StructType:
@@ -125,22 +125,24 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int, str] | No
     return best
 
 
-def read_compacted(spark: SparkSession, table: str, snapshots: str, schema: T.StructType) -> DataFrame:
-    """The newest snapshot (as batch -1) plus every batch written after it, bucketed."""
+def read_compacted(
+    spark: SparkSession, table: str, snapshots: str, schema: T.StructType, bucketed: bool = True
+) -> DataFrame:
+    """The newest snapshot (as batch -1) plus every batch written after it."""
     snap = latest_snapshot(spark, snapshots)
-    later = read_batches(spark, table, schema, bucketed=True, after=snap[0] if snap else None)
+    later = read_batches(spark, table, schema, bucketed=bucketed, after=snap[0] if snap else None)
     if snap is None:
         return later
-    full = _with_columns(schema, bucket=T.IntegerType())
+    full = _with_columns(schema, bucket=T.IntegerType()) if bucketed else schema
     rows = spark.read.schema(full).option("basePath", snap[1]).parquet(snap[1])
     return rows.withColumn("batch_id", F.lit(-1).cast("long")).select(*later.columns).unionByName(later)
 
 
-def write_snapshot(df: DataFrame, snapshots: str, upto: int) -> None:
+def write_snapshot(df: DataFrame, snapshots: str, upto: int, bucket_by: str | None = "symbol") -> None:
     """Writes the reduced rows of every batch up to ``upto``, unless a complete snapshot exists."""
     folder = f"{snapshots}/upto={upto}"
     if _Files(df.sparkSession).first_complete_attempt(folder) is None:
-        _write_new(df, folder, bucketed=True)
+        _write_new(df, folder, bucket_by)
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -166,3 +168,48 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
+
+
+class CompactedLog:
+    """A batch-keyed log whose batches fold into snapshots with one reduce rule.
+
+    ``reduce`` maps rows of the log to its reduced form with the same schema,
+    so a snapshot of reduced rows plus later batches reduces to the same
+    result as all batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, reduce, compact_every: int = 50,
+                 bucket_by: str | None = "symbol"):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+        self.reduce = reduce
+        self.compact_every = compact_every
+        self.bucket_by = bucket_by
+
+    @property
+    def batches_path(self) -> str:
+        return f"{self.folder}/batches"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.folder}/snapshots"
+
+    def rows(self) -> DataFrame:
+        """The newest snapshot plus every later batch, with ``batch_id`` (and ``bucket``)."""
+        return read_compacted(
+            self.spark, self.batches_path, self.snapshots_path, self.schema, bucketed=self.bucket_by is not None
+        )
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df.select(*self.schema.fieldNames()), self.batches_path, batch_id, self.bucket_by)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Folds every batch up to ``upto`` into one snapshot of reduced rows."""
+        folded = self.reduce(self.rows().where(F.col("batch_id") <= upto))
+        write_snapshot(folded.select(*self.schema.fieldNames()), self.snapshots_path, upto, self.bucket_by)
+
+    def table(self) -> DataFrame:
+        return self.reduce(self.rows()).select(*self.schema.fieldNames())

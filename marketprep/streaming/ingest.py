@@ -121,7 +121,7 @@ class BarIngest:
         landed = bar_candidates(batch, r.fetch_log, r.symbol_map, r.feed_sources)
         best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames()).persist()
         try:
-            write_batch(best, self.updates_path, batch_id, bucketed=True)
+            write_batch(best, self.updates_path, batch_id, bucket_by="symbol")
             if self.alerts:
                 self._refresh_alerts(best.select("symbol").distinct(), batch_id)
         finally:

@@ -19,7 +19,7 @@ from marketprep.schemas import VENDOR_RESPONSES
 from marketprep.session import run_dir
 from marketprep.sources.dividend_payloads import all_payments
 from marketprep.sources.tables import MarketTables
-from marketprep.streaming.batches import landed_stream, read_batches, run_available, write_batch
+from marketprep.streaming.batches import CompactedLog, landed_stream, run_available
 
 PAYMENT_SCHEMA = T.StructType(
     [
@@ -33,26 +33,30 @@ PAYMENT_SCHEMA = T.StructType(
 )
 
 
+def reduce_payments(rows: DataFrame) -> DataFrame:
+    """One row per (symbol, ex_date, amount) with the smallest reporting source."""
+    return rows.groupBy("symbol", "ex_date", "amount").agg(
+        F.min("issuer").alias("issuer"), F.min("currency").alias("currency"), F.min("source").alias("source")
+    ).select(*PAYMENT_SCHEMA.fieldNames())
+
+
 class LedgerRefresh:
     """Keeps a dividend ledger current as vendor responses land."""
 
-    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str):
+    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str, compact_every: int = 50):
         self.spark = spark
         self.tables = tables
         self.folder = folder.rstrip("/")
+        self.log = CompactedLog(spark, f"{self.folder}/payments", PAYMENT_SCHEMA, reduce_payments, compact_every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         r = self.tables
         # Within a batch the ledger rule already de-duplicates; across batches
         # ``ledger`` applies it again.
-        rows = build_ledger(all_payments(batch), r.symbol_map, r.issuers)
-        write_batch(rows.select(*PAYMENT_SCHEMA.fieldNames()), f"{self.folder}/payments", batch_id)
+        self.log.write(build_ledger(all_payments(batch), r.symbol_map, r.issuers), batch_id)
 
     def ledger(self) -> DataFrame:
-        landed = read_batches(self.spark, f"{self.folder}/payments", PAYMENT_SCHEMA)
-        return landed.groupBy("symbol", "ex_date", "amount").agg(
-            F.min("issuer").alias("issuer"), F.min("currency").alias("currency"), F.min("source").alias("source")
-        ).select(*PAYMENT_SCHEMA.fieldNames())
+        return self.log.table()
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream, self.handle, f"{self.folder}/_checkpoint")

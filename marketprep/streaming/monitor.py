@@ -2,8 +2,9 @@
 
 Windows are tumbling UTC hours of ``started_at``.  Rows may arrive late and
 out of order by any amount, so no watermark discards them: each micro-batch
-lands partial counts per (source, hour) under ``counts/batch_id=<n>``, and
-the monitor table sums them.  The partial counts are combined map-side, so a
+lands partial counts per (source, hour) under ``counts/batches/batch_id=<n>``,
+and the monitor table sums them; every 50 batches the partial counts fold into
+a snapshot.  The partial counts are combined map-side, so a
 batch writes one row per vendor and hour it touched, and no state store has
 to keep every hour forever.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from marketprep.schemas import FETCH_LOG
 from marketprep.session import run_dir
-from marketprep.streaming.batches import landed_stream, read_batches, run_available, write_batch
+from marketprep.streaming.batches import CompactedLog, landed_stream, run_available
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -40,19 +41,24 @@ def hourly_counts(fetches: DataFrame) -> DataFrame:
     )
 
 
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """Partial counts summed per (source, hour)."""
+    return rows.groupBy("source", "window_start").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ["requests", "failed", "empty", "attempts"])
+    )
+
+
 class FetchMonitor:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 50):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.log = CompactedLog(spark, f"{self.folder}/counts", COUNT_SCHEMA, sum_counts, compact_every, bucket_by=None)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_counts(batch).select(*COUNT_SCHEMA.fieldNames()), f"{self.folder}/counts", batch_id)
+        self.log.write(hourly_counts(batch), batch_id)
 
     def table(self) -> DataFrame:
-        counts = read_batches(self.spark, f"{self.folder}/counts", COUNT_SCHEMA)
-        return counts.groupBy("source", "window_start").agg(
-            *(F.sum(c).cast("bigint").alias(c) for c in ["requests", "failed", "empty", "attempts"])
-        )
+        return self.log.table()
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream, self.handle, f"{self.folder}/_checkpoint")

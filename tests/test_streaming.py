@@ -89,7 +89,7 @@ def test_ledger_refresh_matches_batch_ledger(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "vendor_responses", 3, seed=5)
     for i, part in enumerate(parts):
         _write_piece(part, landing, i)
-    job = ledger.LedgerRefresh(spark, MarketTables(spark, sf001), tempfile.mkdtemp(prefix="run-ledger-"))
+    job = ledger.LedgerRefresh(spark, MarketTables(spark, sf001), tempfile.mkdtemp(prefix="run-ledger-"), compact_every=2)
     job.run(landed_stream(spark, landing + "/*", VENDOR_RESPONSES, max_files_per_trigger=1))
     expected = spark_rows(dividends.dividend_ledger_build(spark, sf001))
     assert_same_rows(spark_rows(job.ledger().select(*expected.columns)), expected)
@@ -99,7 +99,7 @@ def test_fetch_monitor_counts_late_rows(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "fetch_log", 3, seed=9)
     for i, part in enumerate(parts):
         _write_piece(part, landing, i)
-    job = monitor.FetchMonitor(spark, tempfile.mkdtemp(prefix="run-monitor-"))
+    job = monitor.FetchMonitor(spark, tempfile.mkdtemp(prefix="run-monitor-"), compact_every=2)
     job.run(landed_stream(spark, landing + "/*", FETCH_LOG, max_files_per_trigger=1))
     expected = duckdb_views(sf001).execute(monitor.FETCH_MONITOR_SQL).fetchdf()
     actual = spark_rows(job.table())
