@@ -14,7 +14,7 @@ previous ones, so alerts invalidated by later or late rows disappear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ from marketprep.session import run_dir
 from marketprep.sources.tables import MarketTables
 from marketprep.sources.vendor_bars import bar_candidates
 from marketprep.streaming.batches import (
+    CompactedLog,
     landed_stream,
-    read_batches,
     read_compacted,
     run_available,
     symbol_bucket,
@@ -61,7 +61,12 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
-SCOPE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType())])
+
+
+def latest_refresh(rows: DataFrame) -> DataFrame:
+    """Each symbol's rows from the newest batch that recomputed it."""
+    newest = F.max("batch_id").over(Window.partitionBy("symbol"))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
 
 def batch_best_rows(candidates: DataFrame) -> DataFrame:
@@ -92,6 +97,9 @@ class BarIngest:
         self.folder = folder.rstrip("/")
         self.alerts = alerts
         self.compact_every = compact_every
+        # Per batch: one marker row (NULL trade_date) per recomputed symbol and
+        # its alert rows; a symbol's newest batch replaces its older alerts.
+        self.alert_log = CompactedLog(spark, f"{self.folder}/alerts", ALERT_SCHEMA, latest_refresh, compact_every)
 
     @property
     def updates_path(self) -> str:
@@ -139,15 +147,12 @@ class BarIngest:
         buckets = [row[0] for row in touched.select(symbol_bucket()).distinct().collect()]
         history = self.updates().where(F.col("bucket").isin(buckets)).join(touched, "symbol", "left_semi")
         master = build_master(merge_sources(current_rows(history), r.feed_sources))
-        write_batch(outlier_alerts(master), f"{self.folder}/alerts", batch_id)
-        write_batch(touched, f"{self.folder}/alert_scope", batch_id)
+        markers = touched.select("symbol", *(F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields[1:]))
+        self.alert_log.write(outlier_alerts(master).unionByName(markers), batch_id)
 
     def current_alerts(self) -> DataFrame:
         """For each symbol, the alerts of the latest batch that recomputed it."""
-        scope = read_batches(self.spark, f"{self.folder}/alert_scope", SCOPE_SCHEMA)
-        latest = scope.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
-        alerts = read_batches(self.spark, f"{self.folder}/alerts", ALERT_SCHEMA)
-        return alerts.join(latest, ["symbol", "batch_id"]).select(*ALERT_SCHEMA.fieldNames())
+        return self.alert_log.table().where(F.col("trade_date").isNotNull())
 
     def run(self, stream: DataFrame) -> None:
         """Processes every bar available now; a restart resumes from the checkpoint."""

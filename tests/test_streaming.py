@@ -79,7 +79,9 @@ def test_outlier_alerts_match_master_flags(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "vendor_bars", 3, seed=11)
     for i, part in enumerate(parts):
         _write_piece(part, landing, i)
-    job = ingest.BarIngest(spark, MarketTables(spark, sf001), tempfile.mkdtemp(prefix="run-alerts-"), alerts=True)
+    job = ingest.BarIngest(
+        spark, MarketTables(spark, sf001), tempfile.mkdtemp(prefix="run-alerts-"), alerts=True, compact_every=2
+    )
     job.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
     expected = spark_rows(ingest.outlier_alerts(master_from_tables(MarketTables(spark, sf001))))
     assert_same_rows(spark_rows(job.current_alerts()), expected)
