@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketprep.functions.columns import col_or_name
+
 
 def by_symbol(key: str = "symbol", order: str = "trade_date") -> Window:
     return Window.partitionBy(key).orderBy(order)
 
 
 def turnover(close: Column | str = "close", volume: Column | str = "volume") -> Column:
-    """Close times volume in double precision; NULL if either is NULL."""
-    return F.col(close) * F.col(volume) if isinstance(close, str) else close * volume
+    """Close times volume in double precision, on the unrounded volume; NULL if either is NULL."""
+    return col_or_name(close) * col_or_name(volume)
 
 
 def liquidity_score(
@@ -26,17 +28,15 @@ def liquidity_score(
     """Volume over the mean volume of the last ``n`` rows, this one included.
 
     Defined when at least ``min_n`` of those volumes are non-null, the volume
-    itself is non-null and the mean is non-zero; otherwise the latest earlier
-    defined score carries forward (NULL before the first one).
+    itself is non-null and the mean is non-zero, NULL otherwise;
+    ``with_features`` then carries the latest earlier defined score forward
+    into the undefined rows (NULL before the first one).
     """
     w = by_symbol(key, order)
     frame = w.rowsBetween(-(n - 1), 0)
     v = F.col(volume)
     mean = F.avg(v).over(frame)
-    defined = F.when(
-        v.isNotNull() & (F.count(v).over(frame) >= min_n) & (mean != 0), F.try_divide(v, mean)
-    )
-    return defined
+    return F.when(v.isNotNull() & (F.count(v).over(frame) >= min_n) & (mean != 0), F.try_divide(v, mean))
 
 
 def carry_forward(c: str, key: str = "symbol", order: str = "trade_date") -> Column:
