@@ -19,12 +19,40 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "marketprep", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra settings override them."""
+# Target size of one shuffle partition.  Adaptive execution merges smaller
+# ones but never splits a large one (outside skewed joins), so the initial
+# number of shuffle partitions has to grow with the input.
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+
+
+def shuffle_partitions(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes`` (the first shuffle
+    carries roughly the scanned columns of the bars)."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Settings sized for an input volume: enough shuffle partitions that each
+    fits an executor's memory, and the same target for adaptive merging."""
+    n = shuffle_partitions(input_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    }
+
+
+def build_session(
+    master: str | None = None, app_name: str = "marketprep", input_bytes: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with the recommended settings, sized for ``input_bytes`` when given;
+    extra settings override both."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    sized = scale_conf(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from marketprep.__main__ import main
-from marketprep.session import run_dir, shared_dir
+from marketprep.session import run_dir, scale_conf, shared_dir, shuffle_partitions
 
 
 def test_job_command_writes_a_new_table(spark, sf0001):
@@ -30,3 +30,10 @@ def test_outputs_go_under_the_configured_shared_folder(spark):
     assert shared_dir(spark) == configured.rstrip("/")
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first.startswith(configured.rstrip("/")) and first != second
+
+
+def test_shuffle_partitions_grow_with_the_input():
+    assert shuffle_partitions(10 * 1024**2) == 200
+    hundred_tb = 100 * 1024**4
+    assert shuffle_partitions(hundred_tb) == 204_800
+    assert scale_conf(hundred_tb)["spark.sql.shuffle.partitions"] == "204800"
