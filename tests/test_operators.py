@@ -328,3 +328,16 @@ def test_dividend_summary_rounds_to_two_places(spark):
     )
     (row,) = ledger_summary(ledger).collect()
     assert (row.payments, row.total, row.mean, row.min, row.max) == (6, 2425.0, 404.17, 250.0, 625.0)
+
+
+def test_strict_rate_invariants_fail_the_job(spark):
+    landmarks = spark.createDataFrame(
+        [("ok", D(2002, 1, 15), 17.0, dt.datetime(2002, 1, 16)), ("empty", D(2002, 1, 15), None, dt.datetime(2002, 1, 16))],
+        "series string, effective_date date, rate_pct double, published_at timestamp",
+    )
+    curve = rates.build_curve(landmarks)
+    lenient = {r.series: r.passed for r in rates.invariants(curve).collect()}
+    assert lenient == {"ok": True, "empty": False}
+    with pytest.raises(Exception, match="rate series empty breaks its invariants"):
+        rates.invariants(curve, strict=True).collect()
+    assert rates.invariants(curve.where(F.col("series") == "ok"), strict=True).count() == 1
