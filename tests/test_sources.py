@@ -133,3 +133,61 @@ def test_html_tables(spark):
         (0, 5, "06/09/2006", "--", "bad_amount"),
         (3, 3, "2003-06-17", "135.66", "bad_date"),
     ]
+
+
+def _fetches(spark, rows):
+    return spark.createDataFrame(
+        [(f, s, v, D(2005, 1, 1), D(2005, 4, 1), started, 1, "ok", None) for f, s, v, started in rows],
+        "fetch_id bigint, source string, vendor_symbol string, range_start date, range_end date, "
+        "started_at timestamp, attempts int, status string, error_message string",
+    )
+
+
+def test_duplicate_audit_tells_nan_from_null(spark):
+    from marketprep.plans import feeds
+
+    nan = float("nan")
+    fetch_log = _fetches(spark, [(1, "a", "A.XJ", dt.datetime(2005, 4, 2))])
+    symbol_map = spark.createDataFrame([("a", "A.XJ", "AAAA")], "source string, vendor_symbol string, symbol string")
+    bars = _bars(
+        spark,
+        [
+            (1, "a", "A.XJ", "2005-01-03T00:00:00+07:00", nan, 10.0),
+            (1, "a", "A.XJ", "2005-01-03T00:00:00+07:00", nan, 10.0),  # exact copy: NaN equals NaN
+            (1, "a", "A.XJ", "2005-01-03T00:00:00+07:00", None, 10.0),  # NULL differs from NaN
+            (1, "a", "A.XJ", "2005-01-04T00:00:00+07:00", 5.0, 10.0),
+            (1, "a", "A.XJ", "2005-01-04T00:00:00+07:00", 5.0, 10.0),
+        ],
+    )
+    (row,) = feeds.duplicate_deliveries(vb.ok_mapped_bars(bars, fetch_log, symbol_map)).collect()
+    assert (row.source, row.symbol, row.exact_copies, row.conflicting_dates) == ("a", "AAAA", 2, 1)
+
+
+def test_revisions_compare_null_as_equal(spark):
+    from marketprep.plans import feeds
+
+    fetch_log = _fetches(
+        spark,
+        [(1, "a", "A.XJ", dt.datetime(2005, 4, 2)), (2, "a", "A.XJ", dt.datetime(2005, 5, 2)),
+         (3, "a", "A.XJ", dt.datetime(2005, 6, 2))],
+    )
+    symbol_map = spark.createDataFrame([("a", "A.XJ", "AAAA")], "source string, vendor_symbol string, symbol string")
+    sources = spark.createDataFrame(
+        [("a", True, 1, 1, 1.0, None)],
+        "source string, enabled boolean, priority int, source_order int, pause_seconds double, disabled_reason string",
+    )
+    bars = _bars(
+        spark,
+        [
+            # 2005-01-03: re-delivered unchanged (a NULL close both times) - not a revision.
+            (1, "a", "A.XJ", "2005-01-03T00:00:00+07:00", None, 10.0),
+            (2, "a", "A.XJ", "2005-01-03T00:00:00+07:00", None, 10.0),
+            # 2005-01-04: revised twice; the newest fetch is current, the one before it superseded.
+            (1, "a", "A.XJ", "2005-01-04T00:00:00+07:00", 5.0, 10.0),
+            (2, "a", "A.XJ", "2005-01-04T00:00:00+07:00", 6.0, 10.0),
+            (3, "a", "A.XJ", "2005-01-04T00:00:00+07:00", 7.0, 12.0),
+        ],
+    )
+    rows = feeds.revised_bars(vb.bar_candidates(bars, fetch_log, symbol_map, sources)).collect()
+    assert [(r.trade_date, r.fetches, r.current_fetch_id, r.current_close, r.current_volume,
+             r.previous_fetch_id, r.previous_close) for r in rows] == [(D(2005, 1, 4), 3, 3, 7.0, 12.0, 2, 6.0)]
