@@ -341,3 +341,50 @@ def test_strict_rate_invariants_fail_the_job(spark):
     with pytest.raises(Exception, match="rate series empty breaks its invariants"):
         rates.invariants(curve, strict=True).collect()
     assert rates.invariants(curve.where(F.col("series") == "ok"), strict=True).count() == 1
+
+
+def test_largest_gap_earliest_wins_and_single_bar_has_none(spark):
+    m = _master_rows(spark, "AAAA", [D(2005, 1, 3), D(2005, 1, 6), D(2005, 1, 7), D(2005, 1, 10)]).unionByName(
+        _master_rows(spark, "BBBB", [D(2005, 1, 3)])
+    )
+    rows = {r.symbol: r for r in continuity.availability(m).collect()}
+    a = rows["AAAA"]
+    assert (a.rows, a.largest_gap_days, a.gap_before, a.gap_after) == (4, 3, D(2005, 1, 3), D(2005, 1, 6))
+    b = rows["BBBB"]
+    assert (b.rows, b.largest_gap_days, b.gap_before, b.gap_after) == (1, None, None, None)
+
+
+def test_excess_returns_need_the_previous_calendar_month(spark):
+    adjusted = spark.createDataFrame(
+        [("AAAA", D(2004, 1, 30), 100.0), ("AAAA", D(2004, 2, 27), 110.0), ("AAAA", D(2004, 4, 30), 121.0)],
+        "symbol string, trade_date date, close_adj double",
+    )
+    curve = spark.createDataFrame(
+        [("s", D(2004, m, 1), 12.0, 0.12, 0.01, True) for m in range(1, 13)],
+        "series string, month date, rate_pct double, rate_decimal double, risk_free_monthly double, series_valid boolean",
+    )
+    rows = rates.excess_returns(adjusted, curve, "s").collect()
+    # March has no bar, so April has no previous calendar month and is left out.
+    assert [(r.month, round(r.ret, 10), r.risk_free, round(r.excess, 10)) for r in rows] == [
+        (D(2004, 2, 1), 0.1, 0.01, 0.09)
+    ]
+
+
+def test_dividend_yield_uses_the_last_close_on_or_before_the_ex_date(spark):
+    from marketprep.plans.dividends import yields
+
+    days = [D(2004, 6, 1), D(2004, 6, 2), D(2004, 6, 4)]
+    master_rows = _master_rows(spark, "AAAA", days).withColumn(
+        "close", F.when(F.col("trade_date") == D(2004, 6, 4), None).otherwise(F.lit(200.0))
+    )
+    ledger = spark.createDataFrame(
+        [("PT A", "AAAA", D(2004, 6, 3), 10.0, "IDR", "q"), ("PT A", "AAAA", D(2004, 6, 4), 10.0, "IDR", "q"),
+         ("PT A", "AAAA", D(2004, 5, 1), 10.0, "IDR", "q")],
+        "issuer string, symbol string, ex_date date, amount double, currency string, source string",
+    )
+    got = {r.ex_date: (r.price_date, r.close, r.yield_pct) for r in yields(ledger, master_rows).collect()}
+    assert got == {
+        D(2004, 6, 3): (D(2004, 6, 2), 200.0, 5.0),
+        D(2004, 6, 4): (D(2004, 6, 4), None, None),  # the matched bar's close is missing
+        D(2004, 5, 1): (None, None, None),
+    }
