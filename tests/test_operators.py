@@ -388,3 +388,15 @@ def test_dividend_yield_uses_the_last_close_on_or_before_the_ex_date(spark):
         D(2004, 6, 4): (D(2004, 6, 4), None, None),  # the matched bar's close is missing
         D(2004, 5, 1): (None, None, None),
     }
+
+
+def test_overview_of_an_empty_master_is_one_row(spark):
+    m = _master_rows(spark, "AAAA", [D(2005, 1, 3)]).limit(0)
+    (row,) = quality.overview(m).collect()
+    assert (row.rows, row.symbols, row.symbol_list, row.first_date, row.last_date) == (0, 0, [], None, None)
+    days = [D(2005, 1, 3), D(2005, 1, 4)]
+    both = _master_rows(spark, "ZZZZ", days).unionByName(_master_rows(spark, "AAAA", days[:1]))
+    (row,) = quality.overview(both).collect()
+    assert (row.rows, row.symbols, row.symbol_list, row.first_date, row.last_date) == (
+        3, 2, ["AAAA", "ZZZZ"], D(2005, 1, 3), D(2005, 1, 4)
+    )
