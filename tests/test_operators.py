@@ -400,3 +400,21 @@ def test_overview_of_an_empty_master_is_one_row(spark):
     assert (row.rows, row.symbols, row.symbol_list, row.first_date, row.last_date) == (
         3, 2, ["AAAA", "ZZZZ"], D(2005, 1, 3), D(2005, 1, 4)
     )
+
+
+def test_top_n_reports_keep_n_with_ties_by_symbol(spark):
+    from marketprep.plans import analytics
+    from marketprep.schemas import PRICE_MASTER
+
+    day = D(2005, 1, 3)
+    rows = [(day, f"S{i:03d}", 1.0, 1.0, 2.0, 1.5, 1.5, 1, float(100 - i // 2), None, False, "p", True) for i in range(30)]
+    m = spark.createDataFrame(rows, PRICE_MASTER)
+    leaders = [(r.rank, r.symbol) for r in analytics.turnover_leaders(m).orderBy("rank").collect()]
+    # Turnover ties come in pairs; the smaller symbol ranks first.
+    assert leaders == [(i + 1, f"S{i:03d}") for i in range(10)]
+    samples = quality.rule_samples(m).collect()
+    # Every row has high below low: the first ten by symbol are sampled for both rules.
+    assert {r.rule for r in samples} == {"high_low", "close_range"}
+    for rule in ("high_low", "close_range"):
+        got = sorted((r.rank, r.symbol) for r in samples if r.rule == rule)
+        assert got == [(i + 1, f"S{i:03d}") for i in range(10)]
