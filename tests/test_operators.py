@@ -418,3 +418,16 @@ def test_top_n_reports_keep_n_with_ties_by_symbol(spark):
     for rule in ("high_low", "close_range"):
         got = sorted((r.rank, r.symbol) for r in samples if r.rule == rule)
         assert got == [(i + 1, f"S{i:03d}") for i in range(10)]
+
+
+def test_weekend_is_reported_before_holiday(spark):
+    days = [D(2005, 1, 1), D(2005, 1, 3), D(2005, 1, 4)]  # Saturday, Monday, Tuesday
+    holidays = spark.createDataFrame(
+        [(D(2005, 1, 1), "New Year"), (D(2005, 1, 3), "made-up holiday for the test")],
+        "holiday_date date, description string",
+    )
+    got = {r.trade_date: r.reason for r in quality.non_trading_rows(_master_rows(spark, "AAAA", days), holidays).collect()}
+    assert got == {D(2005, 1, 1): "weekend", D(2005, 1, 3): "holiday"}
+    events = split_actions(spark, [("AAAA", d, 2.0) for d in days])
+    checks = {r.ex_date: (r.valid, r.reason) for r in actions.trading_day_check(events, holidays).collect()}
+    assert checks == {D(2005, 1, 1): (False, "weekend"), D(2005, 1, 3): (False, "holiday"), D(2005, 1, 4): (True, None)}
