@@ -431,3 +431,18 @@ def test_weekend_is_reported_before_holiday(spark):
     events = split_actions(spark, [("AAAA", d, 2.0) for d in days])
     checks = {r.ex_date: (r.valid, r.reason) for r in actions.trading_day_check(events, holidays).collect()}
     assert checks == {D(2005, 1, 1): (False, "weekend"), D(2005, 1, 3): (False, "holiday"), D(2005, 1, 4): (True, None)}
+
+
+def test_monthly_bar_keeps_a_missing_first_open(spark):
+    from marketprep.plans import analytics
+    from marketprep.schemas import PRICE_MASTER
+
+    rows = [
+        (D(2005, 1, 3), "AAAA", None, 12.0, 9.0, 10.0, 10.0, 100, 1000.0, None, False, "p", True),
+        (D(2005, 1, 4), "AAAA", 10.5, 13.0, None, 11.0, 11.0, None, None, None, False, "p", True),
+        (D(2005, 2, 1), "AAAA", 11.0, 11.0, 11.0, None, None, None, None, None, False, "p", True),
+    ]
+    got = {r.month: r for r in analytics.monthly_resample(spark.createDataFrame(rows, PRICE_MASTER)).collect()}
+    jan, feb = got[D(2005, 1, 1)], got[D(2005, 2, 1)]
+    assert (jan.open, jan.high, jan.low, jan.close, jan.volume, jan.turnover, jan.bars) == (None, 13.0, 9.0, 11.0, 100, 1000.0, 2)
+    assert (feb.close, feb.volume, feb.turnover, feb.bars) == (None, None, None, 1)
