@@ -446,3 +446,18 @@ def test_monthly_bar_keeps_a_missing_first_open(spark):
     jan, feb = got[D(2005, 1, 1)], got[D(2005, 2, 1)]
     assert (jan.open, jan.high, jan.low, jan.close, jan.volume, jan.turnover, jan.bars) == (None, 13.0, 9.0, 11.0, 100, 1000.0, 2)
     assert (feb.close, feb.volume, feb.turnover, feb.bars) == (None, None, None, 1)
+
+
+def test_null_warning_and_yearly_change_boundaries(spark):
+    from marketprep.plans import analytics
+    from marketprep.schemas import PRICE_MASTER
+
+    days = list(weekdays(D(2005, 1, 1), D(2005, 12, 31)))[:20]
+    rows = [(d, "AAAA", 1.0, 1.0, 1.0, 0.0 if i == 0 else 2.0, 1.0, 1, 1.0, None if i == 0 else 1.0, False, "p", True)
+            for i, d in enumerate(days)]
+    m = spark.createDataFrame(rows, PRICE_MASTER)
+    nulls = {r.column: (r.nulls, r.pct, r.warn) for r in quality.null_counts(m).collect()}
+    # One null in twenty is exactly 5%, which does not warn.
+    assert nulls == {"liquidity_score": (1, 5.0, False)}
+    (year,) = analytics.yearly_profile(m).collect()
+    assert (year.first_close, year.last_close, year.change_pct) == (0.0, 2.0, None)
