@@ -461,3 +461,19 @@ def test_null_warning_and_yearly_change_boundaries(spark):
     assert nulls == {"liquidity_score": (1, 5.0, False)}
     (year,) = analytics.yearly_profile(m).collect()
     assert (year.first_close, year.last_close, year.change_pct) == (0.0, 2.0, None)
+
+
+def test_checkpoint_without_curve_value_fails_its_series(spark):
+    landmarks = spark.createDataFrame(
+        [("s", D(2002, 1, 15), 17.0, dt.datetime(2002, 1, 16)), ("s", D(2002, 6, 3), 15.5, dt.datetime(2002, 6, 4))],
+        "series string, effective_date date, rate_pct double, published_at timestamp",
+    )
+    checkpoints = spark.createDataFrame(
+        [("s", D(2002, 2, 1), "made-up assertion", 16.70, 0.01), ("s", D(2009, 1, 1), "outside the curve", 9.0, 1.0),
+         ("t", D(2002, 3, 1), "made-up assertion", 16.0, 0.5)],
+        "series string, month date, label string, expected_pct double, tolerance double",
+    )
+    got = {(r.series, r.month): (r.passed, r.series_passed) for r in
+           rates.checkpoint_results(rates.build_curve(landmarks), checkpoints).collect()}
+    # 16.69 is 0.008 from 16.70, inside the tolerance; 2009 has no curve value; series t has no curve.
+    assert got == {("s", D(2002, 2, 1)): (True, False), ("s", D(2009, 1, 1)): (False, False), ("t", D(2002, 3, 1)): (False, False)}
