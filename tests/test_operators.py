@@ -477,3 +477,21 @@ def test_checkpoint_without_curve_value_fails_its_series(spark):
            rates.checkpoint_results(rates.build_curve(landmarks), checkpoints).collect()}
     # 16.69 is 0.008 from 16.70, inside the tolerance; 2009 has no curve value; series t has no curve.
     assert got == {("s", D(2002, 2, 1)): (True, False), ("s", D(2009, 1, 1)): (False, False), ("t", D(2002, 3, 1)): (False, False)}
+
+
+def test_vendor_split_reconciliation_statuses(spark):
+    candidates = spark.createDataFrame(
+        [("AAAA", D(2004, 5, 28), 2.0), ("AAAA", D(2004, 5, 28), 0.0), ("BBBB", D(2004, 6, 1), 5.0),
+         ("CCCC", D(2004, 7, 1), 4.0), ("CCCC", D(2004, 7, 2), 0.0)],
+        "symbol string, trade_date date, stock_splits double",
+    )
+    log = actions.build_split_log(
+        split_actions(spark, [("AAAA", D(2004, 5, 28), 2.0), ("BBBB", D(2004, 6, 1), 2.0), ("DDDD", D(2004, 8, 2), 10.0)])
+    )
+    got = {(r.symbol, r.day): r.status for r in actions.reconcile_vendor_splits(candidates, log).collect()}
+    assert got == {
+        ("AAAA", D(2004, 5, 28)): "match",
+        ("BBBB", D(2004, 6, 1)): "ratio_differs",
+        ("CCCC", D(2004, 7, 1)): "vendor_only",
+        ("DDDD", D(2004, 8, 2)): "log_only",
+    }
