@@ -191,3 +191,24 @@ def test_revisions_compare_null_as_equal(spark):
     rows = feeds.revised_bars(vb.bar_candidates(bars, fetch_log, symbol_map, sources)).collect()
     assert [(r.trade_date, r.fetches, r.current_fetch_id, r.current_close, r.current_volume,
              r.previous_fetch_id, r.previous_close) for r in rows] == [(D(2005, 1, 4), 3, 3, 7.0, 12.0, 2, 6.0)]
+
+
+def test_classification_keeps_one_row_per_landed_bar(spark):
+    fetch_log = _fetches(spark, [(1, "a", "A.XJ", dt.datetime(2005, 4, 2))])
+    # A code configured for two symbols (made up for the test) must not duplicate quarantine rows.
+    symbol_map = spark.createDataFrame(
+        [("a", "A.XJ", "AAAA"), ("a", "A.XJ", "AAAB")], "source string, vendor_symbol string, symbol string"
+    )
+    sources = spark.createDataFrame(
+        [("a", True, 1, 1, 1.0, None)],
+        "source string, enabled boolean, priority int, source_order int, pause_seconds double, disabled_reason string",
+    )
+    bars = _bars(
+        spark,
+        [(1, "a", "A.XJ", "2005-01-03T00:00:00+07:00", 1.0, 1.0), (1, "a", "A.XJ", "1999-01-04T00:00:00+07:00", 1.0, 1.0)],
+    )
+    classified = vb.classify_bars(bars, fetch_log, symbol_map, sources)
+    assert classified.count() == 2
+    assert sorted(r.reason or "" for r in classified.collect()) == ["", "out_of_range"]
+    # Normalization maps the passing bar to both configured symbols.
+    assert sorted(r.symbol for r in vb.bar_candidates(bars, fetch_log, symbol_map, sources).collect()) == ["AAAA", "AAAB"]
