@@ -212,3 +212,18 @@ def test_classification_keeps_one_row_per_landed_bar(spark):
     assert sorted(r.reason or "" for r in classified.collect()) == ["", "out_of_range"]
     # Normalization maps the passing bar to both configured symbols.
     assert sorted(r.symbol for r in vb.bar_candidates(bars, fetch_log, symbol_map, sources).collect()) == ["AAAA", "AAAB"]
+
+
+def test_fetch_outcomes_ignore_unknown_fetches(spark):
+    from marketprep.plans import feeds
+
+    fetch_log = spark.createDataFrame(
+        [(1, "a", "A.XJ", D(2005, 1, 1), D(2005, 4, 1), dt.datetime(2005, 4, 2), 1, "ok", None),
+         (2, "a", "A.XJ", D(2005, 1, 1), D(2005, 4, 1), dt.datetime(2005, 4, 3), 3, "ok", None),
+         (3, "a", "A.XJ", D(2005, 4, 1), D(2005, 7, 1), dt.datetime(2005, 7, 2), 2, "failed", "made-up timeout")],
+        "fetch_id bigint, source string, vendor_symbol string, range_start date, range_end date, "
+        "started_at timestamp, attempts int, status string, error_message string",
+    )
+    bars = _bars(spark, [(f, "a", "A.XJ", "2005-01-03T00:00:00+07:00", 1.0, 1.0) for f in (1, 1, 2, 3, 9, 9)])
+    got = {(r.source, r.status): (r.requests, r.retried, r.delivered_rows) for r in feeds.fetch_summary(fetch_log, bars).collect()}
+    assert got == {("a", "ok"): (2, 1, 3), ("a", "failed"): (1, 1, 1)}
