@@ -495,3 +495,19 @@ def test_vendor_split_reconciliation_statuses(spark):
         ("CCCC", D(2004, 7, 1)): "vendor_only",
         ("DDDD", D(2004, 8, 2)): "log_only",
     }
+
+
+def test_disagreement_tolerance_is_strict(spark):
+    rows = [
+        ("win", "AAAA", D(2005, 1, 3), None, None, None, 100.0, 1.0, 1),
+        ("lose", "AAAA", D(2005, 1, 3), None, None, None, 102.0, 1.0, 2),  # exactly 2%: not listed
+        ("win", "AAAA", D(2005, 1, 4), None, None, None, 100.0, 1.0, 1),
+        ("lose", "AAAA", D(2005, 1, 4), None, None, None, 102.5, 1.0, 2),
+        ("win", "AAAA", D(2005, 1, 5), None, None, None, 0.0, 1.0, 1),
+        ("lose", "AAAA", D(2005, 1, 5), None, None, None, 5.0, 1.0, 2),  # zero winner: skipped
+    ]
+    current = spark.createDataFrame(rows, CURRENT)
+    sources = spark.createDataFrame([("win", True, 1, 1, 1.0, None), ("lose", True, 2, 2, 1.0, None)], SOURCES)
+    got = [(r.trade_date, r.source, r.winner_source, round(r.rel_diff, 6))
+           for r in master.disagreements(current, master.merge_sources(current, sources)).collect()]
+    assert got == [(D(2005, 1, 4), "lose", "win", 0.025)]
