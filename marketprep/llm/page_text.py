@@ -166,13 +166,17 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     # Copies of one article hold the same containers; they count as one page.
     often = seen.groupBy("host", "mark", "article").agg(F.count("*").alias("n")).groupBy("host", "mark").agg(F.count("*").alias("articles"), F.sum("n").alias("n"))
     template = often.join(sizes, "host").where((F.col("articles") >= RECURRING_PAGES) & (F.col("n") >= RECURRING_SHARE * F.col("pages"))).select("host", "mark")
-    marks = named.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
+    # Only pages whose article holds containers can lose some of it.
+    plain = F.size(F.flatten("blocks.marks")) <= 0
+    marks = named.where(~plain).select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
     deleted = marks.join(template, ["host", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("deleted"))
 
     gone = F.coalesce("deleted", F.array().cast("array<bigint>"))
     kept = F.filter("blocks", lambda block: ~F.arrays_overlap(block["marks"], gone))
     text = F.array_join(F.transform(kept, lambda block: block["text"]), "\n\n")
-    return parsed.join(deleted, "row", "left").select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
+    found = parsed.where(~plain).join(deleted, "row", "left").select("id", "url", text.alias("text"))
+    found = found.unionAll(parsed.where(plain).select("id", "url", F.array_join("blocks.text", "\n\n")))
+    return found.withColumnsRenamed({"id": id_col, "url": url_col})
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
