@@ -23,7 +23,8 @@ def read_bytes(text: str) -> Symbols:
     return Symbols(content, places, places + 1, mixed(eights.astype(np.uint64)))
 
 
-BYTE_WINDOWS = Windows(length=STRING_BYTES, anchor=32, read=read_bytes)
+# Half a string as the passage leaves few chance repeats to compare one by one.
+BYTE_WINDOWS = Windows(length=STRING_BYTES, anchor=STRING_BYTES // 2, read=read_bytes)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` written to the shared folder in buckets of ``key``, so that joins
+    on it need not shuffle it again.  The session's catalogue keeps its name."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    return spark.table(table)
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the incoming batches with their texts (null becomes empty),
     so that no slice but a single long document exceeds BATCH_CHARS."""

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm.corpus import corpus_table, stored, text_batches
+from marketprep.llm.corpus import corpus_table, stored, stored_by, text_batches
 from marketprep.llm.repeats import MIX, same_document
 
 #: Documents whose frequent shingles are looked up to order the lists, chosen
@@ -32,7 +32,7 @@ from marketprep.llm.repeats import MIX, same_document
 #: The order only decides which lists are short; any order gives all links.
 ORDER_DOCUMENTS = 5_000
 FREQUENT_SHARE = 0.002
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SKETCH = ["s0", "s1", "s2", "s3"]
 
@@ -89,6 +89,12 @@ def sketch(keys: np.ndarray) -> np.ndarray:
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(keys: np.ndarray) -> bytes:
+    """As ``sketch``, with 4096 cells, for sets that differ in many shingles."""
+    cells = np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=4096) & 1
+    return np.packbits(cells.astype(np.uint8)).tobytes()
+
+
 def _describe(overlap: Overlap, frequent):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
@@ -112,12 +118,28 @@ def _describe(overlap: Overlap, frequent):
 def _sets(overlap: Overlap):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
-            keys = [shingles(text, overlap.words)[0].tobytes() for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(keys, pa.binary())], ["set", "keys"])
+            keys = [shingles(text, overlap.words)[0] for text in texts]
+            columns = [pa.array([len(k) for k in keys], pa.int64()), pa.array(map(wide_sketch, keys), pa.binary())]
+            columns.append(pa.array([k.tobytes() for k in keys], pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column("set"), *columns], ["set", "n", "wide", "keys"])
 
     return read
 
 
+def _close(overlap: Overlap):
+    """Of candidate pairs, those whose wide sketches allow the needed overlap."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, 64) for c in ("a_wide", "b_wide"))
+            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            near = (100 + overlap.percent) * apart <= (100 - overlap.percent) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return compare
+
+
 def _verify(overlap: Overlap):
     """Of candidate pairs, those with the needed overlap."""
 
@@ -168,6 +190,14 @@ def sided(sets: DataFrame, side: str) -> DataFrame:
     return sets.select(*[F.col(c).alias(side if c == "set" else f"{side}_{c}") for c in sets.columns])
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of both sets.  Many pairs may share their
+    second set, so that is joined apart, in a join that Spark can split."""
+    sets = sets.select("set", *columns)
+    seconds = sets.join(pairs.select(F.col("b").alias("set")).distinct(), "set", "left_semi")
+    return pairs.join(sided(sets, "a"), "a").join(sided(seconds, "b"), "b")
+
+
 def may_link(overlap: Overlap) -> Column:
     """Whether sizes and sketches allow two sets to have the needed overlap:
     they differ in at most (100 - p) / (100 + p) of their shingles."""
@@ -176,6 +206,33 @@ def may_link(overlap: Overlap) -> Column:
     return (100 + overlap.percent) * apart <= (100 - overlap.percent) * (F.col("a_n") + F.col("b_n"))
 
 
+def star_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Overlap, number: int) -> DataFrame:
+    """Pairs (a, b) that may link, of one member of each list and the others
+    whose label differs.  ``number`` varies which member it is."""
+    members = lists.join(labels, "set")
+    centre = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "label")).alias("c")
+    pairs = members.join(members.groupBy("shingle").agg(centre), "shingle").where("label <> c.label")
+    pairs = pairs.select(F.col("set").alias("a"), F.col("c.set").alias("b")).distinct()
+    return pairs.join(sided(about, "a"), "a").join(sided(about, "b"), "b").where(may_link(overlap)).select("a", "b")
+
+
+def all_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Overlap) -> DataFrame:
+    """All pairs (a, b) that may link, share a list and differ in label."""
+    members = lists.join(labels, "set")
+    apart = members.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("shingle")
+    members = members.join(apart, "shingle", "left_semi").join(about.drop("document"), "set")
+    left, right = sided(members, "a"), sided(members, "b")
+    return left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_label") < F.col("b_label")) & may_link(overlap)).select("a", "b").distinct()
+
+
+def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """(set, label) with the labels of linked sets made equal."""
+    ends = links.join(sided(labels, "a"), "a").join(sided(labels, "b"), "b")
+    merged = components(ends.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
+    labels = labels.join(merged.withColumnRenamed("label", "merged"), F.col("label") == F.col("node"), "left")
+    return labels.select("set", F.coalesce("merged", "label").alias("label"))
+
+
 def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, and ``component_id``, the
     smallest id that links lead to, its own included.
@@ -191,34 +248,33 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
 
     # Lists with one document, or with copies of one, link nothing.
     lists = described.select("set", F.explode("lists").alias("shingle"))
-    shared = lists.groupBy("shingle").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most").select("shingle")
+    shared = lists.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
     lists = stored(lists.join(shared, "shingle", "left_semi").distinct(), "shared-lists")
-    listed = lists.select("set").distinct()
-    about = described.groupBy("set").agg(F.min(F.struct("id", "tag")).alias("document"), *[F.first(c).alias(c) for c in ("n", *SKETCH)])
-    about = stored(about.join(listed, "set", "left_semi"), "listed-sets")
-    chosen = about.select("document.id", "document.tag", "set")
-    held = texts.alias("t").join(chosen.alias("c"), same_document("t", "c")).select("c.set", "t.text")
-    keys = stored(held.mapInArrow(_sets(overlap), "set bigint, keys binary").dropDuplicates(["set"]), "shingle-sets")
-    about = about.drop("document")
+    about = described.select("set", "id", "tag", "n", *SKETCH).join(lists.select("set").distinct(), "set", "left_semi")
+    about = stored(about.groupBy("set").agg(F.min(F.struct("id", "tag")).alias("document"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "listed-sets")
+
+    # Most sets on a list have no partner there that size and sketch allow.
+    # Only those that have one are compared in full.
+    alone = about.select("set", F.col("set").alias("label"))
+    near = stored(star_pairs(lists, alone, about, overlap, 0), "possible-pairs")
+    apart = all_pairs(lists, relabelled(alone, near), about, overlap)
+    partners = near.unionAll(apart).select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    about = stored(about.join(partners, "set", "left_semi"), "paired-sets")
+    lists = stored(lists.join(about.select("set"), "set", "left_semi"), "paired-lists")
+    chosen = about.select("document.id", "document.tag", "set").alias("c")
+    held = texts.alias("t").join(chosen, same_document("t", "c")).select("c.set", "t.text")
+    keys = stored_by(held.mapInArrow(_sets(overlap), "set bigint, n bigint, wide binary, keys binary"), "set", "shingle_sets")
 
     labels = about.select("set", F.col("set").alias("label"))
     for number in range(STAR_ROUNDS + 1):
-        members = lists.join(labels, "set")
         if number < STAR_ROUNDS:
-            centre = members.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "label")).alias("c"))
-            pairs = members.join(centre, "shingle").where("label <> c.label").select(F.least("set", "c.set").alias("a"), F.greatest("set", "c.set").alias("b")).distinct()
-            pairs = pairs.join(sided(about, "a"), "a").join(sided(about, "b"), "b").where(may_link(overlap))
+            pairs = star_pairs(lists, labels, about, overlap, number)
         else:
-            apart = members.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("shingle")
-            members = members.join(apart, "shingle", "left_semi").join(about, "set")
-            left, right = sided(members, "a"), sided(members, "b")
-            pairs = left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_label") < F.col("b_label")) & may_link(overlap))
-        pairs = pairs.select("a", "b").distinct().join(sided(keys, "a"), "a").join(sided(keys, "b"), "b")
+            pairs = all_pairs(lists, labels, about, overlap)
+        near = with_sets(stored(pairs, "pairs"), keys, "n", "wide").select("a", "b", "a_n", "b_n", "a_wide", "b_wide")
+        pairs = with_sets(stored(near.mapInArrow(_close(overlap), "a bigint, b bigint"), "close-pairs"), keys, "keys")
         links = pairs.select("a", "b", "a_keys", "b_keys").mapInArrow(_verify(overlap), "a bigint, b bigint")
-        ends = links.join(labels.select(F.col("set").alias("a"), F.col("label").alias("x")), "a").join(labels.select(F.col("set").alias("b"), F.col("label").alias("y")), "b")
-        merged = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-        labels = labels.join(merged.withColumnRenamed("label", "merged"), F.col("label") == F.col("node"), "left")
-        labels = stored(labels.select("set", F.coalesce("merged", "label").alias("label")), "set-labels")
+        labels = stored(relabelled(labels, links), "set-labels")
 
     grouped = described.select("id", "n", "set").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     least = grouped.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
