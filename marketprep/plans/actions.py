@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketprep.functions.columns import is_weekend, offset_label, safe_ratio
-from marketprep.operators.asof import asof_lookup, asof_lookups
+from marketprep.operators.asof import asof_lookups
 from marketprep.plans.feeds import LANDED_BARS_CTE
 from marketprep.plans.master import PRICE_MASTER_CTE, master_from_tables
 from marketprep.session import run_dir
@@ -119,35 +119,23 @@ def corporate_action_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return ratio_conflicts(MarketTables(spark, base).corporate_actions)
 
 
-# Largest split log broadcast as per-symbol step arrays; beyond it the lookup
-# stacks the log with the prices in a per-symbol window instead.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-
-def with_multiplier(prices: DataFrame, split_log: DataFrame, max_broadcast: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+def with_multiplier(prices: DataFrame, split_log: DataFrame) -> DataFrame:
     """Adds ``multiplier``: the cumulative multiplier in force on each row's date (1.0 if none).
 
-    A split log is a handful of events per symbol.  When a bounded count
-    shows it is small, it is broadcast as one sorted array of (ex_date,
-    multiplier) steps per symbol and each price row picks the last step on or
-    before its date, so the prices are never shuffled.  A larger log goes
-    through the stacked as-of window.
+    A symbol has a handful of splits, so the log becomes one sorted array of
+    (ex_date, multiplier) steps per symbol, and each price row picks the last
+    step on or before its date.
     """
-    if split_log.limit(max_broadcast + 1).count() <= max_broadcast:
-        steps = split_log.groupBy("symbol").agg(
-            F.sort_array(F.collect_list(F.struct("ex_date", "cumulative_multiplier"))).alias("_steps")
-        )
-        in_force = F.filter("_steps", lambda step: step["ex_date"] <= F.col("trade_date"))
-        last_step = F.try_element_at(in_force, F.lit(-1))
-        return (
-            prices.join(F.broadcast(steps), "symbol", "left")
-            .withColumn("multiplier", F.coalesce(last_step["cumulative_multiplier"], F.lit(1.0)))
-            .drop("_steps")
-        )
-    matched = asof_lookup(
-        prices, split_log, ["symbol"], "trade_date", "ex_date", ["cumulative_multiplier"], "backward", True, "_m"
+    steps = split_log.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("ex_date", "cumulative_multiplier"))).alias("_steps")
+    )
+    in_force = F.filter("_steps", lambda step: step["ex_date"] <= F.col("trade_date"))
+    last_step = F.try_element_at(in_force, F.lit(-1))
+    return (
+        prices.join(steps, "symbol", "left")
+        .withColumn("multiplier", F.coalesce(last_step["cumulative_multiplier"], F.lit(1.0)))
+        .drop("_steps")
     )
-    return matched.withColumn("multiplier", F.coalesce(F.col("_m.cumulative_multiplier"), F.lit(1.0))).drop("_m")
 
 
 def share_multipliers(master: DataFrame, split_log: DataFrame) -> DataFrame:

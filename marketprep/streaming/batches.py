@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketprep.sources.tables import table_path
+
 # Rows are spread over this many symbol buckets inside each batch folder, so a
 # job that needs a few symbols reads only their buckets.
 BUCKETS = 64
@@ -156,6 +158,19 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_g
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream over the landed table ``name``, be it a folder of part files or one file.
+
+    Spark streams folders only, so a single file is picked out of its folder.
+    """
+    path = table_path(base, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isDirectory():
+        return landed_stream(spark, path, schema)
+    return landed_stream(spark, base, schema, file_glob=f"{name}.parquet")
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Processes everything available now, then stops; progress is kept in ``checkpoint``.
 

@@ -27,7 +27,7 @@ from marketprep.sources.tables import MarketTables
 from marketprep.sources.vendor_bars import bar_candidates
 from marketprep.streaming.batches import (
     CompactedLog,
-    landed_stream,
+    table_stream,
     read_compacted,
     run_available,
     symbol_bucket,
@@ -169,7 +169,7 @@ def outlier_alerts(master: DataFrame) -> DataFrame:
 
 
 def _bars_stream(spark: SparkSession, base: str) -> DataFrame:
-    return landed_stream(spark, base, VENDOR_BARS, file_glob="vendor_bars.parquet")
+    return table_stream(spark, base, "vendor_bars", VENDOR_BARS)
 
 
 def streaming_bar_ingest(spark: SparkSession, base: str) -> DataFrame:

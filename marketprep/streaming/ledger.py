@@ -19,7 +19,7 @@ from marketprep.schemas import VENDOR_RESPONSES
 from marketprep.session import run_dir
 from marketprep.sources.dividend_payloads import all_payments
 from marketprep.sources.tables import MarketTables
-from marketprep.streaming.batches import CompactedLog, landed_stream, run_available
+from marketprep.streaming.batches import CompactedLog, table_stream, run_available
 
 PAYMENT_SCHEMA = T.StructType(
     [
@@ -65,5 +65,5 @@ class LedgerRefresh:
 def streaming_ledger_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Streams the vendor responses under ``base`` into a ledger and returns it."""
     refresh = LedgerRefresh(spark, MarketTables(spark, base), run_dir(spark, "ledger_refresh"))
-    refresh.run(landed_stream(spark, base, VENDOR_RESPONSES, file_glob="vendor_responses.parquet"))
+    refresh.run(table_stream(spark, base, "vendor_responses", VENDOR_RESPONSES))
     return refresh.ledger()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from marketprep.schemas import FETCH_LOG
 from marketprep.session import run_dir
-from marketprep.streaming.batches import CompactedLog, landed_stream, run_available
+from marketprep.streaming.batches import CompactedLog, table_stream, run_available
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -67,7 +67,7 @@ class FetchMonitor:
 def streaming_fetch_monitor(spark: SparkSession, base: str) -> DataFrame:
     """Streams the fetch log under ``base`` and returns the hourly request counts."""
     monitor = FetchMonitor(spark, run_dir(spark, "fetch_monitor"))
-    monitor.run(landed_stream(spark, base, FETCH_LOG, file_glob="fetch_log.parquet"))
+    monitor.run(table_stream(spark, base, "fetch_log", FETCH_LOG))
     return monitor.table()
 
 

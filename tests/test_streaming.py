@@ -113,3 +113,18 @@ def test_registered_stream_jobs_run_on_a_table_folder(spark, sf0001):
     current = spark_rows(ingest.streaming_bar_ingest(spark, sf0001))
     expected = spark_rows(feeds.feed_current_rows(spark, sf0001))
     assert_same_rows(current[expected.columns], expected)
+
+
+def test_streams_read_a_table_that_is_a_folder_of_part_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-folders-")
+    for name in ("vendor_bars", "fetch_log", "feed_sources", "symbol_map", "issuers", "vendor_responses"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (
+        ingest.streaming_bar_ingest,
+        ingest.streaming_outlier_alerts,
+        ledger.streaming_ledger_refresh,
+        monitor.streaming_fetch_monitor,
+    ):
+        from_folder = spark_rows(job(spark, folder))
+        assert len(from_folder)
+        assert_same_rows(from_folder, spark_rows(job(spark, sf0001)))
