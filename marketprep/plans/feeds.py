@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.operators.schema import in_family, type_family_check
+from marketprep.operators.schema import type_family_check
 from marketprep.schemas import FEED_CONTRACT
 from marketprep.sources.tables import MarketTables, read_table, table_path
 from marketprep.sources.vendor_bars import (
@@ -92,43 +92,34 @@ def fetch_chosen_rows(candidates: DataFrame) -> DataFrame:
 
 def revised_bars(candidates: DataFrame) -> DataFrame:
     """Keys whose chosen rows differ between fetches: current against superseded."""
+    # An instrument that is fetched again and again has many rows per key, so
+    # both steps are aggregations, which combine rows before the shuffle.
     chosen = fetch_chosen_rows(candidates)
     values = F.struct(*PRICE_COLUMNS)
-    newest_first = Window.partitionBy(*KEY).orderBy(F.col("started_at").desc(), F.col("fetch_id").desc())
-    per_key = Window.partitionBy(*KEY)
-    ranked = chosen.select(
-        *KEY,
-        "fetch_id",
-        "close",
-        "volume",
-        F.row_number().over(newest_first).alias("_rank"),
-        F.count(F.lit(1)).over(per_key).alias("fetches"),
-        F.min(values).over(per_key).alias("_lo"),
-        F.max(values).over(per_key).alias("_hi"),
+    newest = F.max(F.struct("started_at", "fetch_id", "close", "volume"))
+    latest = chosen.groupBy(*KEY).agg(
+        newest.alias("_current"),
+        F.count(F.lit(1)).alias("fetches"),
+        F.min(values).alias("_lo"),
+        F.max(values).alias("_hi"),
     )
     # With NULL ordered lowest, min equals max field by field exactly when
     # all chosen rows are equal (NULL equal to NULL).
     same = F.lit(True)
     for c in PRICE_COLUMNS:
         same = same & F.col(f"_lo.{c}").eqNullSafe(F.col(f"_hi.{c}"))
-    changed = ranked.where(~same & (F.col("_rank") <= 2))
-    return changed.groupBy(*KEY).agg(
-        F.first("fetches").alias("fetches"),
-        F.max(F.when(F.col("_rank") == 1, F.col("fetch_id"))).alias("current_fetch_id"),
-        F.max(F.when(F.col("_rank") == 1, F.col("close"))).alias("current_close"),
-        F.max(F.when(F.col("_rank") == 1, F.col("volume"))).alias("current_volume"),
-        F.max(F.when(F.col("_rank") == 2, F.col("fetch_id"))).alias("previous_fetch_id"),
-        F.max(F.when(F.col("_rank") == 2, F.col("close"))).alias("previous_close"),
-        F.max(F.when(F.col("_rank") == 2, F.col("volume"))).alias("previous_volume"),
-    ).select(
+    changed = latest.where(~same).drop("_lo", "_hi")
+    current_fetch = F.struct(F.col("_current.started_at").alias("started_at"), F.col("_current.fetch_id").alias("fetch_id"))
+    earlier = chosen.join(changed.select(*KEY, "_current"), KEY).where(F.struct("started_at", "fetch_id") < current_fetch)
+    previous = earlier.groupBy(*KEY).agg(newest.alias("_previous"))
+    return changed.join(previous, KEY).select(
         *KEY,
-        F.col("fetches").cast("bigint").alias("fetches"),
-        "current_fetch_id",
-        "current_close",
-        "current_volume",
-        "previous_fetch_id",
-        "previous_close",
-        "previous_volume",
+        "fetches",
+        *[
+            F.col(f"_{version}.{column}").alias(f"{version}_{column}")
+            for version in ("current", "previous")
+            for column in ("fetch_id", "close", "volume")
+        ],
     )
 
 
@@ -193,13 +184,6 @@ def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return fetch_summary(t.fetch_log, t.vendor_bars)
 
 
-def schema_check(spark: SparkSession, stored_types: dict[str, str], contract=FEED_CONTRACT) -> DataFrame:
-    """One row per contract column: expected family, stored type, passed."""
-    rows = [(column, family, stored_types.get(column), in_family(stored_types.get(column), family))
-            for column, family in contract]
-    return spark.createDataFrame(rows, "column string, expected string, actual string, passed boolean")
-
-
 def validate_schema(spark: SparkSession, base: str) -> DataFrame:
     """Type-family check of the landed bars as stored (only the footer is read)."""
     stored = spark.read.parquet(table_path(base, "vendor_bars")).schema

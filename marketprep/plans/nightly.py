@@ -1,6 +1,6 @@
 """The nightly refresh: every preparation job in order, each output written.
 
-Order: current feed rows, price master, split log, rate curves (with the
+Order: current feed rows, rejected feed rows, price master, split log, rate curves (with the
 risk-free layout and the series that break the invariants), dividend ledger
 (with unparsable table rows) and the audit (findings and verdict).  Each
 step reads the previous step's written table, not its plan, so a failure
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from marketprep.plans.actions import split_log_from_tables
 from marketprep.plans.dividends import ledger_from_tables
-from marketprep.plans.feeds import current_rows_from_tables, schema_check
+from marketprep.plans.feeds import current_rows_from_tables, quarantined_bars
 from marketprep.plans.master import build_master, merge_sources, write_master
 from marketprep.plans.rates import curve_from_tables, invariants, write_risk_free
-from marketprep.plans.scorecard import findings, stored_bar_types, verdict
+from marketprep.plans.scorecard import findings, verdict
 from marketprep.session import run_dir
 from marketprep.sinks.writers import write_dividends, write_split_log, write_table
 from marketprep.sources.dividend_payloads import html_rejects
 from marketprep.sources.tables import MarketTables
+from marketprep.sources.vendor_bars import classify_bars
 
 
 def refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
@@ -39,6 +40,9 @@ def refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
 
     current = keep("feed_current_rows", f"{out}/feed_current_rows",
                    write_table(current_rows_from_tables(t), f"{out}/feed_current_rows"))
+    keep("feed_quarantine", f"{out}/feed_quarantine",
+         write_table(quarantined_bars(classify_bars(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources)),
+                     f"{out}/feed_quarantine"))
     master = keep("price_master", f"{out}/price_master",
                   write_master(build_master(merge_sources(current, t.feed_sources)), f"{out}/price_master"))
     split_log = keep("split_log", f"{out}/split_log", write_split_log(split_log_from_tables(t), f"{out}/split_log"))
@@ -50,8 +54,7 @@ def refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
     keep("dividend_html_rejects", f"{out}/dividend_html_rejects",
          write_table(html_rejects(t.vendor_responses), f"{out}/dividend_html_rejects"))
     found = keep("quality_findings", f"{out}/quality_findings",
-                 write_table(findings(master, split_log, t.issuers, schema_check(spark, stored_bar_types(spark, base))),
-                             f"{out}/quality_findings"))
+                 write_table(findings(master, split_log, t.issuers), f"{out}/quality_findings"))
     keep("quality_scorecard", f"{out}/quality_scorecard", write_table(verdict(found), f"{out}/quality_scorecard"))
 
     summary = [(step, path, df.count()) for step, path, df in written]

@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketprep.operators.schema import type_family_check
 from marketprep.plans.actions import event_windows, split_log_from_tables
 from marketprep.plans.continuity import gaps, verdict_of_gaps, yearly_anomalies
-from marketprep.plans.feeds import schema_check
 from marketprep.plans.master import master_from_tables
 from marketprep.plans.quality import null_counts, outlier_shares, row_reconciliation, rule_counts
+from marketprep.schemas import MASTER_CONTRACT
 from marketprep.session import run_dir
 from marketprep.sinks.writers import write_table
-from marketprep.sources.tables import MarketTables, table_path
+from marketprep.sources.tables import MarketTables
 
 FINDING_COLUMNS = ["check", "subject", "status", "observed", "threshold"]
 
@@ -39,7 +40,6 @@ def findings(
     master: DataFrame,
     split_log: DataFrame,
     issuers: DataFrame,
-    schema_results: DataFrame,
 ) -> DataFrame:
     """All audit findings over a master and a split log."""
     rows = row_reconciliation(master, issuers).select(
@@ -60,7 +60,7 @@ def findings(
             "at most 5% null",
         )
     )
-    schema = schema_results.select(
+    schema = type_family_check(master.sparkSession, master.schema, MASTER_CONTRACT).select(
         *_finding(
             "schema",
             F.col("column"),
@@ -129,16 +129,11 @@ def verdict(found: DataFrame) -> DataFrame:
     return totals.withColumn("verdict", F.when(F.col("failed") > 0, "fail").otherwise("pass"))
 
 
-def stored_bar_types(spark: SparkSession, base: str) -> dict[str, str]:
-    stored = spark.read.parquet(table_path(base, "vendor_bars")).schema
-    return {f.name: f.dataType.simpleString() for f in stored.fields}
-
-
 def findings_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Findings over a master written once to the shared folder and read by every check."""
     t = MarketTables(spark, base)
     master = write_table(master_from_tables(t), f"{run_dir(spark, 'audit')}/price_master")
-    return findings(master, split_log_from_tables(t), t.issuers, schema_check(spark, stored_bar_types(spark, base)))
+    return findings(master, split_log_from_tables(t), t.issuers)
 
 
 def quality_findings(spark: SparkSession, base: str) -> DataFrame:

@@ -175,3 +175,17 @@ FEED_CONTRACT: list[tuple[str, str]] = [
     ("dividends", "numeric"),
     ("stock_splits", "numeric"),
 ]
+
+# The price master's columns checked by type family in the audit.
+MASTER_CONTRACT: list[tuple[str, str]] = [
+    ("symbol", "text"),
+    ("open", "numeric"),
+    ("high", "numeric"),
+    ("low", "numeric"),
+    ("close", "numeric"),
+    ("close_adj", "numeric"),
+    ("volume", "integer"),
+    ("turnover", "numeric"),
+    ("liquidity_score", "numeric"),
+    ("source", "text"),
+]

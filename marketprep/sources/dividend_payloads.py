@@ -30,26 +30,38 @@ HTML_TYPE = "text/html"
 
 # The part of a chart payload that carries dividends.
 CHART_SCHEMA = (
-    "chart struct<result: array<struct<events: struct<"
-    "dividends: map<string, struct<amount: double, date: bigint>>>>>>"
+    "array<struct<chart: struct<result: array<struct<events: struct<"
+    "dividends: map<string, struct<amount: string>>>>>>>>"
 )
 
 # The dividend table: by id first, else by class; an unclosed table runs to the end.
-_TABLE_BY_ID = r"""(?is)<table\b[^>]*\bid\s*=\s*["']dividendHistory["'][^>]*>(.*?)(?:</table>|$)"""
-_TABLE_BY_CLASS = r"""(?is)<table\b[^>]*\bclass\s*=\s*["']dividendTbl["'][^>]*>(.*?)(?:</table>|$)"""
+# Tag and attribute names may be in any case, values only as written here.
+_TABLE_BY_ID = r"""(?s)<(?i:table)\b[^>]*\s(?i:id)\s*=\s*["']dividendHistory["'][^>]*>(.*?)(?:</(?i:table)>|$)"""
+_TABLE_BY_CLASS = r"""(?s)<(?i:table)\b[^>]*\s(?i:class)\s*=\s*["']dividendTbl["'][^>]*>(.*?)(?:</(?i:table)>|$)"""
+_COMMENT = r"(?s)<!--.*?-->"
 # A row runs from its <tr> to the next <tr> or the end of the table.
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
 _CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 YEARS = (2002, 2007)
 
 
+def _number(text: Column) -> Column:
+    """A decimal number, or NULL; words and suffixes that a cast would accept do not count."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def json_dividends(responses: DataFrame) -> DataFrame:
     """Payments from JSON chart payloads: response_id, source, vendor_symbol, ex_date, amount, currency."""
+    # Read as the only element of an array, a body with text after its object is malformed.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), CHART_SCHEMA)
     payloads = responses.where(F.col("content_type") == JSON_TYPE).select(
-        "response_id", "source", "vendor_symbol", F.from_json("body", CHART_SCHEMA).alias("_j")
+        "response_id", "source", "vendor_symbol", parsed.alias("_j")
     )
-    first = F.get(F.col("_j.chart.result"), 0)
+    payloads = payloads.where(F.size("_j") == 1)
+    first = F.get(F.get("_j", 0).getField("chart").getField("result"), 0)
     entries = payloads.select(
         "response_id", "source", "vendor_symbol", F.explode(first.getField("events").getField("dividends"))
     )
@@ -58,7 +70,7 @@ def json_dividends(responses: DataFrame) -> DataFrame:
         "source",
         "vendor_symbol",
         epoch_seconds_market_date(F.col("key").try_cast("bigint")).alias("ex_date"),
-        F.coalesce(F.col("value.amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(_number(F.col("value.amount")), F.lit(0.0)).alias("amount"),
         F.lit(CURRENCY).alias("currency"),
     )
 
@@ -76,6 +88,7 @@ def dividend_table_rows(responses: DataFrame) -> DataFrame:
     when the amount does not parse).
     """
     pages = responses.where((F.col("content_type") == HTML_TYPE) & F.col("body").isNotNull())
+    pages = pages.withColumn("body", F.regexp_replace("body", _COMMENT, ""))
     table = (
         F.when(F.col("body").rlike(_TABLE_BY_ID), F.regexp_extract("body", _TABLE_BY_ID, 1))
         .when(F.col("body").rlike(_TABLE_BY_CLASS), F.regexp_extract("body", _TABLE_BY_CLASS, 1))
@@ -101,7 +114,7 @@ def dividend_table_rows(responses: DataFrame) -> DataFrame:
     month_day_year = F.col("date_text").rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
     return texts.withColumn(
         "ex_date", F.when(month_day_year, F.try_to_date("date_text", "M/d/yyyy"))
-    ).withColumn("amount", F.regexp_replace("amount_text", ",", "").try_cast("double"))
+    ).withColumn("amount", _number(F.regexp_replace("amount_text", ",", "")))
 
 
 def _in_years(years: tuple[int, int]) -> Column:

@@ -20,7 +20,7 @@ def test_job_command_writes_a_new_table(spark, sf0001):
 def test_nightly_command_writes_every_step(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "nightly")
     assert main(["nightly", sf0001, out]) == 0
-    for step in ["feed_current_rows", "price_master", "split_log", "rate_curve", "risk_free",
+    for step in ["feed_current_rows", "feed_quarantine", "price_master", "split_log", "rate_curve", "risk_free",
                  "dividend_ledger", "quality_findings", "quality_scorecard"]:
         assert os.path.isdir(os.path.join(out, step)), step
 

@@ -298,6 +298,8 @@ def test_rate_curve_interpolates_by_elapsed_days(spark):
         assert round(row.risk_free_monthly, 6) == monthly
     assert curve[D(2007, 12, 1)].rate_pct == 15.5
     assert len(curve) == 72 and all(r.series_valid for r in curve.values())
+    year = rates.build_curve(landmarks, last=D(2002, 12, 1)).collect()
+    assert len(year) == 12 and all(r.series_valid for r in year)
     # Landmarks keep their values, and the ends stay open before edge filling.
     open_ends = {r.month: r.rate_pct for r in rates.interpolate_by_time(rates.monthly_landmarks(landmarks)).collect()}
     assert open_ends[D(2002, 6, 1)] == 15.5 and open_ends[D(2002, 7, 1)] is None

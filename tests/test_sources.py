@@ -135,6 +135,37 @@ def test_html_tables(spark):
     ]
 
 
+def test_only_whole_json_bodies_give_payments(spark):
+    # Payloads made up for the test: text after the object, two objects, an amount sent as text.
+    body = '{"chart":{"result":[{"events":{"dividends":{"1022432400":{"amount":%s}}}}]}}'
+    rows = [
+        ("tapeline", "A.XJ", "application/json", body % "1.5" + " trailing"),
+        ("tapeline", "B.XJ", "application/json", body % "1.5" + "," + body % "1.5"),
+        ("tapeline", "C.XJ", "application/json", body % '"115.34"'),
+        ("tapeline", "D.XJ", "application/json", ""),
+    ]
+    got = [(r.vendor_symbol, r.amount) for r in dp.json_dividends(_responses(spark, rows)).collect()]
+    assert got == [("C.XJ", 115.34)]
+
+
+def test_html_table_names_and_amounts_are_exact(spark):
+    # Pages made up for the test: near misses of the table's id and class, and words that look like numbers.
+    table = "<TABLE %s><tr><th>Date</th></tr><tr><td>1/2/2004</td><td>%s</td><td>Cash</td></tr></TABLE>"
+    pages = [
+        table % ('data-id="dividendHistory"', "1"),
+        table % ('id="DIVIDENDHISTORY"', "1"),
+        table % ('class="DividendTBL"', "1"),
+        "<!-- " + table % ('id="dividendHistory"', "1") + " -->",
+        table % ('ID="dividendHistory"', "7d"),
+        table % ('ID="dividendHistory"', "NaN"),
+        table % ('ID="dividendHistory"', "Infinity"),
+        table % ('ID="dividendHistory"', "1,250.5"),
+    ]
+    responses = _responses(spark, [("quotehub", f"XJ:{i}", "text/html", page) for i, page in enumerate(pages)])
+    assert [(r.vendor_symbol, r.amount) for r in dp.html_dividends(responses).collect()] == [("XJ:7", 1250.5)]
+    assert sorted(r.amount_text for r in dp.html_rejects(responses).collect()) == ["7d", "Infinity", "NaN"]
+
+
 def _fetches(spark, rows):
     return spark.createDataFrame(
         [(f, s, v, D(2005, 1, 1), D(2005, 4, 1), started, 1, "ok", None) for f, s, v, started in rows],
