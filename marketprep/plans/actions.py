@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketprep.functions.columns import is_weekend, offset_label, safe_ratio
 from marketprep.operators.asof import asof_lookups
+from marketprep.operators.features import carry_forward, liquidity_score
 from marketprep.plans.feeds import LANDED_BARS_CTE
 from marketprep.plans.master import PRICE_MASTER_CTE, master_from_tables
 from marketprep.session import run_dir
@@ -148,18 +149,23 @@ def share_multiplier_asof(spark: SparkSession, base: str) -> DataFrame:
     return share_multipliers(master_from_tables(t), split_log_from_tables(t))
 
 
-def adjust_for_splits(master: DataFrame, split_log: DataFrame) -> DataFrame:
-    """Back-adjusts close, low and high relative to each symbol's last bar.
+def with_split_factor(prices: DataFrame, split_log: DataFrame) -> DataFrame:
+    """Adds ``factor``, which restates a price relative to its symbol's last bar.
 
     factor = m(trade_date) / m(last trade_date of the symbol), so splits after
-    a symbol's last bar change nothing.  Open is never adjusted.
+    a symbol's last bar change nothing.
     """
-    rows = with_multiplier(master.select("symbol", "trade_date", "close", "low", "high"), split_log)
     whole = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     factor = F.col("multiplier") / F.last("multiplier").over(whole)
-    return rows.withColumn("factor", factor).select(
+    return with_multiplier(prices, split_log).withColumn("factor", factor).drop("multiplier")
+
+
+def adjust_for_splits(master: DataFrame, split_log: DataFrame) -> DataFrame:
+    """Back-adjusts close, low and high relative to each symbol's last bar.  Open is never adjusted."""
+    rows = with_split_factor(master.select("symbol", "trade_date", "close", "low", "high"), split_log)
+    return rows.select(
         "symbol",
         "trade_date",
         "close",
@@ -179,6 +185,26 @@ def split_adjusted_prices(spark: SparkSession, base: str) -> DataFrame:
     return adjusted_from_tables(MarketTables(spark, base))
 
 
+def adjust_volume(master: DataFrame, split_log: DataFrame) -> DataFrame:
+    """Volume in the shares of each symbol's last bar, and the liquidity score on it.
+
+    Turnover is money, which a split leaves as it is.
+    """
+    rows = with_split_factor(master.select("symbol", "trade_date", "volume", "turnover"), split_log)
+    scored = rows.withColumn("volume_adj", F.col("volume") / F.col("factor")).withColumn(
+        "_score", liquidity_score("volume_adj")
+    )
+    return scored.select(
+        "symbol", "trade_date", "volume", "factor", "volume_adj", "turnover", carry_forward("_score").alias("liquidity_adj")
+    )
+
+
+def split_adjusted_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Volume and liquidity that stay comparable across a split."""
+    t = MarketTables(spark, base)
+    return adjust_volume(master_from_tables(t), split_log_from_tables(t))
+
+
 def adjusted_returns(adjusted: DataFrame) -> DataFrame:
     """Daily returns on split-adjusted closes."""
     prev = F.lag("close_adj").over(Window.partitionBy("symbol").orderBy("trade_date"))

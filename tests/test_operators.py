@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketprep.plans import actions, continuity, master, quality, rates
 from marketprep.plans.dividends import ledger_summary
+from marketprep.schemas import SPLIT_LOG
 
 D = dt.date
 
@@ -218,6 +219,20 @@ def _master_rows(spark, symbol, days, flags=None):
     return spark.createDataFrame(rows, PRICE_MASTER)
 
 
+def test_volume_and_liquidity_are_comparable_across_a_split(spark):
+    days = [D(2005, 1, d) for d in range(3, 9)]
+    bars = _master_rows(spark, "AAAA", days).unionByName(_master_rows(spark, "BBBB", days[:1]))
+    # 100 shares a day before a 2:1 split on the 6th, 200 from then on; one day without volume.
+    volume = F.when(F.col("trade_date") == days[1], None).when(F.col("trade_date") < days[3], 100).otherwise(200)
+    split_log = spark.createDataFrame(
+        [("AAAA", days[3], 2.0, 2.0, True, "x"), ("BBBB", days[3], 2.0, 2.0, True, "x")], SPLIT_LOG
+    )
+    rows = actions.adjust_volume(bars.withColumn("volume", volume.cast("bigint")), split_log).orderBy("symbol", "trade_date").collect()
+    assert [r.volume_adj for r in rows] == [200.0, None, 200.0, 200.0, 200.0, 200.0, 100.0]
+    assert [r.liquidity_adj for r in rows] == [None] * 5 + [1.0, None]
+    assert {r.turnover for r in rows} == {1.0}
+
+
 def test_gap_boundaries(spark):
     m = _master_rows(spark, "AAAA", [D(2005, 1, 3), D(2005, 1, 10), D(2005, 1, 18)])
     got = [(r.prev_date, r.business_days) for r in continuity.gaps(m).collect()]
