@@ -9,10 +9,12 @@ split-adjusted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketprep.functions.columns import safe_ratio
 from marketprep.operators.asof import asof_lookup
+from marketprep.plans.actions import adjusted_from_tables, split_log_from_tables, with_multiplier
 from marketprep.plans.master import PRICE_MASTER_CTE, master_from_tables
 from marketprep.session import run_dir
 from marketprep.sinks.writers import write_dividends
@@ -101,6 +103,44 @@ def yields(ledger: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def total_returns(adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame) -> DataFrame:
+    """Daily returns on split-adjusted closes and the payments since the last bar.
+
+    A payment counts on the first bar on or after its ex-date, in the shares
+    of the symbol's last bar; payments up to the first bar or after the last
+    one count nowhere.
+    """
+    bars = adjusted.select("symbol", "trade_date", F.col("trade_date").alias("_bar"), "close_adj")
+    payments = ledger.select("symbol", F.col("ex_date").alias("trade_date"), "amount")
+    stacked = with_multiplier(bars.unionByName(payments, allowMissingColumns=True), split_log)
+    onward = Window.partitionBy("symbol").orderBy("trade_date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    last_multiplier = F.max_by("multiplier", "_bar").over(Window.partitionBy("symbol"))
+    placed = stacked.select(
+        "symbol",
+        F.min("_bar").over(onward).alias("trade_date"),
+        "close_adj",
+        (F.col("amount") * F.col("multiplier") / last_multiplier).alias("_paid"),
+    )
+    days = placed.where(F.col("trade_date").isNotNull()).groupBy("symbol", "trade_date").agg(
+        F.max("close_adj").alias("close_adj"), F.sum("_paid").alias("_paid")
+    )
+    in_order = Window.partitionBy("symbol").orderBy("trade_date")
+    paid = F.when(F.row_number().over(in_order) > 1, F.col("_paid"))
+    return days.select(
+        "symbol",
+        "trade_date",
+        "close_adj",
+        F.lag("close_adj").over(in_order).alias("prev_close_adj"),
+        F.coalesce(paid, F.lit(0.0)).alias("dividend_adj"),
+    ).withColumn("total_return", safe_ratio(F.col("close_adj") + F.col("dividend_adj"), F.col("prev_close_adj")) - 1)
+
+
+def dividend_adjusted_returns(spark: SparkSession, base: str) -> DataFrame:
+    """What a holder earned each day: the price change and the dividends paid."""
+    t = MarketTables(spark, base)
+    return total_returns(adjusted_from_tables(t), ledger_from_tables(t), split_log_from_tables(t))
+
+
 def dividend_yield_asof(spark: SparkSession, base: str) -> DataFrame:
     """Dividend yield of each ledger payment on the last close at or before its ex-date."""
     t = MarketTables(spark, base)

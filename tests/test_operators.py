@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketprep.plans import actions, continuity, master, quality, rates
-from marketprep.plans.dividends import ledger_summary
+from marketprep.plans.dividends import ledger_summary, total_returns
 from marketprep.schemas import SPLIT_LOG
 
 D = dt.date
@@ -233,6 +233,18 @@ def test_volume_and_liquidity_are_comparable_across_a_split(spark):
     assert {r.turnover for r in rows} == {1.0}
 
 
+def test_total_returns_count_payments_on_the_next_bar(spark):
+    closes = [(D(2005, 1, 3), 1000.0), (D(2005, 1, 4), 980.0), (D(2005, 1, 7), 980.0), (D(2005, 1, 10), None)]
+    adjusted = spark.createDataFrame([("AAAA", d, c) for d, c in closes], "symbol string, trade_date date, close_adj double")
+    # On the first bar, on the second, between two bars (twice, before a 2:1 split), and after the last bar.
+    paid = [(D(2005, 1, 3), 7.0), (D(2005, 1, 4), 60.0), (D(2005, 1, 5), 98.0), (D(2005, 1, 6), 98.0), (D(2005, 1, 11), 5.0)]
+    ledger = spark.createDataFrame([("AAAA", d, a) for d, a in paid], "symbol string, ex_date date, amount double")
+    split_log = spark.createDataFrame([("AAAA", D(2005, 1, 7), 2.0, 2.0, True, "x")], SPLIT_LOG)
+    rows = total_returns(adjusted, ledger, split_log).orderBy("trade_date").collect()
+    assert [r.dividend_adj for r in rows] == [0.0, 30.0, 98.0, 0.0]
+    assert [r.total_return and round(r.total_return, 9) for r in rows] == [None, 0.01, 0.1, None]
+
+
 def test_gap_boundaries(spark):
     m = _master_rows(spark, "AAAA", [D(2005, 1, 3), D(2005, 1, 10), D(2005, 1, 18)])
     got = [(r.prev_date, r.business_days) for r in continuity.gaps(m).collect()]
