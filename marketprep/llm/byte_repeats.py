@@ -23,8 +23,9 @@ def read_bytes(text: str) -> Symbols:
     return Symbols(content, places, places + 1, mixed(eights.astype(np.uint64)))
 
 
-# Half a string as the passage leaves few chance repeats to compare one by one.
-BYTE_WINDOWS = Windows(length=STRING_BYTES, anchor=STRING_BYTES // 2, read=read_bytes)
+# The longer the passage, the fewer strings that only share it are compared one
+# by one, and the more runs there are; at three quarters both take little room.
+BYTE_WINDOWS = Windows(length=STRING_BYTES, anchor=STRING_BYTES * 3 // 4, read=read_bytes)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

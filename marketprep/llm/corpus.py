@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,16 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files that no DataFrame needs any more.
+
+    Spark keeps them until the driver happens to collect its garbage, which on
+    a large heap can take longer than the whole job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
@@ -26,6 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -37,6 +49,7 @@ def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = path.rsplit("/", 1)[-1].replace("-", "_")
     df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    release_shuffles(spark)
     return spark.table(table)
 
 

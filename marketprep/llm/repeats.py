@@ -164,12 +164,14 @@ def with_repeats(docs: DataFrame, windows: Windows, keep_first: bool, id_col: st
     singles = texts.alias("t").join(apart.alias("a"), same_document("t", "a")).select("t.*", "a.runs")
     singles = stored(singles.mapInArrow(_single_windows(windows), f"{document}, start int, high bigint, low bigint"), "single-windows")
     firsts = singles.groupBy("high", "low").agg(F.count("*").alias("k"), F.min(place).alias("first")).where("k > 1").drop("k")
+    firsts = stored(firsts, "repeated-windows")
     found = singles.join(firsts, ["high", "low"])
     again = runs.join(contents.where("k > 1").select("passage", "span", "first"), ["passage", "span"])
     if keep_first:
         found, again = (df.where(place != F.col("first")) for df in (found, again))
     marks = found.select("id", "tag", "start", F.lit(1).alias("n")).unionAll(again.select("id", "tag", "start", "n"))
-    marks = marks.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    # Stored before the texts are shuffled, so that both never fill the disks at once.
+    marks = stored(marks.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeats")
     return texts.alias("t").join(marks.alias("m"), same_document("t", "m"), "left").select("t.id", "t.text", "m.runs")
 
 
