@@ -11,6 +11,7 @@ path equal to the model's own encoding.
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from math import inf
@@ -24,6 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from marketprep.llm.corpus import corpus_table, text_batches
 from marketprep.llm.merges import PairMerges
+from marketprep.llm.repeats import MIX
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
@@ -31,10 +33,11 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 BYTE_WEIGHT = 1_000_000
 #: Segments whose encoding is remembered per Python worker.
 SEGMENT_MEMORY = 500_000
-#: Beginnings of segments whose least path is remembered per Python worker,
-#: and how long they are at most.
-PREFIX_MEMORY = 1_000_000
-SHARED_PREFIX = 24
+#: New segments that are solved together, and how long they are at most.
+TOGETHER = 50_000
+TOGETHER_LENGTH = 32
+#: Pairs of pieces in the table of recent pairs, as a power of two.
+PAIR_BITS = 20
 
 
 class PieceTransducer:
@@ -55,66 +58,141 @@ class PieceTransducer:
         self.longest = max(map(len, self.ids))
         #: What pieces end with: an arc that reads backwards stops beyond these.
         self.endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
-        # Pieces hold spaces only at their start, so the text between them is
+        # Pieces hold spaces only at their start, and no path joins a character
+        # that no piece covers to its neighbours, so the text between them is
         # encoded on its own; a model with other pieces is read as one segment.
         inner = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.segments = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        covered = re.escape("".join(sorted(set("".join(self.ids)) - {SPACE})))
+        self.segments = re.compile("(?s).+" if inner else f"{SPACE}*[{covered}]+|{SPACE}+|[^{covered}]")
         self.output = [p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
         for byte, i in self.bytes.items():
             self.output[i] = bytes([byte])
         self.known: dict[str, bytes] = {}
-        self.prefixes: dict[str, tuple[str, int]] = {}
+        #: Text and length of each piece; the last one is the start of a text.
+        self.names = [p.piece for p in spec.pieces] + [""]
+        self.sizes = np.array([len(name) for name in self.names])
+        self.spelled = set("".join(self.ids)).issuperset
+        self._compile_endings()
+
+    def _compile_endings(self) -> None:
+        """The piece machine as arrays.  It reads backwards: its states are the
+        endings of pieces, and an arc puts one more symbol in front."""
+        states = {ending: i for i, ending in enumerate(sorted(self.endings | {""}))}
+        symbols = sorted(set("".join(self.ids)))
+        self.symbol = np.zeros(sys.maxunicode + 1, np.int32)
+        self.symbol[[ord(c) for c in symbols]] = np.arange(1, len(symbols) + 1)
+        self.width, self.root = len(symbols) + 1, states[""]
+        arcs = np.array([(states[e[1:]] * self.width + self.symbol[ord(e[0])], i) for e, i in states.items() if e])
+        self.arcs, self.targets = arcs[np.argsort(arcs[:, 0])].T.copy()
+        self.accepts = np.array([self.ids.get(ending, -1) for ending in states])
+        self.pair_keys = np.full(1 << PAIR_BITS, -1)
+        self.pair_fits = np.zeros(1 << PAIR_BITS, bool)
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether pieces may follow others, looked up in a table of recent pairs."""
+        keys = left * len(self.names) + right
+        slots = (keys.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found, missing = self.pair_fits[slots], self.pair_keys[slots] != keys
+        if missing.any():
+            new, place = np.unique(keys[missing], return_inverse=True)
+            pairs = zip(*(x.tolist() for x in np.divmod(new, len(self.names))), strict=True)
+            fits = np.array([self.merges.fits(self.names[a], self.names[b]) for a, b in pairs])
+            found[missing] = fits[place]
+            # Of pairs that share a slot the last stays, in both tables alike.
+            slots = (new.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+            slots, last = np.unique(slots[::-1], return_index=True)
+            self.pair_keys[slots], self.pair_fits[slots] = new[::-1][last], fits[::-1][last]
+        return found
 
-    def _step(self, text: str, end: int, last: list[str], weight: list[int]) -> tuple[str, int]:
-        """The arc on which the least path reaches a position, and its weight."""
-        ids, endings, fits = self.ids, self.endings, self.merges.fits
-        best, piece = inf, ""
-        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-            part = text[start:end]
-            if part in ids:
-                if weight[start] + 1 < best and fits(last[start], part):
-                    best, piece = weight[start] + 1, part
-            elif start == end - 1:
-                best, piece = weight[start] + BYTE_WEIGHT * len(part.encode()), part
-            if part not in endings:
-                break
-        return piece, best
+    def _shortest_paths(self, texts: list[str]) -> None:
+        """Remember the least paths of sorted segments that pieces can spell.
+
+        All segments advance together, one symbol at a time.  Neighbours share
+        beginnings; each beginning is solved once, in the row that has it first.
+        """
+        count, size = len(texts), max(map(len, texts))
+        lengths = np.array([len(t) for t in texts])
+        padded = "".join([t.ljust(size, "\0") for t in texts]).encode("utf-32-le")
+        symbols = self.symbol[np.frombuffer(padded, np.uint32).reshape(count, size)]
+        new = np.ones((count, size), bool)
+        new[1:] = np.logical_or.accumulate(symbols[1:] != symbols[:-1], axis=1)
+        owner = np.maximum.accumulate(np.where(new, np.arange(count)[:, None], 0), axis=0)
+        new &= np.arange(size) < lengths[:, None]
+        last = np.full((count, size + 1), len(self.names) - 1)
+        weight = np.zeros((count, size + 1), np.int32)
+        for end in range(1, size + 1):
+            rows = np.flatnonzero(new[:, end - 1])
+            best, chosen = np.full(len(rows), size + 1, np.int32), np.zeros(len(rows), np.int64)
+            active, state = np.arange(len(rows)), np.full(len(rows), self.root)
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                key = state * self.width + symbols[rows[active], start]
+                arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+                goes = self.arcs[arc] == key
+                active, state = active[goes], self.targets[arc[goes]]
+                if not len(active):
+                    break
+                piece = self.accepts[state]
+                ends, piece = active[piece >= 0], piece[piece >= 0]
+                before = owner[rows[ends], start - 1] if start else rows[ends]
+                total = weight[before, start] + 1
+                least = (total < best[ends]) & self._fit(last[before, start], piece)
+                best[ends[least]], chosen[ends[least]] = total[least], piece[least]
+            last[rows, end], weight[rows, end] = chosen, best
+
+        path, column = np.full((count, size), -1, np.int32), size
+        rows, end = np.arange(count), lengths
+        while len(rows):
+            column -= 1
+            piece = last[owner[rows, end - 1], end]
+            path[rows, column] = piece
+            end = end - self.sizes[piece]
+            rows, end = rows[end > 0], end[end > 0]
+        found = path[path >= 0].tobytes()
+        stops = (np.cumsum((path >= 0).sum(axis=1)) * path.itemsize).tolist()
+        self.known.update(zip(texts, map(found.__getitem__, map(slice, [0, *stops], stops)), strict=False))
 
     def shortest_path(self, text: str) -> list[int]:
-        """Piece ids on the least path over one segment."""
-        if len(self.prefixes) >= PREFIX_MEMORY:
-            self.prefixes.clear()
-        prefixes, last, weight = self.prefixes, [""], [0]
+        """Piece ids on the least path over one segment of any length, with
+        bytes for the characters that no piece covers."""
+        ids, endings, fits = self.ids, self.endings, self.merges.fits
+        last, weight = [""], [0]
         for end in range(1, len(text) + 1):
-            if end <= SHARED_PREFIX:
-                state = prefixes.get(text[:end])
-                if state is None:
-                    state = prefixes[text[:end]] = self._step(text, end, last, weight)
-            else:
-                state = self._step(text, end, last, weight)
-            last.append(state[0])
-            weight.append(state[1])
+            best, piece = inf, ""
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                part = text[start:end]
+                if part in ids:
+                    if weight[start] + 1 < best and fits(last[start], part):
+                        best, piece = weight[start] + 1, part
+                elif start == end - 1:
+                    best, piece = weight[start] + BYTE_WEIGHT * len(part.encode()), part
+                if part not in endings:
+                    break
+            last.append(piece)
+            weight.append(best)
         path, end = [], len(text)
         while end:
             piece = last[end]
-            found = self.ids.get(piece)
+            found = ids.get(piece)
             path += [found] if found is not None else [self.bytes[b] for b in reversed(piece.encode())]
             end -= len(piece)
         return path[::-1]
 
-    def _segment(self, text: str) -> bytes:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text; an empty text has none."""
         if len(self.known) >= SEGMENT_MEMORY:
             self.known.clear()
-        found = self.known[text] = array("i", self.shortest_path(text)).tobytes()
-        return found
+        split = [self.segments.findall(self.prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+        new = sorted(set().union(*split).difference(self.known))
+        together = [s for s in new if len(s) <= TOGETHER_LENGTH and self.spelled(s)]
+        for i in range(0, len(together), TOGETHER):
+            self._shortest_paths(together[i : i + TOGETHER])
+        for segment in new:
+            if segment not in self.known:
+                self.known[segment] = array("i", self.shortest_path(segment)).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
     def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text; an empty text has none."""
-        if not text:
-            return np.zeros(0, np.int32)
-        known, segment = self.known.get, self._segment
-        parts = self.segments.findall(self.prefix + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join([known(s) or segment(s) for s in parts]), np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
@@ -139,7 +217,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _transducers.get(model_file) or _transducers.setdefault(model_file, PieceTransducer(model.value))
         for batch, texts in text_batches(batches, "text"):
-            pieces = [machine.encode(t) for t in texts]
+            pieces = machine.encode_all(texts)
             same = [machine.decode(p) == t for p, t in zip(pieces, texts, strict=True)]
             offsets = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pieces)))
