@@ -273,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
             pairs = all_pairs(lists, labels, about, overlap)
         near = with_sets(stored(pairs, "pairs"), keys, "n", "wide").select("a", "b", "a_n", "b_n", "a_wide", "b_wide")
         pairs = with_sets(stored(near.mapInArrow(_close(overlap), "a bigint, b bigint"), "close-pairs"), keys, "keys")
-        links = pairs.select("a", "b", "a_keys", "b_keys").mapInArrow(_verify(overlap), "a bigint, b bigint")
+        links = stored(pairs.select("a", "b", "a_keys", "b_keys").mapInArrow(_verify(overlap), "a bigint, b bigint"), "verified-pairs")
         labels = stored(relabelled(labels, links), "set-labels")
 
     grouped = described.select("id", "n", "set").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
