@@ -1,7 +1,8 @@
-"""Personal data, and the words around it that give it away.
+"""Personal data, and the words in the same text that give it away.
 
 Fixed patterns find the protected entities.  A document can still reveal an
-entity after it is masked, through words that hardly occur without it.  How
+entity after it is masked, through words that hardly occur without it, wherever
+they stand in it.  How
 strongly a word does so is estimated from co-occurrence in the whole corpus:
 the information that the word gives about the entity (pointwise mutual
 information) as a share of the information that the entity itself carries.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketprep.llm.corpus import corpus_table, stored
@@ -23,8 +24,6 @@ from marketprep.llm.corpus import corpus_table, stored
 DISCLOSURE = 0.8
 #: Distinct texts in which word and entity must meet for an estimate.
 SUPPORT = 3
-#: Code points before and after an entity in which words are weighed.
-CONTEXT = 40
 
 # The patterns never give back what they have taken and start only where an
 # earlier start cannot have failed on the same characters, so that their time
@@ -104,30 +103,31 @@ def with_entities(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns(spans).drop(*found)
 
 
-def entity_contexts(found: DataFrame) -> DataFrame:
-    """One row per entity and word next to it: row, digest, entity, word, start, end.
+def words_of(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
 
-    Words cut off by the border of the context are left out.
-    """
-    entities = found.select("row", "digest", "text", F.explode("entities").alias("entity"))
-    before = F.greatest(F.col("entity.start") - CONTEXT, F.lit(0))
-    sides = F.array(
-        F.struct(before.alias("at"), F.substring("text", before + 1, F.col("entity.start") - before).alias("text")),
-        F.struct(F.col("entity.end").alias("at"), F.substring("text", F.col("entity.end") + 1, F.lit(CONTEXT)).alias("text")),
-    )
-    sides = entities.select("row", "digest", "entity", F.explode(sides).alias("side"))
-    sides = sides.withColumn("found", F.regexp_extract_all("side.text", F.lit(WORD), F.lit(0)))
-    words = locate(F.col("side.text"), F.col("found"), WORD, lambda word: F.length(word) > 1)
-    words = sides.select("row", "digest", "entity", "side", F.explode(words).alias("word"))
-    whole = ((F.col("word.start") > 0) | (F.col("side.at") == 0)) & (F.col("word.end") < CONTEXT)
-    return words.where(whole).select(
-        "row",
-        "digest",
-        F.col("entity.value").alias("entity"),
-        F.lower("word.value").alias("word"),
-        (F.col("side.at") + F.col("word.start")).alias("start"),
-        (F.col("side.at") + F.col("word.end")).alias("end"),
-    )
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces for the spans, so that all else keeps its place."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def blank(done: Column, span: Column) -> Column:
+        begin = F.greatest(done["at"], span["start"])
+        end = F.greatest(begin, span["end"])
+        before = F.substring(text, done["at"] + 1, begin - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["text"], before, F.repeat(F.lit(" "), end - begin)).alias("text"))
+
+    return F.aggregate(spans, start, blank, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def entity_contexts(holders: DataFrame) -> DataFrame:
+    """One row per text, entity in it and distinct word around its entities:
+    digest, entity, word."""
+    values = F.array_distinct(F.transform("entities", lambda e: e["value"]))
+    around = F.filter(words_of(F.col("rest")), lambda word: F.length(word) > 1)
+    sets = holders.select("digest", values.alias("values"), around.alias("words"))
+    return sets.select("digest", "words", F.explode("values").alias("entity")).select("digest", "entity", F.explode("words").alias("word"))
 
 
 def disclosive_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -137,16 +137,28 @@ def disclosive_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     of one document are no evidence; words are counted in all texts.
     """
     total = max(2, texts.count())
-    met = contexts.select("entity", "word", "digest").distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
+    met = contexts.groupBy("entity", "word").agg(F.count("*").alias("together"))
     entities = contexts.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    frequency = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("word_texts"))
+    frequency = texts.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_texts"))
     known = met.where(F.col("together") >= SUPPORT).join(entities, "entity").join(frequency, "word")
     given = F.log(total * F.col("together") / (F.col("entity_texts") * F.col("word_texts")))
     own = F.log(total / F.col("entity_texts"))
     return known.withColumn("disclosure", given / F.greatest(own, F.lit(1e-9))).where(F.col("disclosure") >= DISCLOSURE).select("entity", "word", "disclosure")
 
 
+def word_places(holders: DataFrame, words: DataFrame) -> DataFrame:
+    """(digest, words) with the span of every place where a text holds one of
+    its ``words``, a table of (digest, word)."""
+    pieces = F.arrays_zip(F.split("rest", WORD, -1).alias("between"), F.regexp_extract_all("rest", F.lit(WORD), F.lit(0)).alias("word"))
+    pieces = holders.join(words.select("digest").distinct(), "digest", "left_semi").select("digest", F.posexplode(pieces).alias("place", "piece"))
+    so_far = Window.partitionBy("digest").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.length("piece.word")
+    end = F.sum(F.length("piece.between") + F.coalesce(length, F.lit(0))).over(so_far).cast("int")
+    placed = pieces.select("digest", F.lower("piece.word").alias("word"), length.alias("length"), end.alias("end")).join(words, ["digest", "word"])
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), F.lit(len(KINDS)).alias("place"), "end", F.lit("word").alias("kind"), F.col("word").alias("value"))
+    return placed.groupBy("digest").agg(F.collect_list(span).alias("words"))
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with entities replaced by their kind and other spans removed."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
@@ -173,21 +185,24 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     A span has a start and an end (code points, end exclusive) and a kind:
     ``email``, ``ip``, ``card``, ``phone``, or ``word`` for a word that reveals
-    one of these nearby.  ``clean_text`` is null where nothing was found.  Null
+    one of these anywhere in the text.  ``clean_text`` is null where nothing was found.  Null
     counts as empty; repeated rows stay repeated; other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    entities = F.concat(*[labelled(kind, place) for place, (kind, *_) in enumerate(KINDS)])
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    entities = F.sort_array(F.concat(*[labelled(kind, place) for place, (kind, *_) in enumerate(KINDS)]))
     found = with_entities(texts).withColumn("entities", entities)
     any_found = F.size("entities") > 0
-    found = stored(found.select("id", "row", "entities", F.when(any_found, F.xxhash64("text")).alias("digest"), F.when(any_found, F.col("text")).alias("text")), "entities")
-    contexts = entity_contexts(found.where(F.size("entities") > 0))
-    words = contexts.join(disclosive_words(texts, contexts), ["entity", "word"])
-    word = F.struct("start", F.lit(len(KINDS)).alias("place"), "end", F.lit("word").alias("kind"), F.col("word").alias("value"))
-    words = words.groupBy("row").agg(F.collect_set(word).alias("words"))
-    spans = F.sort_array(F.when(F.col("words").isNull(), F.col("entities")).otherwise(F.concat("entities", "words")))
-    done = found.join(words, "row", "left").withColumn("spans", spans)
-    return done.select(F.col("id").alias(id_col), "spans", F.when(F.size("spans") > 0, masked(F.col("text"), F.col("spans"))).alias("clean_text"))
+    found = stored(found.select("id", "entities", F.when(any_found, F.xxhash64("text")).alias("digest"), F.when(any_found, F.col("text")).alias("text")), "entities")
+    holding = found.where(F.col("digest").isNotNull())
+    holders = holding.dropDuplicates(["digest"]).select("digest", "entities", blanked(F.col("text"), F.col("entities")).alias("rest"))
+    holders = stored(holders, "entity-texts")
+    contexts = entity_contexts(holders)
+    words = contexts.join(disclosive_words(texts, contexts), ["entity", "word"]).select("digest", "word").distinct()
+    spans = F.when(F.col("words").isNull(), F.col("entities")).otherwise(F.sort_array(F.concat("entities", "words")))
+    done = holding.join(word_places(holders, words), "digest", "left").withColumn("spans", spans)
+    done = done.select("id", "spans", masked(F.col("text"), F.col("spans")).alias("clean_text"))
+    done = done.unionAll(found.where(F.col("digest").isNull()).select("id", F.col("entities").alias("spans"), F.lit(None).cast("string").alias("clean_text")))
+    return done.withColumnRenamed("id", id_col)
 
 
 def span_list(spans: Column) -> Column:

@@ -23,6 +23,16 @@ def test_entities_and_the_words_that_reveal_them(table):
     assert found[12].spans == found[13].spans == [] and found[13].clean_text is None
 
 
+def test_words_that_reveal_an_entity_go_wherever_they_stand(table):
+    # Made-up texts: the name stands far from the address, and twice.
+    far = " ".join(["filler"] * 30)
+    rows = [(i, f"Kestrel {far} {i} a@b.example.com {far} kestrel.") for i in range(4)]
+    rows += [(100 + i, f"filler text {i}") for i in range(20)]
+    found = {r.doc_id: r for r in sanitise(table(rows)).collect()}
+    assert found[0].clean_text == f" {far} 0 [EMAIL] {far} ."
+    assert [(s.start, s.end) for s in found[0].spans if s.kind == "word"] == [(0, 7), (446, 453)]
+
+
 def test_held_out_languages_are_recognised(spark, sf001):
     docs = corpus_table(spark, sf001, "documents")
     found = identify_languages(docs.where(held_out()), fit_language_model(docs.where(~held_out())))
