@@ -133,13 +133,14 @@ def entity_contexts(holders: DataFrame) -> DataFrame:
 def disclosive_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """(entity, word, disclosure) for the words that reveal an entity.
 
-    Meetings of word and entity are counted in distinct texts, so that copies
-    of one document are no evidence; words are counted in all texts.
+    Everything is counted in distinct texts, so that copies of one document
+    neither are evidence nor make a word look common.
     """
-    total = max(2, texts.count())
+    distinct = texts.select(F.xxhash64("text").alias("digest"), words_of(F.col("text")).alias("words")).dropDuplicates(["digest"])
+    total = max(2, texts.select(F.xxhash64("text")).distinct().count())
     met = contexts.groupBy("entity", "word").agg(F.count("*").alias("together"))
     entities = contexts.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    frequency = texts.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_texts"))
+    frequency = distinct.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("word_texts"))
     known = met.where(F.col("together") >= SUPPORT).join(entities, "entity").join(frequency, "word")
     given = F.log(total * F.col("together") / (F.col("entity_texts") * F.col("word_texts")))
     own = F.log(total / F.col("entity_texts"))

@@ -33,6 +33,14 @@ def test_words_that_reveal_an_entity_go_wherever_they_stand(table):
     assert [(s.start, s.end) for s in found[0].spans if s.kind == "word"] == [(0, 7), (446, 453)]
 
 
+def test_copies_do_not_hide_a_revealing_word(table):
+    # Made-up texts, one of them copied 60 times.
+    rows = [(i, f"text {i if i < 3 else 0} kestrel a@b.example.com") for i in range(63)]
+    rows += [(100 + i, f"text {i}") for i in range(40)]
+    found = {r.doc_id: r for r in sanitise(table(rows)).collect()}
+    assert {found[i].clean_text for i in (0, 3, 62)} == {"text 0  [EMAIL]"}
+
+
 def test_held_out_languages_are_recognised(spark, sf001):
     docs = corpus_table(spark, sf001, "documents")
     found = identify_languages(docs.where(held_out()), fit_language_model(docs.where(~held_out())))
