@@ -7,6 +7,8 @@ strongly a word does so is estimated from co-occurrence in the whole corpus:
 the information that the word gives about the entity (pointwise mutual
 information) as a share of the information that the entity itself carries.
 Words above a threshold are removed, entities are replaced by their kind.
+Most entities occur in one text only, so words are also weighed against what
+entities share: a mail domain, a part of a name, the leading digits of a number.
 
 Everything is a Spark expression; no text leaves the JVM.
 """
@@ -121,26 +123,45 @@ def blanked(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, start, blank, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def traits(entity: Column) -> Column:
+    """An entity's value and what it shares with others: the domain and the
+    name parts of an address, the leading digits of a number."""
+    value, kind = F.lower(entity["value"]), entity["kind"]
+    number = digits(value)
+    names = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(r"\p{L}{3,}+"), F.lit(0))
+    of_mail = F.concat(F.array(value, F.concat(F.lit("@"), F.substring_index(value, "@", -1))), names)
+    of_ip = F.array(value, *[F.concat(F.substring_index(value, ".", parts), F.lit(".*")) for parts in (3, 2)])
+    of_card = F.array(number, F.concat(F.substring(number, 1, 6), F.lit("*")))
+    of_phone = F.array(number, *[F.concat(F.substring(number, F.lit(1), F.length(number) - rest), F.lit("*")) for rest in (2, 4, 7)])
+    found = F.when(kind == "email", of_mail).when(kind == "ip", of_ip).when(kind == "card", of_card).otherwise(of_phone)
+    return F.transform(found, lambda trait: F.concat_ws(":", kind, trait))
+
+
 def entity_contexts(holders: DataFrame) -> DataFrame:
-    """One row per text, entity in it and distinct word around its entities:
-    digest, entity, word."""
-    values = F.array_distinct(F.transform("entities", lambda e: e["value"]))
+    """One row per text, trait of an entity in it and distinct word around its
+    entities: digest, entity, word."""
+    values = F.array_distinct(F.flatten(F.transform("entities", traits)))
     around = F.filter(words_of(F.col("rest")), lambda word: F.length(word) > 1)
     sets = holders.select("digest", values.alias("values"), around.alias("words"))
     return sets.select("digest", "words", F.explode("values").alias("entity")).select("digest", "entity", F.explode("words").alias("word"))
 
 
 def disclosive_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(entity, word, disclosure) for the words that reveal an entity.
+    """(entity, word, disclosure) for the words that reveal an entity or a trait of it.
 
     Everything is counted in distinct texts, so that copies of one document
     neither are evidence nor make a word look common.
     """
-    distinct = texts.select(F.xxhash64("text").alias("digest"), words_of(F.col("text")).alias("words")).dropDuplicates(["digest"])
-    total = max(2, texts.select(F.xxhash64("text")).distinct().count())
+    copied = texts.groupBy(F.xxhash64("text").alias("digest")).agg(F.count("*").alias("copies")).where("copies > 1")
+    copied = stored(copied, "copied-texts")
+    total = max(2, texts.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0))
+    # The copies of a text count as one together, so that no text has to be
+    # moved to where its copies are.
+    shares = texts.withColumn("digest", F.xxhash64("text")).join(copied, "digest", "left")
+    shares = shares.select(F.explode(words_of(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     met = contexts.groupBy("entity", "word").agg(F.count("*").alias("together"))
     entities = contexts.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    frequency = distinct.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("word_texts"))
+    frequency = shares.groupBy("word").agg(F.round(F.sum("share")).alias("word_texts"))
     known = met.where(F.col("together") >= SUPPORT).join(entities, "entity").join(frequency, "word")
     given = F.log(total * F.col("together") / (F.col("entity_texts") * F.col("word_texts")))
     own = F.log(total / F.col("entity_texts"))
@@ -199,6 +220,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     holders = stored(holders, "entity-texts")
     contexts = entity_contexts(holders)
     words = contexts.join(disclosive_words(texts, contexts), ["entity", "word"]).select("digest", "word").distinct()
+    words = stored(words, "revealing-words")  # read twice below
     spans = F.when(F.col("words").isNull(), F.col("entities")).otherwise(F.sort_array(F.concat("entities", "words")))
     done = holding.join(word_places(holders, words), "digest", "left").withColumn("spans", spans)
     done = done.select("id", "spans", masked(F.col("text"), F.col("spans")).alias("clean_text"))

@@ -41,6 +41,17 @@ def test_copies_do_not_hide_a_revealing_word(table):
     assert {found[i].clean_text for i in (0, 3, 62)} == {"text 0  [EMAIL]"}
 
 
+def test_entities_seen_once_are_judged_by_what_they_share(table):
+    # Made-up addresses and numbers, each in one text only.
+    rows = [(i, f"text {i} kestrel u{i}@birds.example.com") for i in range(4)]
+    rows += [(10 + i, f"text {i} heron marsh.{i}@d{i}.example.com") for i in range(4)]
+    rows += [(20 + i, f"text {i} osprey +1 (555) 010-99{i}0") for i in range(4)]
+    rows += [(30 + i, f"text {i} merlin 10.20.30.{i}") for i in range(4)]
+    rows += [(100 + i, f"text {i}") for i in range(40)]
+    found = {r.doc_id: r.clean_text for r in sanitise(table(rows)).collect()}
+    assert [found[i] for i in (0, 10, 20, 30)] == ["text 0  [EMAIL]", "text 0  [EMAIL]", "text 0  [PHONE]", "text 0  [IP]"]
+
+
 def test_held_out_languages_are_recognised(spark, sf001):
     docs = corpus_table(spark, sf001, "documents")
     found = identify_languages(docs.where(held_out()), fit_language_model(docs.where(~held_out())))
