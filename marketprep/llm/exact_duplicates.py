@@ -53,16 +53,18 @@ def _local_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per document with the row of its group that stays.
 
     Texts are equal when they are identical without ASCII white space; null
     counts as empty.  The row with the most code points stays, then the one
     with the smallest id (null last), then the first.  Columns: the id, ``row``
-    (``monotonically_increasing_id`` of the input), ``keep_id``, ``keep_row``,
-    ``group_size`` and ``digest``.  Other columns are not read.
+    (``row_col``, or else ``monotonically_increasing_id`` of the input),
+    ``keep_id``, ``keep_row``, ``group_size`` and ``digest``.  Other columns are
+    not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), row.alias("row"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, row bigint, digest binary, content binary, copies bigint, best_chars bigint, best_id {kind}, best_row bigint"
     merged = stored(rows.mapInArrow(_local_merge, schema), "exact-duplicates")
@@ -79,9 +81,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, a stored table, that stay, with all their columns."""
-    dropped = duplicate_groups(docs, id_col, text_col).where("row <> keep_row").select(F.col("row").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(dropped, "__row", "left_anti").drop("__row")
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Row numbers are stored with the rows: computed again, they would change
+    with the number of cores present.
+    """
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    dropped = duplicate_groups(numbered, id_col, text_col, "__row").where("row <> keep_row").select(F.col("row").alias("__row"))
+    return numbered.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

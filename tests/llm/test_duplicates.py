@@ -24,6 +24,19 @@ def test_a_repeated_row_stays_once(spark, table, tmp_path):
     assert sorted(r.doc_id for r in kept) == [6, 7]
 
 
+def test_rows_stay_the_same_when_files_are_split_anew(spark, table, tmp_path):
+    table([*((i, "c") for i in range(30)), (90, "d")]).write.parquet(str(tmp_path / "docs"))
+    kept = without_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    settings = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 90]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def passages(seed):
     rng = random.Random(seed)
     parts = ["".join(rng.choices("ab c", k=n)) for n in (380, 401, 450, 2000)] + ["x" * 900, " y" * 50]
