@@ -1,8 +1,8 @@
 """The main text of web pages, without the template of their site.
 
 Each page is cut into text blocks, and every container element on it is
-hashed with all that it holds.  Containers that recur on many pages of a host
-are its template and are deleted.  What a page marks as something else than
+hashed with all that it holds.  Containers that recur on many pages of a host,
+or of one section of it, are template and are deleted.  What a page marks as something else than
 its article (menus, adverts, forms, reader comments ...) is left out as well,
 for pages whose host has too few others to compare with.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from marketprep.llm.corpus import corpus_table, stored, text_batches
 
-#: A container is template when this many pages of the host with different
-#: articles hold it, and this share of all its pages.
+#: A container is template when this many pages of the host, or of a section of
+#: it, with different articles hold it, and this share of all pages there.
 RECURRING_PAGES = 10
 RECURRING_SHARE = 0.05
 
@@ -34,6 +34,8 @@ TOKENS = re.compile(
 )
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+#: The first part of the path names the section.
+SECTION = r"^[^/?#]*//[^/?#]*/([^/?#]*)"
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -160,16 +162,18 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     host = F.lower(F.regexp_extract("url", HOST, 1))
     parsed = stored(rows.mapInArrow(_parse, schema).withColumn("host", host), "page-blocks")
 
-    named = parsed.where("host <> ''")
-    sizes = named.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = named.select("host", "article", F.explode("containers").alias("mark"))
+    # Every page counts for its host and for its section, whatever their sizes.
+    sites = F.array(F.xxhash64("host"), F.xxhash64("host", F.regexp_extract("url", SECTION, 1)))
+    named = parsed.where("host <> ''").withColumn("site", F.explode(sites))
+    sizes = named.groupBy("site").agg(F.count("*").alias("pages"))
+    seen = named.select("site", "article", F.explode("containers").alias("mark"))
     # Copies of one article hold the same containers; they count as one page.
-    often = seen.groupBy("host", "mark", "article").agg(F.count("*").alias("n")).groupBy("host", "mark").agg(F.count("*").alias("articles"), F.sum("n").alias("n"))
-    template = often.join(sizes, "host").where((F.col("articles") >= RECURRING_PAGES) & (F.col("n") >= RECURRING_SHARE * F.col("pages"))).select("host", "mark")
+    often = seen.groupBy("site", "mark", "article").agg(F.count("*").alias("n")).groupBy("site", "mark").agg(F.count("*").alias("articles"), F.sum("n").alias("n"))
+    template = often.join(sizes, "site").where((F.col("articles") >= RECURRING_PAGES) & (F.col("n") >= RECURRING_SHARE * F.col("pages"))).select("site", "mark")
     # Only pages whose article holds containers can lose some of it.
     plain = F.size(F.flatten("blocks.marks")) <= 0
-    marks = named.where(~plain).select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
-    deleted = marks.join(template, ["host", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("deleted"))
+    marks = named.where(~plain).select("row", "site", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
+    deleted = marks.join(template, ["site", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("deleted"))
 
     gone = F.coalesce("deleted", F.array().cast("array<bigint>"))
     kept = F.filter("blocks", lambda block: ~F.arrays_overlap(block["marks"], gone))

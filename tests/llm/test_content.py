@@ -82,3 +82,11 @@ def test_page_text_leaves_out_the_template(spark):
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "T3 & x\n\none two\n\na < b 3"
     assert (found[90], found[91], found[92]) == ("Only", "", "")
+
+
+def test_template_of_a_section_is_left_out_on_a_large_host(spark):
+    # Made-up pages: the list is on all pages of one section, 4 % of the host.
+    rows = [(i, f"https://site.example.com/news/{i}", f"<div><ul><li>Every report</ul></div><p>report {i}") for i in range(12)]
+    rows += [(100 + i, f"https://site.example.com/shop/{i}", f"<p>item {i}") for i in range(288)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (found[3], found[103]) == ("report 3", "item 3")
