@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from marketprep.llm.corpus import corpus_table, text_batches
 
 UNDETERMINED = "und"
-#: About how many labelled documents the model is fitted on, chosen by a hash of their id.
+#: About how many labelled documents of each language the model is fitted on,
+#: chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 #: Most frequent words, and n-grams of each length, kept for each language.
 MODEL_ENTRIES = 30_000
@@ -113,15 +114,17 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on about TRAINING_DOCUMENTS of the rows that have a label.
+    """Fit on about TRAINING_DOCUMENTS labelled rows of each language, or on
+    all rows of a language that has fewer.
 
     Counting runs on Spark; what reaches the driver is bounded by
     MODEL_ENTRIES for each language and length.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull())
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)).alias("place")
+    rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), place)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.lit(TRAINING_DOCUMENTS) / F.col("documents")
+    chosen = rows.join(F.broadcast(sizes), "lang").where(F.col("place") < share * 1_000_000).select("lang", "text")
     counts = chosen.mapInArrow(_count, "lang string, n int, entry string, k bigint").groupBy("lang", "n", "entry").agg(F.sum("k").alias("k"))
     frequent = Window.partitionBy("lang", "n").orderBy(F.desc("k"), "entry")
     kept = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MODEL_ENTRIES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marketprep.llm import language
 from marketprep.llm.benchmark_leaks import find_leaks
 from marketprep.llm.corpus import corpus_table
 from marketprep.llm.disclosure import sanitise
@@ -64,6 +65,13 @@ def test_texts_without_letters_have_no_language(table):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "x"}
 
 
+def test_a_rare_language_is_learned_from_all_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 10)
+    rows = [(i, "common words", "x") for i in range(2000)] + [(5000 + i, "rare" + end, "y") for i, end in enumerate("abcde")]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {"rare" + end for end in "abcde"} <= model.tables[0].keys()
+
+
 @pytest.mark.parametrize("edit", [False, True])
 def test_benchmark_items_are_found_in_longer_texts(spark, table, edit):
     item = [f"term{i}" for i in range(40)]
