@@ -223,11 +223,12 @@ def retrain(landmarks: list[str], known: set[str], harmless: set[str], telling:
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from margins to probabilities,
-    if toxic texts were as common as others."""
+    if toxic texts were as common as others.  Margins beyond 1 count as 1, as
+    they do in training."""
     n1, n0 = toxic.sum(), (~toxic).sum()
     share = np.where(toxic, 1 / max(n1, 1), 1 / max(n0, 1)) * len(toxic) / 2
     goal = np.where(toxic, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
-    x, curve = np.stack([margins, np.ones_like(margins)], 1), np.array([1.0, 0.0])
+    x, curve = np.stack([np.clip(margins, -1, 1), np.ones_like(margins)], 1), np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -500, 500)))
         slope = x.T @ (share * (p - goal)) + 1e-3 * curve
