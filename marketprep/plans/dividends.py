@@ -113,7 +113,8 @@ def total_returns(adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame)
     bars = adjusted.select("symbol", "trade_date", F.col("trade_date").alias("_bar"), "close_adj")
     payments = ledger.select("symbol", F.col("ex_date").alias("trade_date"), "amount")
     stacked = with_multiplier(bars.unionByName(payments, allowMissingColumns=True), split_log)
-    onward = Window.partitionBy("symbol").orderBy("trade_date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards in time, so that the minimum runs along instead of being taken anew for each row.
+    onward = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     last_multiplier = F.max_by("multiplier", "_bar").over(Window.partitionBy("symbol"))
     placed = stacked.select(
         "symbol",

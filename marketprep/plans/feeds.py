@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketprep.operators.schema import type_family_check
 from marketprep.schemas import FEED_CONTRACT
+from marketprep.sinks.versions import shared_table
 from marketprep.sources.tables import MarketTables, read_table, table_path
 from marketprep.sources.vendor_bars import (
     DEFAULT_END,
@@ -62,8 +63,8 @@ def current_rows_from_tables(
 
 
 def feed_current_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Current feed rows of the landed tables under ``base``."""
-    return current_rows_from_tables(MarketTables(spark, base))
+    """Current feed rows of the landed tables under ``base``, published as the current feed table."""
+    return shared_table(spark, "feed_current_rows").publish(current_rows_from_tables(MarketTables(spark, base)))
 
 
 def quarantined_bars(classified: DataFrame) -> DataFrame:
@@ -74,9 +75,10 @@ def quarantined_bars(classified: DataFrame) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed bar that normalization rejects, with the first reason."""
+    """Every landed bar that normalization rejects, with the first reason, published as the quarantine table."""
     t = MarketTables(spark, base)
-    return quarantined_bars(classify_bars(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources))
+    rejected = quarantined_bars(classify_bars(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources))
+    return shared_table(spark, "feed_quarantine").publish(rejected)
 
 
 def fetch_chosen_rows(candidates: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from marketprep.operators.features import with_features
 from marketprep.operators.schema import enforce_schema
 from marketprep.plans.feeds import CURRENT_ROWS_CTE, current_rows_from_tables
 from marketprep.schemas import PRICE_MASTER
-from marketprep.session import run_dir
+from marketprep.sinks.versions import shared_table
 from marketprep.sinks.writers import write_table
 from marketprep.sources.tables import MarketTables
 
@@ -103,13 +103,13 @@ def write_master(master: DataFrame, path: str, fmt: str = "parquet") -> DataFram
 
 
 def price_master_build(spark: SparkSession, base: str) -> DataFrame:
-    """Builds the price master, writes it under the shared folder and reads it back.
+    """Builds the price master, replaces the published one by it and reads it back.
 
-    Each run writes a new folder, which replaces the previous master for
-    readers that take the newest run.
+    Other jobs read it with ``shared_table(spark, "price_master").read()``.
+    Fails when there are no bars at all; the previous master then stays.
     """
     master = master_from_tables(MarketTables(spark, base))
-    return write_master(master, f"{run_dir(spark, 'price_master')}/price_master")
+    return shared_table(spark, "price_master").publish(master, allow_empty=False)
 
 
 def source_contribution_counts(merged: DataFrame) -> DataFrame:

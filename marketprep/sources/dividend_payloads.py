@@ -56,7 +56,7 @@ def _number(text: Column) -> Column:
 def json_dividends(responses: DataFrame) -> DataFrame:
     """Payments from JSON chart payloads: response_id, source, vendor_symbol, ex_date, amount, currency."""
     # Read as the only element of an array, a body with text after its object is malformed.
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), CHART_SCHEMA)
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), CHART_SCHEMA, {"allowSingleQuotes": "false"})
     payloads = responses.where(F.col("content_type") == JSON_TYPE).select(
         "response_id", "source", "vendor_symbol", parsed.alias("_j")
     )
