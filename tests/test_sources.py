@@ -143,6 +143,7 @@ def test_only_whole_json_bodies_give_payments(spark):
         ("tapeline", "B.XJ", "application/json", body % "1.5" + "," + body % "1.5"),
         ("tapeline", "C.XJ", "application/json", body % '"115.34"'),
         ("tapeline", "D.XJ", "application/json", ""),
+        ("tapeline", "E.XJ", "application/json", (body % "1.5").replace('"', "'")),
     ]
     got = [(r.vendor_symbol, r.amount) for r in dp.json_dividends(_responses(spark, rows)).collect()]
     assert got == [("C.XJ", 115.34)]
