@@ -17,6 +17,7 @@ so scoring takes time in proportion to the length of a text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -171,7 +172,13 @@ def with_insertions(words: set[str]) -> list[str]:
 
 
 def train_machine(landmarks: list[str], words: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """The machine that parts toxic ``words`` from others, both classes weighing the same."""
+    """The machine that parts toxic ``words`` from others, both classes weighing the same.
+
+    Repeated words are one example that weighs as much as all of them.
+    """
+    examples = Counter(zip(words, toxic.tolist(), strict=True))
+    words, toxic = [w for w, _ in examples], np.array([t for _, t in examples])
+    times = np.array(list(examples.values()), float)
     row, column, weight = _one_by_one(landmarks)
     used, column = np.unique(column, return_inverse=True)
     table = np.zeros((len(used), len(landmarks)))
@@ -183,21 +190,27 @@ def train_machine(landmarks: list[str], words: list[str], toxic: np.ndarray) ->
     row, column, weight = _one_by_one(words)
     place = np.minimum(np.searchsorted(used, column), len(used) - 1)
     shared = used[place] == column
-    x = np.zeros((len(words), features.shape[1] + 1))
+    x = np.zeros((len(words), features.shape[1] + 1), np.float32)
     for start in range(0, len(place), 1 << 16):
         part = slice(start, start + (1 << 16))
         own = shared[part]
         np.add.at(x[:, :-1], row[part][own], features[place[part][own]] * weight[part][own, None])
     x[:, -1] = 1
     y = np.where(toxic, 1.0, -1.0)
-    share = COST * np.where(toxic, 1 / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1)) * len(y) / 2
+    share = COST * times / np.where(toxic, times[toxic].sum(), times[~toxic].sum()) * times.sum() / 2
     solution = np.zeros(x.shape[1])
     ridge = np.diag([1.0] * (x.shape[1] - 1) + [1e-3])
     active = np.ones(len(y), bool)
     # Newton steps on the squared hinge loss: least squares over the examples within the margin.
     for _ in range(30):
-        inner = x[active] * share[active, None]
-        solution = np.linalg.solve(ridge + inner.T @ x[active], inner.T @ y[active])
+        left, right = ridge.copy(), np.zeros(len(ridge))
+        for start in range(0, len(y), 4096):
+            part = start + np.flatnonzero(active[start : start + 4096])
+            own = x[part].astype(float)
+            weighed = own * share[part, None]
+            left += weighed.T @ own
+            right += weighed.T @ y[part]
+        solution = np.linalg.solve(left, right)
         now = y * (x @ solution) < 1
         if (now == active).all():
             break
