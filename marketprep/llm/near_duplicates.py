@@ -1,10 +1,12 @@
 """Near duplicates: documents whose word shingles overlap almost entirely.
 
-The join works on inverted lists, which hold the documents of each shingle.
-A document with n shingles needs an overlap of at least T with any partner, so
-a partner must be on one of the n - T + 1 shortest of its lists.  Only those
-are built and merged; the long lists are never read, the shingles on them are
-looked up in the candidate by binary search.
+The join works on inverted lists.  A list per shingle would grow with the
+corpus, as common phrases do, so a list holds the documents that have a whole
+group of shingles in common: each document deals its shingles into groups by
+their hash.  Two documents that link differ in few shingles, and so must occur
+together on a known number of lists.  With that many occurrences required, the
+longest lists, those of the smallest groups, are never read; the shingles on
+them are looked up in the candidate by binary search.
 
 Groups of near copies are joined in rounds.  In each round every list links
 its members to one of them only, so a list of m documents gives m candidates
@@ -15,8 +17,10 @@ link is lost.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +31,11 @@ from pyspark.sql import functions as F
 from marketprep.llm.corpus import corpus_table, stored, stored_by, text_batches
 from marketprep.llm.repeats import MIX, same_document
 
-#: Documents whose frequent shingles are looked up to order the lists, chosen
-#: by a hash of their content, and the share of them that makes one frequent.
-#: The order only decides which lists are short; any order gives all links.
-ORDER_DOCUMENTS = 5_000
-FREQUENT_SHARE = 0.002
+#: Lists of a document that are never read, as a share of those that are.
+SKIPPED_LISTS = 0.25
+#: The lists are matched in so many parts, one after another, so that only one
+#: part is being shuffled at a time.
+LIST_PARTS = 4
 STAR_ROUNDS = 2
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SKETCH = ["s0", "s1", "s2", "s3"]
@@ -45,41 +49,63 @@ class Overlap:
     words: int
     percent: int
 
-    def needed(self, size: int) -> int:
-        """The least intersection with any partner of a set of this size."""
-        return -(-self.percent * size // 100)
+    def apart(self, sizes: int) -> int:
+        """The most shingles in which two linked sets differ that have ``sizes`` in all."""
+        return (100 - self.percent) * sizes // (100 + self.percent)
+
+    @cache
+    def size_ranges(self) -> tuple[list[int], list[int]]:
+        """Least and largest sizes of overlapping ranges: any two sets whose
+        sizes let them link are in one range together."""
+        least, most = [1], [1]
+        while most[-1] < 2**40:
+            least.append(-(-self.percent * (most[-1] + 1) // 100))
+            most.append(least[-1] * 10_000 // self.percent**2)
+        return least, most
 
 
 COPIES = Overlap(words=4, percent=85)
 
 
-def shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of a text as sorted 64-bit hashes, and their lengths.
+def shingles(text: str, words: int) -> np.ndarray:
+    """Distinct shingles of a text as sorted 64-bit hashes.
 
     Words stand between ASCII white space, with A-Z in lower case; a text with
     fewer words than a shingle is one as a whole.
     """
     parts = text.encode().translate(LOWER).split()
     if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     size = min(words, len(parts))
     content = b" ".join(parts)
     ends = np.cumsum([len(p) + 1 for p in parts]) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])[: len(parts) - size + 1]
-    ends = ends[size - 1 :]
     digest = xxhash.xxh3_64_intdigest
-    keys = np.array([digest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], np.uint64)
-    keys, first = np.unique(keys, return_index=True)
-    return keys, (ends - starts)[first]
+    return np.unique(np.array([digest(content[a:b]) for a, b in zip(starts.tolist(), ends[size - 1 :].tolist(), strict=True)], np.uint64))
+
 
+def short_lists(keys: np.ndarray, overlap: Overlap) -> np.ndarray:
+    """The inverted lists that a set of shingles is put on.
 
-def short_lists(keys: np.ndarray, lengths: np.ndarray, frequent: np.ndarray, overlap: Overlap) -> np.ndarray:
-    """The shingles whose lists a document is put on: frequent ones last, long
-    ones (which are rarer) first."""
-    count = len(keys) - overlap.needed(len(keys)) + 1 if len(keys) else 0
-    place = np.minimum(np.searchsorted(frequent, keys), max(0, len(frequent) - 1))
-    common = frequent[place] == keys if len(frequent) else np.zeros(len(keys), bool)
-    return keys[np.lexsort((keys * MIX, -lengths, common))[:count]]
+    For each range of sizes that it is in, its shingles are dealt into more
+    groups than linked sets can differ in shingles.  With ``apart`` differences
+    and ``skipped`` groups more than needed, linked sets have skipped + 1
+    groups in common, so the largest of those is left when each set leaves out
+    its smallest ``skipped`` groups.
+    """
+    least, most = overlap.size_ranges()
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys)])
+    found = [np.zeros(0, np.uint64)]
+    for number in range(bisect_left(most, len(keys)), bisect_right(least, len(keys))):
+        apart = overlap.apart(2 * most[number])
+        skipped = int(SKIPPED_LISTS * (apart + 1))
+        groups = apart + 1 + skipped
+        borders = np.arange(1, groups, dtype=np.uint64) * np.uint64((2**64 - 1) // groups)
+        borders = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
+        names = np.diff(sums[borders]) + np.arange(groups, dtype=np.uint64) * MIX
+        names = (names ^ np.uint64(number)) * MIX
+        found.append(names[np.lexsort((names, np.diff(borders)))[skipped:]])
+    return np.concatenate(found)
 
 
 def sketch(keys: np.ndarray) -> np.ndarray:
@@ -95,16 +121,16 @@ def wide_sketch(keys: np.ndarray) -> bytes:
     return np.packbits(cells.astype(np.uint8)).tobytes()
 
 
-def _describe(overlap: Overlap, frequent):
+def _describe(overlap: Overlap):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
             sets, sizes, sketches, lists = [], [], [], []
             for text in texts:
-                keys, lengths = shingles(text, overlap.words)
+                keys = shingles(text, overlap.words)
                 sets.append(xxhash.xxh3_64_intdigest(keys.tobytes()))
                 sizes.append(len(keys))
                 sketches.append(sketch(keys))
-                lists.append(short_lists(keys, lengths, frequent.value, overlap).view(np.int64))
+                lists.append(short_lists(keys, overlap).view(np.int64))
             offsets = pa.array(np.cumsum([0, *map(len, lists)], dtype=np.int32))
             bits = np.array(sketches).reshape(-1, 4)
             columns = [batch.column("id"), batch.column("tag"), pa.array(np.array(sets, np.uint64).view(np.int64)), pa.array(sizes, pa.int64())]
@@ -118,7 +144,7 @@ def _describe(overlap: Overlap, frequent):
 def _sets(overlap: Overlap):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
-            keys = [shingles(text, overlap.words)[0] for text in texts]
+            keys = [shingles(text, overlap.words) for text in texts]
             columns = [pa.array([len(k) for k in keys], pa.int64()), pa.array(map(wide_sketch, keys), pa.binary())]
             columns.append(pa.array([k.tobytes() for k in keys], pa.binary()))
             yield pa.RecordBatch.from_arrays([batch.column("set"), *columns], ["set", "n", "wide", "keys"])
@@ -155,19 +181,15 @@ def _verify(overlap: Overlap):
     return verify
 
 
-def _frequent_shingles(texts: DataFrame, overlap: Overlap) -> np.ndarray:
-    """Shingles of many of the ORDER_DOCUMENTS sampled documents."""
-    share = min(1.0, ORDER_DOCUMENTS / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("tag"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in text_batches(batches, "text"):
-            keys, k = np.unique(np.concatenate([shingles(t, overlap.words)[0] for t in found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(k)], ["key", "k"])
-
-    counts = sample.mapInArrow(count, "key bigint, k bigint").groupBy("key").agg(F.sum("k").alias("k"))
-    found = counts.where(F.col("k") >= max(5, FREQUENT_SHARE * ORDER_DOCUMENTS)).select("key").toPandas()["key"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+def shared_lists(described: DataFrame) -> DataFrame:
+    """(set, list) of the lists that hold more than one document."""
+    found = None
+    for part in range(LIST_PARTS):
+        lists = described.select("set", F.explode("lists").alias("list")).where(F.pmod("list", F.lit(LIST_PARTS)) == part)
+        shared = lists.groupBy("list").agg(F.count("*").alias("k")).where("k > 1").select("list")
+        kept = stored(lists.join(shared, "list", "left_semi").select("set", "list").distinct(), "shared-lists")
+        found = found.unionAll(kept) if found else kept
+    return found
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -211,7 +233,7 @@ def star_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: O
     whose label differs.  ``number`` varies which member it is."""
     members = lists.join(labels, "set")
     centre = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "label")).alias("c")
-    pairs = members.join(members.groupBy("shingle").agg(centre), "shingle").where("label <> c.label")
+    pairs = members.join(members.groupBy("list").agg(centre), "list").where("label <> c.label")
     pairs = pairs.select(F.col("set").alias("a"), F.col("c.set").alias("b")).distinct()
     return pairs.join(sided(about, "a"), "a").join(sided(about, "b"), "b").where(may_link(overlap)).select("a", "b")
 
@@ -219,10 +241,10 @@ def star_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: O
 def all_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Overlap) -> DataFrame:
     """All pairs (a, b) that may link, share a list and differ in label."""
     members = lists.join(labels, "set")
-    apart = members.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("shingle")
-    members = members.join(apart, "shingle", "left_semi").join(about.drop("document"), "set")
+    apart = members.groupBy("list").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("list")
+    members = members.join(apart, "list", "left_semi").join(about.drop("document"), "set")
     left, right = sided(members, "a"), sided(members, "b")
-    return left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_label") < F.col("b_label")) & may_link(overlap)).select("a", "b").distinct()
+    return left.join(right, (F.col("a_list") == F.col("b_list")) & (F.col("a_label") < F.col("b_label")) & may_link(overlap)).select("a", "b").distinct()
 
 
 def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -242,25 +264,12 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.hash(text).alias("tag"), text.alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, overlap))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, tag int, set bigint, n bigint, {', '.join(s + ' bigint' for s in SKETCH)}, lists array<bigint>"
-    described = stored(texts.mapInArrow(_describe(overlap, frequent), schema), "shingle-lists")
+    described = stored(texts.mapInArrow(_describe(overlap), schema), "shingle-lists")
 
-    # Lists with one document, or with copies of one, link nothing.
-    lists = described.select("set", F.explode("lists").alias("shingle"))
-    shared = lists.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
-    lists = stored(lists.join(shared, "shingle", "left_semi").distinct(), "shared-lists")
+    lists = shared_lists(described)
     about = described.select("set", "id", "tag", "n", *SKETCH).join(lists.select("set").distinct(), "set", "left_semi")
     about = stored(about.groupBy("set").agg(F.min(F.struct("id", "tag")).alias("document"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "listed-sets")
-
-    # Most sets on a list have no partner there that size and sketch allow.
-    # Only those that have one are compared in full.
-    alone = about.select("set", F.col("set").alias("label"))
-    near = stored(star_pairs(lists, alone, about, overlap, 0), "possible-pairs")
-    apart = all_pairs(lists, relabelled(alone, near), about, overlap)
-    partners = near.unionAll(apart).select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    about = stored(about.join(partners, "set", "left_semi"), "paired-sets")
-    lists = stored(lists.join(about.select("set"), "set", "left_semi"), "paired-lists")
     chosen = about.select("document.id", "document.tag", "set").alias("c")
     held = texts.alias("t").join(chosen, same_document("t", "c")).select("c.set", "t.text")
     keys = stored_by(held.mapInArrow(_sets(overlap), "set bigint, n bigint, wide binary, keys binary"), "set", "shingle_sets")
