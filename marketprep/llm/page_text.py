@@ -25,14 +25,16 @@ from marketprep.llm.corpus import corpus_table, stored, text_batches
 RECURRING_PAGES = 10
 RECURRING_SHARE = 0.05
 
+#: An unquoted "<" ends the search for a tag's end, so that a page of unclosed tags takes no longer than others.
+ATTRIBUTES = r"""(?:[^'"<>]|"[^"]*+"|'[^']*+')*+"""
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(script|style|title|textarea|noscript|iframe)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>?"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^'">]|"[^"]*+"|'[^']*+')*+)>""",
+    rf"|<(/?)([a-z][^\s/<>]*+)({ATTRIBUTES})>",
     re.DOTALL | re.IGNORECASE,
 )
-LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 #: The first part of the path names the section.
 SECTION = r"^[^/?#]*//[^/?#]*/([^/?#]*)"
@@ -41,25 +43,32 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 CONTAINERS = set("aside div dl fieldset footer form header menu nav ol section table ul".split())
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose class, id or role speaks of the whole page or article (``no-sidebar``), not of their own part in it.
+UNLABELLED = {"html", "body", *MAIN, *HEADINGS}
 #: Elements, and words in class, id or role, that are not the article.
 ASIDE = set("aside button dialog footer form head header menu nav object select svg template".split())
 ASIDE_LABELS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disqus footer form header masthead menu modal nav navbar navigation newsletter notice popup promo related replies respond share sidebar "
+    "disqus footer form header masthead menu modal nav navbar navigation newsletter notice popup promo replies respond share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Whole names in class, id or role that are not the article, though their words may stand in names of its parts (``related-work``).
+ASIDE_NAMES = set("related related-articles related-content related-links related-news related-posts related-stories".split())
+#: First words of names that tell how an element is laid out beside others.
+LAYOUT = {"has", "hide", "no", "with", "without"}
 #: Elements whose start ends an open one of the same name.
 SELF_ENDING = set("dd dt li option td th tr".split())
 
 
 class Element:
-    """An open element: whether it or one around it is aside or main, and the
-    hash of what it has held so far."""
+    """An open element: whether it or one around it is aside or main, whether
+    headings in it are aside, and the hash of what it has held so far."""
 
-    __slots__ = ("tag", "aside", "main", "hash", "blocks", "prose")
+    __slots__ = ("tag", "aside", "main", "untitled", "hash", "blocks", "prose")
 
-    def __init__(self, tag: str, aside: bool, main: bool):
-        self.tag, self.aside, self.main = tag, aside, main
+    def __init__(self, tag: str, aside: bool, main: bool, untitled: bool):
+        self.tag, self.aside, self.main, self.untitled = tag, aside, main, untitled
         self.hash = xxhash.xxh64(tag)
         self.blocks, self.prose = [], False
 
@@ -71,10 +80,20 @@ class Block:
         self.text, self.aside, self.main, self.marks = text, around.aside, around.main, []
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether class, id or role of an element say that it is not the article."""
+    for label in LABELS.findall(attributes):
+        for name in label.lower().strip("\"'").split():
+            words = re.findall("[a-z]+", name)
+            if name in ASIDE_NAMES or words and words[0] not in LAYOUT and not ASIDE_LABELS.isdisjoint(words):
+                return True
+    return False
+
+
 def page_blocks(page: str) -> tuple[list[Block], list[int]]:
     """Text blocks in page order, each with the hashes of the containers that
     could be deleted with it, and the hashes of all containers."""
-    top = Element("", False, False)
+    top = Element("", False, False, False)
     stack, blocks, containers, pieces = [top], [], [], []
 
     def flush() -> None:
@@ -122,11 +141,16 @@ def page_blocks(page: str) -> tuple[list[Block], list[int]]:
         elif tag != "hr" and not token[4].endswith("/"):
             if tag in SELF_ENDING and stack[-1].tag == tag:
                 close()
-            words = {w for label in LABELS.findall(token[4]) for w in re.findall("[a-z]+", label.lower())}
-            aside = tag in ASIDE or not words.isdisjoint(ASIDE_LABELS)
+            around = stack[-1]
+            # An article within an article is a comment, if it is named so.
+            labelled = tag not in UNLABELLED or tag == "article" and around.main
+            aside = tag in ASIDE or labelled and names_aside(token[4])
             if aside and tag in INLINE:
                 flush()
-            stack.append(Element(tag, stack[-1].aside or aside, stack[-1].main or tag in MAIN and not aside))
+            # The header of an article holds its title.
+            untitled = around.untitled or aside and not (tag == "header" and around.main)
+            hidden = untitled if tag in HEADINGS else around.aside or aside
+            stack.append(Element(tag, hidden, around.main or tag in MAIN and not aside, untitled))
     pieces.append(page[at:])
     flush()
     while len(stack) > 1:

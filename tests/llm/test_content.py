@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from marketprep.llm import language
-from marketprep.llm.benchmark_leaks import find_leaks
+from marketprep.llm.benchmark_leaks import find_leaks, without_leaks
 from marketprep.llm.corpus import corpus_table
 from marketprep.llm.disclosure import sanitise
 from marketprep.llm.language import fit_language_model, held_out, identify_languages
-from marketprep.llm.page_text import main_texts
+from marketprep.llm.page_text import main_texts, page_blocks
 
 
 def test_entities_and_the_words_that_reveal_them(table):
@@ -61,7 +61,7 @@ def test_held_out_languages_are_recognised(spark, sf001):
 
 def test_texts_without_letters_have_no_language(table):
     model = fit_language_model(table([(1, "a b"), (2, "c d")]).withColumnRenamed("row", "lang"))
-    found = identify_languages(table([(1, None), (2, ""), (3, "12 !"), (4, "a")]), model).collect()
+    found = identify_languages(table([(1, None), (2, ""), (3, "12 ! \u00b2 \u00bd \u2460"), (4, "a")]), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "x"}
 
 
@@ -80,6 +80,7 @@ def test_benchmark_items_are_found_in_longer_texts(spark, table, edit):
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "")], "item_id long, text string")
     assert [(r.doc_id, r.item_id, r.first_word) for r in find_leaks(docs, items).collect()] == [(1, 7, 1)]
     assert find_leaks(docs, items.limit(0)).count() == 0
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {2, 3, 4}
 
 
 def test_page_text_leaves_out_the_template(spark):
@@ -98,3 +99,26 @@ def test_template_of_a_section_is_left_out_on_a_large_host(spark):
     rows += [(100 + i, f"https://site.example.com/shop/{i}", f"<p>item {i}") for i in range(288)]
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (found[3], found[103]) == ("report 3", "item 3")
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body class='single no-sidebar'><p>a</p></body>", "a"),
+        ("<html class='cookie-consent'><body><p>a</p>", "a"),
+        ("<main class='with-comments'><section id='related-work'><p>a</p></section><ul class='related-posts'><li>b</ul></main>", "a"),
+        ("<article><header><h1>Title</h1><p>By me</p></header><p>a</p></article>", "Title\n\na"),
+        ("<article><p>a</p><article class='comment'><p>b</p></article></article>", "a"),
+        ("<header><h1>Site</h1></header><div class='has-sidebar'><p>a</p></div><div class='sidebar-left'>b</div>", "a"),
+    ],
+)
+def test_names_of_the_whole_page_do_not_hide_its_article(page, text):
+    # Made-up pages.
+    blocks, _ = page_blocks(page)
+    kept = [b for b in blocks if b.main and not b.aside] or [b for b in blocks if not b.aside]
+    assert "\n\n".join(b.text for b in kept) == text
+
+
+def test_unclosed_tags_take_time_in_proportion_to_the_page():
+    # A made-up, damaged page: if each tag were searched to the end of the page, this would take hours.
+    assert len(page_blocks("<a " * 300_000 + "<script " * 300_000)[0]) == 1
