@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm.corpus import corpus_table, text_batches
+from marketprep.llm.corpus import corpus_table, stored, text_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -114,10 +114,10 @@ class BenchmarkIndex:
         return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", row_col: str | None = None) -> DataFrame:
     """One row per document and benchmark item that it holds: both ids, the
-    document's ``row`` (``monotonically_increasing_id``), ``similarity``, and
-    the window as ``first_word`` and ``n_words``.
+    document's ``row`` (``row_col``, or else ``monotonically_increasing_id`` of
+    the input), ``similarity``, and the window as ``first_word`` and ``n_words``.
 
     Words are runs of letters and digits in lower case.  Items of fewer than
     five words match as a whole.  Null and empty texts hold nothing and are
@@ -126,7 +126,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     stays small however large the benchmark is.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).cast("string").alias("text"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), row.alias("row"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + chars // PASS_CHARS
     part = F.pmod(F.xxhash64("item", "text"), F.lit(passes))
@@ -147,15 +148,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     found = []
     for number in range(passes):
-        index = BenchmarkIndex([tuple(r) for r in items.where(part == number).collect()])
-        found.append(rows.mapInArrow(matcher(docs.sparkSession.sparkContext.broadcast(index)), schema))
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in items.where(part == number).collect()]))
+        found.append(stored(rows.mapInArrow(matcher(index), schema), "benchmark-leaks"))
+        index.destroy()
     return reduce(DataFrame.unionAll, found).withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, a stored table, that hold no benchmark item, with all their columns."""
-    held = find_leaks(docs, benchmark, id_col, text_col).select(F.col("row").alias("__row")).distinct()
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(held, "__row", "left_anti").drop("__row")
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    Row numbers are stored with the rows: computed again, they would change
+    with the number of cores present.
+    """
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    held = find_leaks(numbered, benchmark, id_col, text_col, row_col="__row").select(F.col("row").alias("__row")).distinct()
+    return numbered.join(held, "__row", "left_anti").drop("__row")
 
 
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
