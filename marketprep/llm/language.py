@@ -32,28 +32,43 @@ WORD_MEMORY = 500_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    words = WORDS.findall(text.lower())
+    if words and not "".join(words).isalpha():  # the pattern takes superscripts and fractions for letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return words
+
+
 def grams(word: str, n: int) -> list[str]:
     """Character n-grams of a word with its borders marked."""
     marked = f"<{word}>" if n > 1 else word
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words (n = 0) and n-grams of each batch with their frequency by language."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each batch with their frequency by language."""
     for batch, texts in text_batches(batches, "text"):
         words: dict[str, Counter] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), texts, strict=True):
-            words.setdefault(lang, Counter()).update(WORDS.findall(text.lower()))
+            words.setdefault(lang, Counter()).update(words_of(text))
+        rows = [(lang, word, k) for lang, counts in words.items() for word, k in counts.items()]
+        langs, found, times = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.string()), pa.array(times, pa.int64())], ["lang", "word", "k"])
+
+
+def _with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted words (n = 0) and the n-grams in them with their frequency by language."""
+    for batch in batches:
         rows: Counter = Counter()
-        for lang, counts in words.items():
-            for word, k in counts.items():
-                rows[lang, 0, word] += k
-                for n in range(1, LONGEST_GRAM + 1):
-                    for gram in grams(word, n):
-                        rows[lang, n, gram] += k
-        langs, sizes, texts_of = zip(*rows, strict=True) if rows else ((), (), ())
+        for lang, word, k in zip(*(batch.column(c).to_pylist() for c in ("lang", "word", "k")), strict=True):
+            rows[lang, 0, word] += k
+            for n in range(1, LONGEST_GRAM + 1):
+                for gram in grams(word, n):
+                    rows[lang, n, gram] += k
+        langs, sizes, entries = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(texts_of, pa.string()), pa.array(rows.values(), pa.int64())],
+            [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(entries, pa.string()), pa.array(rows.values(), pa.int64())],
             ["lang", "n", "entry", "k"],
         )
 
@@ -100,7 +115,7 @@ class LanguageModel:
     def __call__(self, text: str) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood, with the
         evidence of n words weighed as that of sqrt(n) independent ones."""
-        words = WORDS.findall(text.lower())
+        words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         if len(self.rows) > WORD_MEMORY:
@@ -125,15 +140,14 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     sizes = rows.groupBy("lang").agg(F.count("*").alias("documents"))
     share = F.lit(TRAINING_DOCUMENTS) / F.col("documents")
     chosen = rows.join(F.broadcast(sizes), "lang").where(F.col("place") < share * 1_000_000).select("lang", "text")
-    counts = chosen.mapInArrow(_count, "lang string, n int, entry string, k bigint").groupBy("lang", "n", "entry").agg(F.sum("k").alias("k"))
+    # Words are counted first, so that each is taken apart only once.
+    words = chosen.mapInArrow(_count_words, "lang string, word string, k bigint").groupBy("lang", "word").agg(F.sum("k").alias("k"))
+    counts = words.mapInArrow(_with_grams, "lang string, n int, entry string, k bigint").groupBy("lang", "n", "entry").agg(F.sum("k").alias("k"))
     frequent = Window.partitionBy("lang", "n").orderBy(F.desc("k"), "entry")
     kept = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MODEL_ENTRIES)
     return LanguageModel(kept.drop("place").toPandas())
 
 
-
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added, replacing
     columns of these names.
