@@ -35,9 +35,9 @@ CHART_SCHEMA = (
 )
 
 # The dividend table: by id first, else by class; an unclosed table runs to the end.
-# Tag and attribute names may be in any case, values only as written here.
-_TABLE_BY_ID = r"""(?s)<(?i:table)\b[^>]*\s(?i:id)\s*=\s*["']dividendHistory["'][^>]*>(.*?)(?:</(?i:table)>|$)"""
-_TABLE_BY_CLASS = r"""(?s)<(?i:table)\b[^>]*\s(?i:class)\s*=\s*["']dividendTbl["'][^>]*>(.*?)(?:</(?i:table)>|$)"""
+# Tag and attribute names may be in any case, values only as written here, with or without quotes.
+_TABLE_BY_ID = r"""(?s)<(?i:table)\b[^>]*\s(?i:id)\s*=\s*(?:"dividendHistory"|'dividendHistory'|dividendHistory(?=[\s>]))[^>]*>(.*?)(?:</(?i:table)>|$)"""
+_TABLE_BY_CLASS = r"""(?s)<(?i:table)\b[^>]*\s(?i:class)\s*=\s*(?:"dividendTbl"|'dividendTbl'|dividendTbl(?=[\s>]))[^>]*>(.*?)(?:</(?i:table)>|$)"""
 _COMMENT = r"(?s)<!--.*?-->"
 # A row runs from its <tr> to the next <tr> or the end of the table.
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"

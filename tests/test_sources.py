@@ -259,3 +259,17 @@ def test_fetch_outcomes_ignore_unknown_fetches(spark):
     bars = _bars(spark, [(f, "a", "A.XJ", "2005-01-03T00:00:00+07:00", 1.0, 1.0) for f in (1, 1, 2, 3, 9, 9)])
     got = {(r.source, r.status): (r.requests, r.retried, r.delivered_rows) for r in feeds.fetch_summary(fetch_log, bars).collect()}
     assert got == {("a", "ok"): (2, 1, 3), ("a", "failed"): (1, 1, 1)}
+
+
+def test_html_table_names_need_no_quotes(spark):
+    # Pages made up for the test: unquoted attributes, and longer names that only start alike.
+    table = "<table %s><tr><th>Date</th></tr><tr><td>1/2/2004</td><td>%s</td><td>Cash</td></tr></table>"
+    pages = [
+        table % ("id=dividendHistory", "1"),
+        table % ("class=dividendTbl width=9", "2"),
+        table % ("id=dividendHistory2", "3"),
+        table % ("class=dividendTbl", "4") + table % ("border=0 id=dividendHistory", "5"),
+    ]
+    responses = _responses(spark, [("quotehub", f"XJ:{i}", "text/html", page) for i, page in enumerate(pages)])
+    found = {(r.vendor_symbol, r.amount) for r in dp.html_dividends(responses).collect()}
+    assert found == {("XJ:0", 1.0), ("XJ:1", 2.0), ("XJ:3", 5.0)}
