@@ -180,7 +180,8 @@ table_row AS (
   SELECT response_id, source, vendor_symbol, unnest(parts) AS r, generate_subscripts(parts, 1) AS i FROM piece),
 cells AS (
   SELECT response_id, source, vendor_symbol, CAST(i - 2 AS INTEGER) AS row_number,
-    regexp_extract_all(r, '(?is)<td\b[^>]*>(.*?)</td>', 1) AS c
+    list_transform(regexp_split_to_array(r, '(?i)<td\b[^>]*>')[2:],
+      lambda x: regexp_replace(x, '(?is)</?t[dhr]\b.*$', '')) AS c
   FROM table_row WHERE i >= 3),
 texts AS (
   SELECT response_id, source, vendor_symbol, row_number,

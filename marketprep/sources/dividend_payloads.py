@@ -11,10 +11,8 @@ the number of responses:
   first with class ``dividendTbl``.  Rows after the header are numbered from
   1; rows with fewer than three ``<td>`` cells are skipped.  Cell text has
   its tags removed and is trimmed.  Cell 0 is a month/day/year date, cell 1
-  an amount with thousands commas.
-
-Limit: the HTML reader understands flat tables (no nested tables), which is
-what dividend-history pages contain.
+  an amount with thousands commas.  A table inside a cell adds text to that
+  cell, but no rows or cells; end tags of rows and cells may be missing.
 """
 
 from __future__ import annotations
@@ -34,14 +32,15 @@ CHART_SCHEMA = (
     "dividends: map<string, struct<amount: string>>>>>>>>"
 )
 
-# The dividend table: by id first, else by class; an unclosed table runs to the end.
+# The page from the dividend table on: by id first, else by class.
 # Tag and attribute names may be in any case, values only as written here, with or without quotes.
-_TABLE_BY_ID = r"""(?s)<(?i:table)\b[^>]*\s(?i:id)\s*=\s*(?:"dividendHistory"|'dividendHistory'|dividendHistory(?=[\s>]))[^>]*>(.*?)(?:</(?i:table)>|$)"""
-_TABLE_BY_CLASS = r"""(?s)<(?i:table)\b[^>]*\s(?i:class)\s*=\s*(?:"dividendTbl"|'dividendTbl'|dividendTbl(?=[\s>]))[^>]*>(.*?)(?:</(?i:table)>|$)"""
+_TABLE_BY_ID = r"""(?s)<(?i:table)\b[^>]*\s(?i:id)\s*=\s*(?:"dividendHistory"|'dividendHistory'|dividendHistory(?=[\s>]))[^>]*>(.*)$"""
+_TABLE_BY_CLASS = r"""(?s)<(?i:table)\b[^>]*\s(?i:class)\s*=\s*(?:"dividendTbl"|'dividendTbl'|dividendTbl(?=[\s>]))[^>]*>(.*)$"""
 _COMMENT = r"(?s)<!--.*?-->"
 # A row runs from its <tr> to the next <tr> or the end of the table.
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
-_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
+# A cell runs from its <td> to the next tag of a cell or row, or the end of the row.
+_CELL = r"(?is)<td\b[^>]*>(.*?)(?=</?t[dhr]\b|$)"
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -80,6 +79,24 @@ def _cell_text(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"<[^>]*>", ""), r"^\s+|\s+$", "")
 
 
+def _own_content(rest: Column) -> Column:
+    """Content of the table that ``rest`` starts in, up to its end tag or that of the page.
+
+    The page is cut before each table tag and the depth counted along the
+    pieces; those that lie in an inner table lose their tags.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        change = F.when(piece.rlike(r"^(?i)</table\b"), -1).when(piece.rlike(r"^(?i)<table\b"), 1).otherwise(0)
+        depth = F.when(state["depth"] > 0, state["depth"] + change).otherwise(0)
+        text = F.when(depth == 1, piece).when(depth > 1, F.regexp_replace(piece, r"<[^>]*>", "")).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(state["kept"], F.array(text)).alias("kept"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    pieces = F.split(rest, r"(?i)(?=</?table\b)")
+    return F.aggregate(pieces, start, step, lambda state: F.array_join(state["kept"], ""))
+
+
 def dividend_table_rows(responses: DataFrame) -> DataFrame:
     """Data rows of each page's dividend table with at least three cells.
 
@@ -93,9 +110,9 @@ def dividend_table_rows(responses: DataFrame) -> DataFrame:
         F.when(F.col("body").rlike(_TABLE_BY_ID), F.regexp_extract("body", _TABLE_BY_ID, 1))
         .when(F.col("body").rlike(_TABLE_BY_CLASS), F.regexp_extract("body", _TABLE_BY_CLASS, 1))
     )
-    tables = pages.select("response_id", "source", "vendor_symbol", table.alias("_table")).where(
-        F.col("_table").isNotNull()
-    )
+    tables = pages.select("response_id", "source", "vendor_symbol", table.alias("_rest")).where(
+        F.col("_rest").isNotNull()
+    ).withColumn("_table", _own_content(F.col("_rest")))
     rows = tables.select(
         "response_id",
         "source",

@@ -273,3 +273,21 @@ def test_html_table_names_need_no_quotes(spark):
     responses = _responses(spark, [("quotehub", f"XJ:{i}", "text/html", page) for i, page in enumerate(pages)])
     found = {(r.vendor_symbol, r.amount) for r in dp.html_dividends(responses).collect()}
     assert found == {("XJ:0", 1.0), ("XJ:1", 2.0), ("XJ:3", 5.0)}
+
+
+def test_html_tables_in_cells_and_missing_end_tags(spark):
+    # Pages made up for the test: a table in a layout table, one in a cell, and cells and rows without end tags.
+    inner = "<table><tr><td>3/3/2003</td><td>3</td><td>x</td></tr></table>"
+    table = f"""<table id="dividendHistory"><tr><th>Date</th></tr>
+      <tr><td>1/2/2004</td><td>7.5</td><td>Cash {inner} paid</td></tr>
+      <tr><td>{inner}</td><td>1</td><td>Cash</td></tr>
+      <tr><td>2/3/2005<td>8.5<td>Cash
+      <tr><td>3/4/2006<td><table><tr><td>9.5</table><td>Cash</table>"""
+    after = "<table><tr><td>5/5/2005</td><td>5</td><td>x</td></tr></table>"
+    pages = [table + after, f"<table><tr><td>{table}</td><td>4/4/2004</td><td>4</td><td>x</td></tr></table>"]
+    responses = _responses(spark, [("quotehub", f"XJ:{i}", "text/html", page) for i, page in enumerate(pages)])
+    for page in range(2):
+        own = responses.where(f"vendor_symbol = 'XJ:{page}'")
+        found = sorted((r.row_number, r.ex_date, r.amount) for r in dp.html_dividends(own).collect())
+        assert found == [(1, D(2004, 1, 2), 7.5), (3, D(2005, 2, 3), 8.5), (4, D(2006, 3, 4), 9.5)]
+        assert [(r.row_number, r.date_text) for r in dp.html_rejects(own).collect()] == [(2, "3/3/20033x")]
