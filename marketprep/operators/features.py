@@ -61,11 +61,16 @@ def outlier_flag(close: str = "close", pct: float = 50.0, key: str = "symbol", o
     )
 
 
-def with_features(bars: DataFrame, pct: float = 50.0, n: int = 20, min_n: int = 5) -> DataFrame:
-    """Adds turnover, liquidity_score and outlier_flag to merged daily bars."""
+def with_features(
+    bars: DataFrame, pct: float = 50.0, n: int = 20, min_n: int = 5, score: Column | None = None
+) -> DataFrame:
+    """Adds turnover, liquidity_score and outlier_flag to merged daily bars.
+
+    ``score`` takes the place of the rolling score before it is carried forward.
+    """
     return (
         bars.withColumn("turnover", turnover())
-        .withColumn("_score", liquidity_score(n=n, min_n=min_n))
+        .withColumn("_score", liquidity_score(n=n, min_n=min_n) if score is None else score)
         .withColumn("liquidity_score", carry_forward("_score"))
         .withColumn("outlier_flag", outlier_flag(pct=pct))
         .drop("_score")

@@ -79,12 +79,15 @@ def source_merge(spark: SparkSession, base: str) -> DataFrame:
     return merged_bars_from_tables(MarketTables(spark, base))
 
 
+def as_master(featured: DataFrame) -> DataFrame:
+    """Merged bars with their features, in the master's columns and types."""
+    full = featured.withColumns({"close_adj": F.col("close"), "mc_eligible": F.lit(True)})
+    return enforce_schema(full.select(*MASTER_COLUMNS), PRICE_MASTER)
+
+
 def build_master(merged: DataFrame, pct: float = 50.0) -> DataFrame:
     """The daily price master from merged bars."""
-    featured = with_features(merged, pct=pct).withColumns(
-        {"close_adj": F.col("close"), "mc_eligible": F.lit(True)}
-    )
-    return enforce_schema(featured.select(*MASTER_COLUMNS), PRICE_MASTER)
+    return as_master(with_features(merged, pct=pct))
 
 
 def master_from_tables(t: MarketTables, pct: float = 50.0) -> DataFrame:

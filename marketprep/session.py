@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -85,3 +86,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def state_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder in which a stream job keeps its progress and tables for the input folder ``base``.
+
+    It is the same at every call, so that a job goes on where it stopped.
+    """
+    return f"{shared_dir(spark)}/streams/{job}-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"

@@ -6,10 +6,6 @@ trade_date) within the batch, and writes it with the fetch order it came
 from.  The current table is the best row per key over all batches, by the
 same precedence as the batch job: a later fetch beats an earlier one however
 late the earlier one lands, and exact repeats change nothing.
-
-Outlier alerts ride on the same ingest: after a batch lands, the master is
-rebuilt for the symbols that batch touched only, and their alerts replace the
-previous ones, so alerts invalidated by later or late rows disappear.
 """
 
 from __future__ import annotations
@@ -18,19 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketprep.plans.analytics import with_previous_close
 from marketprep.plans.feeds import KEY, TIE_ORDER, current_rows
-from marketprep.plans.master import PRICE_MASTER_CTE, build_master, merge_sources
 from marketprep.schemas import VENDOR_BARS
-from marketprep.session import run_dir
+from marketprep.session import state_dir
 from marketprep.sources.tables import MarketTables
 from marketprep.sources.vendor_bars import bar_candidates
 from marketprep.streaming.batches import (
-    CompactedLog,
     table_stream,
     read_compacted,
     run_available,
-    symbol_bucket,
     write_batch,
     write_snapshot,
 )
@@ -51,17 +43,6 @@ UPDATE_SCHEMA = T.StructType(
     ]
 )
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("previous_close", T.DoubleType()),
-        T.StructField("source", T.StringType()),
-    ]
-)
-
-
 
 def latest_refresh(rows: DataFrame) -> DataFrame:
     """Each symbol's rows from the newest batch that recomputed it."""
@@ -83,23 +64,18 @@ def current_from_updates(updates: DataFrame) -> DataFrame:
 
 
 class BarIngest:
-    """Upserts landed bars into ``<folder>/updates``; optional outlier alerts.
+    """Upserts landed bars into ``<folder>/updates``.
 
     ``tables`` supplies the fetch log, symbol map and vendor registry as
     tables that are read at each batch.  Every ``compact_every`` batches the
     update log is folded into a snapshot of the current rows.
     """
 
-    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str, alerts: bool = False,
-                 compact_every: int = 50):
+    def __init__(self, spark: SparkSession, tables: MarketTables, folder: str, compact_every: int = 50):
         self.spark = spark
         self.tables = tables
         self.folder = folder.rstrip("/")
-        self.alerts = alerts
         self.compact_every = compact_every
-        # Per batch: one marker row (NULL trade_date) per recomputed symbol and
-        # its alert rows; a symbol's newest batch replaces its older alerts.
-        self.alert_log = CompactedLog(spark, f"{self.folder}/alerts", ALERT_SCHEMA, latest_refresh, compact_every)
 
     @property
     def updates_path(self) -> str:
@@ -130,65 +106,26 @@ class BarIngest:
         best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames()).persist()
         try:
             write_batch(best, self.updates_path, batch_id, bucket_by="symbol")
-            if self.alerts:
-                self._refresh_alerts(best.select("symbol").distinct(), batch_id)
+            self.landed(best, batch_id)
         finally:
             best.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
-    def _refresh_alerts(self, touched: DataFrame, batch_id: int) -> None:
-        """Recomputes the master of the touched symbols and replaces their alerts.
-
-        Only the touched symbols' buckets of the update log are read; there
-        are at most ``BUCKETS`` bucket numbers, so listing them is bounded.
-        """
-        r = self.tables
-        buckets = [row[0] for row in touched.select(symbol_bucket()).distinct().collect()]
-        history = self.updates().where(F.col("bucket").isin(buckets)).join(touched, "symbol", "left_semi")
-        master = build_master(merge_sources(current_rows(history), r.feed_sources))
-        markers = touched.select("symbol", *(F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields[1:]))
-        self.alert_log.write(outlier_alerts(master).unionByName(markers), batch_id)
-
-    def current_alerts(self) -> DataFrame:
-        """For each symbol, the alerts of the latest batch that recomputed it."""
-        return self.alert_log.table().where(F.col("trade_date").isNotNull())
+    def landed(self, best: DataFrame, batch_id: int) -> None:
+        """Called with each batch's best rows once they are written; for tables derived from them."""
 
     def run(self, stream: DataFrame) -> None:
         """Processes every bar available now; a restart resumes from the checkpoint."""
         run_available(stream, self.handle, f"{self.folder}/_checkpoint")
 
 
-def outlier_alerts(master: DataFrame) -> DataFrame:
-    """Master rows flagged as outliers, with the previous bar's close."""
-    return (
-        with_previous_close(master)
-        .where(F.col("outlier_flag"))
-        .select("symbol", "trade_date", "close", F.col("prev_close").alias("previous_close"), "source")
-    )
-
-
-def _bars_stream(spark: SparkSession, base: str) -> DataFrame:
+def bars_stream(spark: SparkSession, base: str) -> DataFrame:
     return table_stream(spark, base, "vendor_bars", VENDOR_BARS)
 
 
 def streaming_bar_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Streams the landed bars under ``base`` into a current feed table and returns it."""
-    ingest = BarIngest(spark, MarketTables(spark, base), run_dir(spark, "bar_ingest"))
-    ingest.run(_bars_stream(spark, base))
+    """Adds the bars that landed under ``base`` since the last call to the current feed table, and returns it."""
+    ingest = BarIngest(spark, MarketTables(spark, base), state_dir(spark, "bar_ingest", base))
+    ingest.run(bars_stream(spark, base))
     return ingest.current()
-
-
-def streaming_outlier_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Streams the landed bars and returns the outlier alerts standing at the end."""
-    ingest = BarIngest(spark, MarketTables(spark, base), run_dir(spark, "outlier_alerts"), alerts=True)
-    ingest.run(_bars_stream(spark, base))
-    return ingest.current_alerts()
-
-
-# Reference SQL (DuckDB dialect): the alerts standing once every bar has landed.
-OUTLIER_ALERTS_SQL = "WITH " + PRICE_MASTER_CTE + """
-SELECT symbol, trade_date, close, previous_close, source FROM (
-  SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close FROM master)
-WHERE outlier_flag
-"""

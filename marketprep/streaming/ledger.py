@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketprep.plans.dividends import build_ledger
 from marketprep.schemas import VENDOR_RESPONSES
-from marketprep.session import run_dir
+from marketprep.session import state_dir
 from marketprep.sources.dividend_payloads import all_payments
 from marketprep.sources.tables import MarketTables
 from marketprep.streaming.batches import CompactedLog, table_stream, run_available
@@ -64,6 +64,6 @@ class LedgerRefresh:
 
 def streaming_ledger_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Streams the vendor responses under ``base`` into a ledger and returns it."""
-    refresh = LedgerRefresh(spark, MarketTables(spark, base), run_dir(spark, "ledger_refresh"))
+    refresh = LedgerRefresh(spark, MarketTables(spark, base), state_dir(spark, "ledger_refresh", base))
     refresh.run(table_stream(spark, base, "vendor_responses", VENDOR_RESPONSES))
     return refresh.ledger()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketprep.schemas import FETCH_LOG
-from marketprep.session import run_dir
+from marketprep.session import state_dir
 from marketprep.streaming.batches import CompactedLog, table_stream, run_available
 
 COUNT_SCHEMA = T.StructType(
@@ -66,7 +66,7 @@ class FetchMonitor:
 
 def streaming_fetch_monitor(spark: SparkSession, base: str) -> DataFrame:
     """Streams the fetch log under ``base`` and returns the hourly request counts."""
-    monitor = FetchMonitor(spark, run_dir(spark, "fetch_monitor"))
+    monitor = FetchMonitor(spark, state_dir(spark, "fetch_monitor", base))
     monitor.run(table_stream(spark, base, "fetch_log", FETCH_LOG))
     return monitor.table()
 

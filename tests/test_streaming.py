@@ -7,12 +7,15 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from frames import assert_same_rows, duckdb_views, spark_rows
 from marketprep.plans import dividends, feeds
+from marketprep.plans.feeds import current_rows_from_tables
 from marketprep.plans.master import master_from_tables
 from marketprep.schemas import FETCH_LOG, VENDOR_BARS, VENDOR_RESPONSES
 from marketprep.sources.tables import MarketTables, read_table
-from marketprep.streaming import ingest, ledger, monitor
+from marketprep.streaming import ingest, ledger, monitor, refresh
 from marketprep.streaming.batches import landed_stream
 
 
@@ -75,16 +78,51 @@ def test_replayed_batch_does_not_double_count(spark, sf001):
     assert stream.isStreaming
 
 
-def test_outlier_alerts_match_master_flags(spark, sf001):
+def test_master_refresh_equals_a_rebuild_in_any_order_and_after_restarts(spark, sf001):
     landing, parts = _land_in_pieces(spark, sf001, "vendor_bars", 3, seed=11)
+    work = tempfile.mkdtemp(prefix="run-master-")
     for i, part in enumerate(parts):
         _write_piece(part, landing, i)
-    job = ingest.BarIngest(
-        spark, MarketTables(spark, sf001), tempfile.mkdtemp(prefix="run-alerts-"), alerts=True, compact_every=2
-    )
-    job.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
-    expected = spark_rows(ingest.outlier_alerts(master_from_tables(MarketTables(spark, sf001))))
-    assert_same_rows(spark_rows(job.current_alerts()), expected)
+        if i:
+            job = refresh.MasterRefresh(spark, MarketTables(spark, sf001), work, compact_every=2)
+            job.run(landed_stream(spark, landing + "/*", VENDOR_BARS, max_files_per_trigger=1))
+    master = spark_rows(master_from_tables(MarketTables(spark, sf001)))
+    assert_same_rows(spark_rows(job.master()), master)
+    alerts = duckdb_views(sf001).execute(refresh.OUTLIER_ALERTS_SQL).fetchdf()
+    assert_same_rows(spark_rows(job.alerts()), alerts)
+
+
+def test_master_refresh_reads_no_history_for_new_days(spark, sf0001, monkeypatch):
+    tables = MarketTables(spark, sf0001)
+    bars = tables.vendor_bars
+    days = current_rows_from_tables(tables).select("trade_date").distinct().orderBy("trade_date").collect()
+    fetched = F.to_date(F.substring("bar_time", 1, 10))
+    late, last = days[-30].trade_date, days[-8].trade_date
+    job = refresh.MasterRefresh(spark, tables, tempfile.mkdtemp(prefix="run-master-"), compact_every=3)
+    readable = fetched.isNotNull()
+    job.handle(bars.where(readable & (fetched < late)), 0)
+    history = job.updates
+    monkeypatch.setattr(job, "updates", lambda: (_ for _ in ()).throw(AssertionError("old history was read")))
+    job.handle(bars.where(readable & (fetched >= late) & (fetched < last)), 1)
+    job.handle(bars.where(readable & (fetched >= late) & (fetched < last)), 1)  # repeated after a crash
+    monkeypatch.setattr(job, "updates", history)
+    job.handle(bars.where(~readable | (fetched >= last)), 2)
+    assert_same_rows(spark_rows(job.master()), spark_rows(master_from_tables(tables)))
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, sf0001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-resume-")
+    for name in ("fetch_log", "feed_sources", "symbol_map"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    first, second = read_table(spark, sf0001, "vendor_bars").randomSplit([0.5, 0.5], seed=1)
+    seen = []
+    handle = ingest.BarIngest.handle
+    monkeypatch.setattr(ingest.BarIngest, "handle", lambda job, batch, n: (seen.append(batch.count()), handle(job, batch, n)))
+    for part in (first, second):
+        part.write.mode("append").parquet(os.path.join(folder, "vendor_bars.parquet"))
+        current = spark_rows(ingest.streaming_bar_ingest(spark, folder))
+    assert seen == [first.count(), second.count()]
+    assert_same_rows(current, spark_rows(feeds.feed_current_rows(spark, sf0001)[list(current.columns)]))
 
 
 def test_ledger_refresh_matches_batch_ledger(spark, sf001):
@@ -121,7 +159,8 @@ def test_streams_read_a_table_that_is_a_folder_of_part_files(spark, sf0001):
         read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
     for job in (
         ingest.streaming_bar_ingest,
-        ingest.streaming_outlier_alerts,
+        refresh.streaming_outlier_alerts,
+        refresh.streaming_master_refresh,
         ledger.streaming_ledger_refresh,
         monitor.streaming_fetch_monitor,
     ):
