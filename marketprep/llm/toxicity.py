@@ -56,6 +56,8 @@ LONG = 20
 KINDS = 32
 #: Letters of a subsequence.
 LETTERS = 4
+#: Rows of a large array that are worked on at once, which bounds the driver's memory.
+BLOCK = 4096
 #: Places of its letters after the first one.
 SPREADS = list(combinations(range(1, WIDEST), LETTERS - 1))
 
@@ -181,20 +183,22 @@ def train_machine(landmarks: list[str], words: list[str], toxic: np.ndarray) ->
     times = np.array(list(examples.values()), float)
     row, column, weight = _one_by_one(landmarks)
     used, column = np.unique(column, return_inverse=True)
-    table = np.zeros((len(used), len(landmarks)))
+    table = np.zeros((len(used), len(landmarks)), np.float32)
     np.add.at(table, (column, row), weight)
-    values, vectors = np.linalg.eigh(table.T @ table)
+    blocks = [slice(start, start + BLOCK) for start in range(0, len(used), BLOCK)]
+    values, vectors = np.linalg.eigh(sum(part.T @ part for part in (table[b].astype(float) for b in blocks)))
     kept = values > 1e-6 * values.max()
-    features = table @ (vectors[:, kept] / np.sqrt(values[kept]))
+    scaled = vectors[:, kept] / np.sqrt(values[kept])
 
     row, column, weight = _one_by_one(words)
     place = np.minimum(np.searchsorted(used, column), len(used) - 1)
-    shared = used[place] == column
-    x = np.zeros((len(words), features.shape[1] + 1), np.float32)
-    for start in range(0, len(place), 1 << 16):
-        part = slice(start, start + (1 << 16))
-        own = shared[part]
-        np.add.at(x[:, :-1], row[part][own], features[place[part][own]] * weight[part][own, None])
+    shared = np.flatnonzero(used[place] == column)
+    likeness = np.zeros((len(words), len(landmarks)))
+    for start in range(0, len(shared), BLOCK):
+        part = shared[start : start + BLOCK]
+        np.add.at(likeness, row[part], table[place[part]] * weight[part, None])
+    x = np.zeros((len(words), scaled.shape[1] + 1), np.float32)
+    x[:, :-1] = likeness @ scaled
     x[:, -1] = 1
     y = np.where(toxic, 1.0, -1.0)
     share = COST * times / np.where(toxic, times[toxic].sum(), times[~toxic].sum()) * times.sum() / 2
@@ -216,7 +220,8 @@ def train_machine(landmarks: list[str], words: list[str], toxic: np.ndarray) ->
             break
         active = now
     weights = np.zeros(KINDS**LETTERS, np.float32)
-    weights[used] = features @ solution[:-1]
+    told = scaled @ solution[:-1]
+    weights[used] = np.concatenate([table[b].astype(float) @ told for b in blocks])
     return ToxicityModel(weights, float(solution[-1]))
 
 
