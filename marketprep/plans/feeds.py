@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.operators.schema import type_family_check
+from marketprep.operators.schema import stored_schemas, type_family_check
 from marketprep.schemas import FEED_CONTRACT
 from marketprep.sinks.versions import shared_table
 from marketprep.sources.tables import MarketTables, read_table, table_path
@@ -187,9 +187,8 @@ def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Type-family check of the landed bars as stored (only the footer is read)."""
-    stored = spark.read.parquet(table_path(base, "vendor_bars")).schema
-    return type_family_check(spark, stored, FEED_CONTRACT)
+    """Type-family check of the landed bars as stored in every part file (only footers are read)."""
+    return type_family_check(spark, stored_schemas(spark, table_path(base, "vendor_bars")), FEED_CONTRACT)
 
 
 __all__ = [

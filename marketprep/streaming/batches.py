@@ -38,7 +38,9 @@ def symbol_bucket(symbol: str = "symbol") -> F.Column:
 def _write_new(df: DataFrame, folder: str, bucket_by: str | None) -> None:
     path = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
     if bucket_by:
-        df.withColumn("bucket", symbol_bucket(bucket_by)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        # Rows of a bucket come together first, or every task would write a file for each bucket.
+        bucketed = df.withColumn("bucket", symbol_bucket(bucket_by)).hint("rebalance", "bucket")
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
 

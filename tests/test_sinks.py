@@ -8,11 +8,13 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frames import assert_same_rows, spark_rows
 from marketprep.operators.schema import enforce_schema, type_family_check
 from marketprep.plans import actions, master, rates
+from marketprep.plans.feeds import validate_schema
 from marketprep.schemas import PRICE_MASTER, SPLIT_LOG
 from marketprep.sinks import writers
 from marketprep.sources.tables import MarketTables
@@ -108,3 +110,15 @@ def test_type_family_check(spark):
     got = {r.column: (r.actual, r.passed) for r in type_family_check(spark, schema, expected).collect()}
     assert got == {"a": ("decimal(10,2)", True), "b": ("varchar(5)", True), "c": ("int", True),
                    "d": ("string", False), "e": (None, False)}
+
+
+def test_one_part_file_with_another_type_fails_the_schema_check(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run drifted-")
+    bars = spark.read.parquet(f"{sf0001}/vendor_bars.parquet").limit(40)
+    path = f"{folder}/vendor_bars.parquet"
+    for _ in range(3):
+        bars.coalesce(1).write.mode("append").parquet(path)
+    assert all(r.passed for r in validate_schema(spark, folder).collect())
+    bars.withColumn("volume", F.col("volume").cast("string")).coalesce(1).write.mode("append").parquet(path)
+    failed = [(r.column, r.actual) for r in validate_schema(spark, folder).collect() if not r.passed]
+    assert failed == [("volume", "double, string")]
