@@ -17,6 +17,7 @@ from marketprep.operators.asof import asof_lookup
 from marketprep.plans.actions import adjusted_from_tables, split_log_from_tables, with_multiplier
 from marketprep.plans.master import PRICE_MASTER_CTE, master_from_tables
 from marketprep.session import run_dir
+from marketprep.sinks.versions import shared_table
 from marketprep.sinks.writers import write_dividends
 from marketprep.sources.dividend_payloads import CURRENCY, all_payments, html_dividends, html_rejects, json_dividends
 from marketprep.sources.tables import MarketTables
@@ -37,12 +38,12 @@ def ledger_from_tables(t: MarketTables) -> DataFrame:
 
 
 def dividend_ledger_build(spark: SparkSession, base: str) -> DataFrame:
-    """Builds the ledger, writes it as UTF-8 CSV under display headers, returns the ledger.
+    """Builds and publishes the ledger, writes it as UTF-8 CSV under display headers too, returns the ledger.
 
     Unparsable table rows are written beside it as ``html_rejects``.
     """
     t = MarketTables(spark, base)
-    ledger = ledger_from_tables(t)
+    ledger = shared_table(spark, "dividend_ledger").publish(ledger_from_tables(t))
     folder = run_dir(spark, "dividend_ledger")
     write_dividends(ledger, f"{folder}/ledger")
     html_rejects(t.vendor_responses).write.mode("errorifexists").parquet(f"{folder}/html_rejects")

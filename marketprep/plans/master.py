@@ -18,7 +18,7 @@ feature window reuse that partitioning without another exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketprep.operators.features import with_features
@@ -125,6 +125,33 @@ def source_contribution(spark: SparkSession, base: str) -> DataFrame:
     return source_contribution_counts(merged_bars_from_tables(MarketTables(spark, base)))
 
 
+def exit_impact(current: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """What the merged bars would lose without each source, per symbol it supplies now.
+
+    Without the winner of a date, the runner-up wins, so one pass over the
+    current rows serves all sources.
+    """
+    ranks = F.broadcast(feed_sources.where("enabled").select("source", "priority", "source_order"))
+    values = F.struct("open", "high", "low", "close", "volume").alias("bar")
+    ranked = F.array_sort(F.collect_list(F.struct("priority", "source_order", "source", values)))  # one row a source
+    days = current.join(ranks, "source").repartition("symbol").groupBy("symbol", "trade_date").agg(ranked.alias("_r"))
+    winner, runner_up = F.get("_r", 0), F.get("_r", 1)
+    lost = runner_up.isNull()
+    counts = days.groupBy("symbol", winner["source"].alias("source")).agg(
+        F.count("*").alias("bars"),
+        F.count_if(lost).alias("lost"),
+        F.count_if(~lost & ~winner["bar"].eqNullSafe(runner_up["bar"])).alias("changed"),
+    )
+    all_bars = F.sum("bars").over(Window.partitionBy("symbol"))
+    return counts.select("source", "symbol", "bars", "lost", "changed", (F.col("lost") == all_bars).alias("symbol_lost"))
+
+
+def vendor_exit_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Dates and values that would go or change if a vendor shut down, per vendor and symbol."""
+    t = MarketTables(spark, base)
+    return exit_impact(current_rows_from_tables(t), t.feed_sources)
+
+
 def disagreements(current: DataFrame, merged: DataFrame, tol: float = 0.02) -> DataFrame:
     """Losing sources whose close differs from the winner's by more than ``tol``."""
     winners = merged.select(
@@ -211,3 +238,19 @@ FROM current_row c JOIN merged m ON m.symbol = c.symbol AND m.trade_date = c.tra
 WHERE c.source <> m.source AND c.close IS NOT NULL AND m.close IS NOT NULL AND m.close <> 0
   AND abs(c.close - m.close) / abs(m.close) > 0.02
 """
+
+VENDOR_EXIT_IMPACT_SQL = "WITH " + MERGED_BARS_CTE + r""",
+without AS (
+  SELECT * FROM (
+    SELECT gone.source AS gone, c.*, row_number() OVER (
+      PARTITION BY gone.source, c.symbol, c.trade_date ORDER BY s.priority, s.source_order) AS rn
+    FROM feed_sources gone JOIN current_row c ON c.source <> gone.source
+    JOIN feed_sources s ON s.source = c.source AND s.enabled) WHERE rn = 1)
+SELECT m.source, m.symbol, count(*) AS bars,
+  count(*) FILTER (w.symbol IS NULL) AS lost,
+  count(*) FILTER (w.symbol IS NOT NULL AND (m.open IS DISTINCT FROM w.open OR m.high IS DISTINCT FROM w.high
+    OR m.low IS DISTINCT FROM w.low OR m.close IS DISTINCT FROM w.close OR m.volume IS DISTINCT FROM w.volume)) AS changed,
+  NOT EXISTS (SELECT 1 FROM without o WHERE o.gone = m.source AND o.symbol = m.symbol) AS symbol_lost
+FROM merged m LEFT JOIN without w ON w.gone = m.source AND w.symbol = m.symbol AND w.trade_date = m.trade_date
+GROUP BY m.source, m.symbol
+"""
