@@ -8,9 +8,8 @@ largest volume wins, then close, open, high and low, NULL lowest.  The winner
 is taken whole.
 
 Scale: the winner is picked by one aggregation keyed by (source, symbol,
-trade_date).  Spark combines rows map-side before the shuffle, so an
-instrument re-fetched again and again (a hot symbol) is reduced in every
-task first and its dates spread over all reducers afterwards.
+trade_date), so the dates of an instrument re-fetched again and again (a hot
+symbol) are spread over all tasks, whose number grows with the landed bars.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from marketprep.operators.schema import stored_schemas, type_family_check
 from marketprep.schemas import FEED_CONTRACT
 from marketprep.sinks.versions import shared_table
-from marketprep.sources.tables import MarketTables, read_table, table_path
+from marketprep.sources.tables import MarketTables, dealt, read_table, table_path
 from marketprep.sources.vendor_bars import (
     DEFAULT_END,
     DEFAULT_START,
@@ -54,12 +53,18 @@ def current_rows(candidates: DataFrame) -> DataFrame:
     )
 
 
+def candidates_from_tables(
+    t: MarketTables, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+) -> DataFrame:
+    """Normalized bars; many of them are dealt by key first, so that no task sorts a large share."""
+    candidates = bar_candidates(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources, start, end)
+    return dealt(candidates, t.bar_tasks, *KEY) if t.bar_tasks else candidates
+
+
 def current_rows_from_tables(
     t: MarketTables, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:
-    return current_rows(
-        bar_candidates(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources, start, end)
-    )
+    return current_rows(candidates_from_tables(t, start, end))
 
 
 def feed_current_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -127,11 +132,10 @@ def revised_bars(candidates: DataFrame) -> DataFrame:
 
 def bar_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Source-symbol-dates revised by a later fetch, with both versions."""
-    t = MarketTables(spark, base)
-    return revised_bars(bar_candidates(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources))
+    return revised_bars(candidates_from_tables(MarketTables(spark, base)))
 
 
-def duplicate_deliveries(bars: DataFrame) -> DataFrame:
+def duplicate_deliveries(bars: DataFrame, tasks: int | None = None) -> DataFrame:
     """Exact copies and conflicting dates inside single fetches, per source and symbol.
 
     ``bars`` are ok, mapped rows with raw values (NaN kept: grouping treats NaN
@@ -140,7 +144,7 @@ def duplicate_deliveries(bars: DataFrame) -> DataFrame:
     row_cols = [c for c in bars.columns if c not in ("symbol", "started_at", "trade_date", "bar_ts")]
     # One fetch is one request window, so hashing by fetch keeps all three
     # aggregations below in the same partitioning without skew.
-    by_fetch = bars.repartition("fetch_id")
+    by_fetch = dealt(bars, tasks, "fetch_id")
     distinct_rows = by_fetch.groupBy("symbol", "trade_date", *row_cols).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -161,7 +165,7 @@ def duplicate_deliveries(bars: DataFrame) -> DataFrame:
 def duplicate_bar_audit(spark: SparkSession, base: str) -> DataFrame:
     """Repeated deliveries inside single fetches per source and symbol."""
     t = MarketTables(spark, base)
-    return duplicate_deliveries(ok_mapped_bars(t.vendor_bars, t.fetch_log, t.symbol_map))
+    return duplicate_deliveries(ok_mapped_bars(t.vendor_bars, t.fetch_log, t.symbol_map), t.bar_tasks)
 
 
 def fetch_summary(fetch_log: DataFrame, vendor_bars: DataFrame) -> DataFrame:
