@@ -27,7 +27,7 @@ from marketprep.plans.feeds import CURRENT_ROWS_CTE, current_rows_from_tables
 from marketprep.schemas import PRICE_MASTER
 from marketprep.sinks.versions import shared_table
 from marketprep.sinks.writers import write_table
-from marketprep.sources.tables import MarketTables
+from marketprep.sources.tables import MarketTables, dealt
 
 MERGED_COLUMNS = ["symbol", "trade_date", "source", "open", "high", "low", "close", "volume"]
 
@@ -48,18 +48,20 @@ MASTER_COLUMNS = [
 ]
 
 
-def merge_sources(current: DataFrame, feed_sources: DataFrame, by_symbol: bool = True) -> DataFrame:
+def merge_sources(
+    current: DataFrame, feed_sources: DataFrame, by_symbol: bool = True, tasks: int | None = None
+) -> DataFrame:
     """One row per (symbol, trade_date): the best-ranked source's whole row.
 
-    ``by_symbol`` hash-partitions the input by symbol first so later
-    per-symbol windows need no further exchange.
+    ``by_symbol`` hash-partitions the input by symbol first, into ``tasks`` if
+    given, so later per-symbol windows need no further exchange.
     """
     ranks = F.broadcast(
         feed_sources.where(F.col("enabled")).select("source", "priority", "source_order")
     )
     ranked = current.join(ranks, "source")
     if by_symbol:
-        ranked = ranked.repartition("symbol")
+        ranked = dealt(ranked, tasks, "symbol")
     best = F.min(
         F.struct("priority", "source_order", "source", "open", "high", "low", "close", "volume")
     ).alias("_best")
@@ -71,7 +73,7 @@ def merge_sources(current: DataFrame, feed_sources: DataFrame, by_symbol: bool =
 
 
 def merged_bars_from_tables(t: MarketTables) -> DataFrame:
-    return merge_sources(current_rows_from_tables(t), t.feed_sources)
+    return merge_sources(current_rows_from_tables(t), t.feed_sources, tasks=t.bar_tasks)
 
 
 def source_merge(spark: SparkSession, base: str) -> DataFrame:
@@ -179,7 +181,7 @@ def cross_source_disagreement(spark: SparkSession, base: str, tol: float = 0.02)
     """Losing vendors whose current close disagrees with the winning close."""
     t = MarketTables(spark, base)
     current = current_rows_from_tables(t)
-    return disagreements(current, merge_sources(current, t.feed_sources), tol=tol)
+    return disagreements(current, merge_sources(current, t.feed_sources, tasks=t.bar_tasks), tol=tol)
 
 
 # Reference SQL (DuckDB dialect) over views named after the landed tables.

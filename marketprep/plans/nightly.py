@@ -44,7 +44,7 @@ def refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
          write_table(quarantined_bars(classify_bars(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources)),
                      f"{out}/feed_quarantine"))
     master = keep("price_master", f"{out}/price_master",
-                  write_master(build_master(merge_sources(current, t.feed_sources)), f"{out}/price_master"))
+                  write_master(build_master(merge_sources(current, t.feed_sources, tasks=t.bar_tasks)), f"{out}/price_master"))
     split_log = keep("split_log", f"{out}/split_log", write_split_log(split_log_from_tables(t), f"{out}/split_log"))
     curve = keep("rate_curve", f"{out}/rate_curve", write_table(curve_from_tables(t), f"{out}/rate_curve"))
     keep("risk_free", f"{out}/risk_free", write_risk_free(curve, f"{out}/risk_free"))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from marketprep.functions.columns import is_weekend
 from marketprep.plans.actions import SPLIT_LOG_CTE, split_log_from_tables
-from marketprep.plans.feeds import KEY, TIE_ORDER, current_rows_from_tables
+from marketprep.plans.feeds import KEY, TIE_ORDER, candidates_from_tables, current_rows_from_tables
 from marketprep.plans.master import MERGED_BARS_CTE, PRICE_MASTER_CTE, build_master, master_from_tables, merge_sources
 from marketprep.sources.tables import MarketTables
-from marketprep.sources.vendor_bars import DEFAULT_END, DEFAULT_START, PRICE_COLUMNS, bar_candidates
+from marketprep.sources.vendor_bars import DEFAULT_END, DEFAULT_START, PRICE_COLUMNS
 
 SINCE = dt.datetime(2008, 1, 1, tzinfo=dt.UTC)
 
@@ -58,7 +58,7 @@ def merged_changes(candidates: DataFrame, feed_sources: DataFrame, since: dt.dat
 def master_changes_since(spark: SparkSession, base: str, since: dt.datetime = SINCE) -> DataFrame:
     """Merged bars added or revised by fetches that started at ``since`` or later."""
     t = MarketTables(spark, base)
-    return merged_changes(bar_candidates(t.vendor_bars, t.fetch_log, t.symbol_map, t.feed_sources), t.feed_sources, since)
+    return merged_changes(candidates_from_tables(t), t.feed_sources, since)
 
 
 def trading_calendar(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -160,7 +160,7 @@ def outlier_triage(spark: SparkSession, base: str) -> DataFrame:
     """What speaks for and against each flagged price move being real."""
     t = MarketTables(spark, base)
     current = current_rows_from_tables(t)
-    return triage(build_master(merge_sources(current, t.feed_sources)), current, split_log_from_tables(t))
+    return triage(build_master(merge_sources(current, t.feed_sources, tasks=t.bar_tasks)), current, split_log_from_tables(t))
 
 
 # Reference SQL (DuckDB dialect) over views named after the landed tables.
