@@ -20,7 +20,7 @@ from marketprep.session import run_dir
 from marketprep.sinks.versions import shared_table
 from marketprep.sinks.writers import write_dividends
 from marketprep.sources.dividend_payloads import CURRENCY, all_payments, html_dividends, html_rejects, json_dividends
-from marketprep.sources.tables import MarketTables
+from marketprep.sources.tables import MarketTables, dealt
 
 
 def build_ledger(payments: DataFrame, symbol_map: DataFrame, issuers: DataFrame) -> DataFrame:
@@ -104,7 +104,9 @@ def yields(ledger: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def total_returns(adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame) -> DataFrame:
+def total_returns(
+    adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Daily returns on split-adjusted closes and the payments since the last bar.
 
     A payment counts on the first bar on or after its ex-date, in the shares
@@ -113,7 +115,8 @@ def total_returns(adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame)
     """
     bars = adjusted.select("symbol", "trade_date", F.col("trade_date").alias("_bar"), "close_adj")
     payments = ledger.select("symbol", F.col("ex_date").alias("trade_date"), "amount")
-    stacked = with_multiplier(bars.unionByName(payments, allowMissingColumns=True), split_log)
+    both = dealt(bars.unionByName(payments, allowMissingColumns=True), tasks, "symbol")
+    stacked = with_multiplier(both, split_log)
     # Backwards in time, so that the minimum runs along instead of being taken anew for each row.
     onward = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     last_multiplier = F.max_by("multiplier", "_bar").over(Window.partitionBy("symbol"))
@@ -140,7 +143,7 @@ def total_returns(adjusted: DataFrame, ledger: DataFrame, split_log: DataFrame)
 def dividend_adjusted_returns(spark: SparkSession, base: str) -> DataFrame:
     """What a holder earned each day: the price change and the dividends paid."""
     t = MarketTables(spark, base)
-    return total_returns(adjusted_from_tables(t), ledger_from_tables(t), split_log_from_tables(t))
+    return total_returns(adjusted_from_tables(t), ledger_from_tables(t), split_log_from_tables(t), t.bar_tasks)
 
 
 def dividend_yield_asof(spark: SparkSession, base: str) -> DataFrame:
