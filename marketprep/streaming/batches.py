@@ -35,7 +35,7 @@ def symbol_bucket(symbol: str = "symbol") -> F.Column:
     return F.pmod(F.xxhash64(F.col(symbol)), F.lit(BUCKETS)).cast("int")
 
 
-def _write_new(df: DataFrame, folder: str, bucket_by: str | None) -> None:
+def _write_new(df: DataFrame, folder: str, bucket_by: str | None) -> str:
     path = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
     if bucket_by:
         # Rows of a bucket come together first, or every task would write a file for each bucket.
@@ -43,11 +43,12 @@ def _write_new(df: DataFrame, folder: str, bucket_by: str | None) -> None:
         bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, bucket_by: str | None = None) -> None:
-    """Writes this batch's rows as a new attempt of ``batch_id``, bucketed by ``bucket_by`` if given."""
-    _write_new(df, f"{table.rstrip('/')}/batch_id={batch_id}", bucket_by)
+def write_batch(df: DataFrame, table: str, batch_id: int, bucket_by: str | None = None) -> str:
+    """Writes this batch's rows as a new attempt of ``batch_id``, bucketed by ``bucket_by`` if given; returns its folder."""
+    return _write_new(df, f"{table.rstrip('/')}/batch_id={batch_id}", bucket_by)
 
 
 def _with_columns(schema: T.StructType, **extra: T.DataType) -> T.StructType:
@@ -113,7 +114,7 @@ def read_batches(
     full = _with_columns(schema, **extra)
     paths = complete_batches(spark, table, after)
     if not paths:
-        return spark.createDataFrame([], full).drop("attempt")
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in full if f.name != "attempt"))
     return spark.read.schema(full).option("basePath", table).parquet(*paths).drop("attempt")
 
 
@@ -192,7 +193,7 @@ class CompactedLog:
 
     ``reduce`` maps rows of the log to its reduced form with the same schema,
     so a snapshot of reduced rows plus later batches reduces to the same
-    result as all batches.
+    result as all batches.  Every batch is written in reduced form.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, reduce, compact_every: int = 50,
@@ -229,4 +230,8 @@ class CompactedLog:
         write_snapshot(folded.select(*self.schema.fieldNames()), self.snapshots_path, upto, self.bucket_by)
 
     def table(self) -> DataFrame:
-        return self.reduce(self.rows()).select(*self.schema.fieldNames())
+        """The reduced rows of all batches; a single batch or snapshot is read as it was written."""
+        snapshot = latest_snapshot(self.spark, self.snapshots_path)
+        later = complete_batches(self.spark, self.batches_path, after=snapshot[0] if snapshot else None)
+        single = len(later) + (snapshot is not None) == 1
+        return (self.rows() if single else self.reduce(self.rows())).select(*self.schema.fieldNames())
