@@ -102,11 +102,9 @@ def bar_candidates(
     open, high, low, close, volume, dividends, stock_splits.
     """
     enabled = F.broadcast(feed_sources.where(F.col("enabled")).select("source"))
-    bars = (
-        ok_mapped_bars(vendor_bars, fetch_log, symbol_map)
-        .join(enabled, "source")
-        .where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end)))
-    )
+    # Spark parses the bar's time anew wherever the date is named, so both ends are tested at once.
+    place = F.try_divide(F.datediff("trade_date", F.lit(start)), F.lit(max((end - start).days, 0)))
+    bars = ok_mapped_bars(vendor_bars, fetch_log, symbol_map).join(enabled, "source").where(F.floor(place) == 0)
     return with_nulls_for_nan(bars).select(
         "fetch_id",
         "started_at",

@@ -103,12 +103,9 @@ class BarIngest:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         r = self.tables
         landed = bar_candidates(batch, r.fetch_log, r.symbol_map, r.feed_sources)
-        best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames()).persist()
-        try:
-            write_batch(best, self.updates_path, batch_id, bucket_by="symbol")
-            self.landed(best, batch_id)
-        finally:
-            best.unpersist()
+        best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames())
+        written = write_batch(best, self.updates_path, batch_id, bucket_by="symbol")
+        self.landed(self.spark.read.schema(UPDATE_SCHEMA).parquet(written).drop("bucket"), batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 

@@ -80,23 +80,29 @@ class MasterRefresh(BarIngest):
         if old_buckets:
             history = self.updates().where(F.col("bucket").isin(old_buckets)).join(reopened, "symbol", "left_semi")
             candidates = candidates.unionByName(history.select(*best.columns))
-        candidates = batch_best_rows(candidates).persist()
 
         # Bars before the first change keep their scores, whose own 20 bars may lie before the tail.
-        scored = tails.where("trade_date < since").groupBy("symbol", "trade_date").agg(
-            F.struct(F.first("liquidity_score").alias("score")).alias("known")
-        )
-        merged = merge_sources(candidates, self.tables.feed_sources).join(scored, ["symbol", "trade_date"], "left")
-        score = F.when(F.col("known").isNotNull(), F.col("known.score")).otherwise(liquidity_score())
-        featured = with_features(merged, score=score).withColumn("previous_close", F.lag("close").over(by_symbol())).persist()
+        scored = tails.where("trade_date < since").select("symbol", "trade_date", "liquidity_score").distinct()
+        scores = F.map_from_entries(F.collect_list(F.struct("trade_date", "liquidity_score")))  # at most TAIL dates
+        changes = touched.join(scored.groupBy("symbol").agg(scores.alias("scores")), "symbol", "left")
+        # Brought together by symbol once, for every step up to the features.
+        merged = merge_sources(batch_best_rows(candidates.repartition("symbol")), self.tables.feed_sources, by_symbol=False)
+        known = F.map_contains_key("scores", F.col("trade_date"))
+        score = F.when(known, F.try_element_at("scores", F.col("trade_date"))).otherwise(liquidity_score())
+        featured = with_features(merged.join(changes, "symbol"), score=score)
+        featured = featured.withColumn("previous_close", F.lag("close").over(by_symbol())).drop("scores").persist()
         try:
-            self.bars.write(featured.join(touched, "symbol").where("trade_date >= since"), batch_id)
+            self.bars.write(featured.where("trade_date >= since"), batch_id)
             newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-            recent = candidates.withColumn("_nth", F.dense_rank().over(newest_first)).where(F.col("_nth") <= TAIL)
-            scores = featured.select("symbol", "trade_date", "liquidity_score")
-            self.tails.write(recent.join(scores, ["symbol", "trade_date"]), batch_id)
+            last = featured.select("symbol", "trade_date", "liquidity_score", F.row_number().over(newest_first).alias("_nth"))
+            last = last.where(F.col("_nth") <= TAIL).drop("_nth").persist()
+            # One row per symbol, so that only the tails' rows are moved.
+            cuts = F.broadcast(last.groupBy("symbol").agg(F.min("trade_date").alias("_cut")))
+            recent = candidates.join(cuts, "symbol").where("trade_date >= _cut")
+            self.tails.write(batch_best_rows(recent).join(last, ["symbol", "trade_date"]), batch_id)
+            last.unpersist()
         finally:
-            for kept in (featured, candidates, reopened):
+            for kept in (featured, reopened):
                 kept.unpersist()
 
     def master(self) -> DataFrame:
