@@ -12,7 +12,9 @@ Groups of near copies are joined in rounds.  In each round every list links
 its members to one of them only, so a list of m documents gives m candidates
 instead of m * m; documents that are found connected need no further
 comparison.  A last round compares what is still apart, pair by pair, so no
-link is lost.
+link is lost.  Near copies share most of their lists, so lists with the same
+documents count as one, and the last round makes a pair on one list, not on
+all that it shares.
 """
 
 from __future__ import annotations
@@ -33,10 +35,12 @@ from marketprep.llm.repeats import MIX, same_document
 
 #: Lists of a document that are never read, as a share of those that are.
 SKIPPED_LISTS = 0.25
-#: The lists are matched in so many parts, one after another, so that only one
-#: part is being shuffled at a time.
-LIST_PARTS = 4
+#: The lists are matched, and texts looked up, in so many parts, one after
+#: another, so that only one part is being shuffled at a time.
+PARTS = 4
 STAR_ROUNDS = 2
+#: So many lists of each document are known wherever two documents meet.
+FIRST_LISTS = 16
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SKETCH = ["s0", "s1", "s2", "s3"]
 
@@ -182,14 +186,17 @@ def _verify(overlap: Overlap):
 
 
 def shared_lists(described: DataFrame) -> DataFrame:
-    """(set, list) of the lists that hold more than one document."""
+    """(set, list) of the lists that hold more than one set, with one list for
+    all that hold the same sets."""
     found = None
-    for part in range(LIST_PARTS):
-        lists = described.select("set", F.explode("lists").alias("list")).where(F.pmod("list", F.lit(LIST_PARTS)) == part)
+    for part in range(PARTS):
+        lists = described.select("set", F.explode("lists").alias("list")).where(F.pmod("list", F.lit(PARTS)) == part)
         shared = lists.groupBy("list").agg(F.count("*").alias("k")).where("k > 1").select("list")
         kept = stored(lists.join(shared, "list", "left_semi").select("set", "list").distinct(), "shared-lists")
         found = found.unionAll(kept) if found else kept
-    return found
+    members = [F.count("*").alias("k"), F.bit_xor("set").alias("sets"), F.bit_xor(F.xxhash64("set")).alias("hashes")]
+    chosen = found.groupBy("list").agg(*members).where("k > 1").groupBy("k", "sets", "hashes").agg(F.min("list").alias("list"))
+    return stored(found.join(chosen.select("list"), "list", "left_semi"), "distinct-lists")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -239,12 +246,20 @@ def star_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: O
 
 
 def all_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Overlap) -> DataFrame:
-    """All pairs (a, b) that may link, share a list and differ in label."""
+    """All pairs (a, b) that may link, share a list and differ in label.
+
+    A pair is made on the least list that is among the first of both sets; only
+    without such a list is it made on every list that it shares.
+    """
     members = lists.join(labels, "set")
     apart = members.groupBy("list").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("list")
-    members = members.join(apart, "list", "left_semi").join(about.drop("document"), "set")
+    members = stored(members.join(apart, "list", "left_semi"), "lists-apart")
+    first = members.groupBy("set").agg(F.slice(F.array_sort(F.collect_list("list")), 1, FIRST_LISTS).alias("first"))
+    members = members.join(about.drop("document").join(first, "set"), "set")
     left, right = sided(members, "a"), sided(members, "b")
-    return left.join(right, (F.col("a_list") == F.col("b_list")) & (F.col("a_label") < F.col("b_label")) & may_link(overlap)).select("a", "b").distinct()
+    chosen = F.coalesce(F.array_min(F.array_intersect("a_first", "b_first")), "a_list") == F.col("a_list")
+    met = (F.col("a_list") == F.col("b_list")) & (F.col("a_label") < F.col("b_label"))
+    return left.join(right, met & may_link(overlap) & chosen).select("a", "b")
 
 
 def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -271,15 +286,16 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
     about = described.select("set", "id", "tag", "n", *SKETCH).join(lists.select("set").distinct(), "set", "left_semi")
     about = stored(about.groupBy("set").agg(F.min(F.struct("id", "tag")).alias("document"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "listed-sets")
     chosen = about.select("document.id", "document.tag", "set").alias("c")
-    held = texts.alias("t").join(chosen, same_document("t", "c")).select("c.set", "t.text")
-    keys = stored_by(held.mapInArrow(_sets(overlap), "set bigint, n bigint, wide binary, keys binary"), "set", "shingle_sets")
+    parts = [texts.where(F.pmod("tag", F.lit(PARTS)) == part).alias("t") for part in range(PARTS)]
+    held = [part.join(chosen, same_document("t", "c")).select("c.set", "t.text") for part in parts]
+    keys = stored_by([part.mapInArrow(_sets(overlap), "set bigint, n bigint, wide binary, keys binary") for part in held], "set", "shingle_sets")
 
     labels = about.select("set", F.col("set").alias("label"))
     for number in range(STAR_ROUNDS + 1):
         if number < STAR_ROUNDS:
             pairs = star_pairs(lists, labels, about, overlap, number)
         else:
-            pairs = all_pairs(lists, labels, about, overlap)
+            pairs = all_pairs(lists, labels, about, overlap).distinct()
         near = with_sets(stored(pairs, "pairs"), keys, "n", "wide").select("a", "b", "a_n", "b_n", "a_wide", "b_wide")
         pairs = with_sets(stored(near.mapInArrow(_close(overlap), "a bigint, b bigint"), "close-pairs"), keys, "keys")
         links = stored(pairs.select("a", "b", "a_keys", "b_keys").mapInArrow(_verify(overlap), "a bigint, b bigint"), "verified-pairs")

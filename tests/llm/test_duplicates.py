@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketprep.llm.byte_repeats import without_repeated_strings
 from marketprep.llm.exact_duplicates import duplicate_groups, without_duplicates
-from marketprep.llm.near_duplicates import COPIES, near_duplicate_groups
+from marketprep.llm.near_duplicates import COPIES, Overlap, all_pairs, near_duplicate_groups, shared_lists, shingles, short_lists, sketch
 from marketprep.llm.word_repeats import without_repeated_passages
 
 
@@ -93,3 +95,32 @@ def test_near_duplicates_match_brute_force(table):
                 label = {k: low if v == high else v for k, v in label.items()}
     found = near_duplicate_groups(table(rows), COPIES).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
+
+
+def test_near_copies_below_the_threshold_meet_once(spark, table):
+    """Notices made up for the test: forty of one frame, and two of another that share most lists."""
+    rng = random.Random(5)
+    frame = [f"w{k}" for k in range(400)]
+    rows = []
+    for i in range(40):
+        words = list(frame)
+        for at in rng.sample(range(0, 400, 8), 12):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(40 + i, " ".join(f"v{k}" for k in range(i, 200))) for i in range(2)]
+    sets = {i: shingles(text, COPIES.words) for i, text in rows}
+    described = [(i, short_lists(keys, COPIES).view("int64").tolist(), len(keys), *sketch(keys).tolist()) for i, keys in sets.items()]
+    described = spark.createDataFrame(described, "set long, lists array<long>, n long, s0 long, s1 long, s2 long, s3 long")
+    lists = shared_lists(described)
+    members = {}
+    for row in lists.collect():
+        members.setdefault(row["list"], set()).add(row["set"])
+    assert len(members) == len({frozenset(m) for m in members.values()})
+
+    postings = {i: set(row) for i, row in ((r["set"], r["lists"]) for r in described.collect())}
+    meeting = {(a, b) for a in sets for b in sets if a < b and postings[a] & postings[b]}
+    about = described.select("set", F.lit(0).alias("document"), "n", "s0", "s1", "s2", "s3")
+    anything = Overlap(words=4, percent=0)
+    pairs = [(r.a, r.b) for r in all_pairs(lists, about.select("set", F.col("set").alias("label")), about, anything).collect()]
+    assert set(pairs) == meeting
+    assert len(pairs) < 1.5 * len(meeting)
