@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm.corpus import corpus_table, stored, text_batches
+from marketprep.llm.corpus import corpus_table, stored, stored_result, text_batches
 
 SALTS = 32
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -87,7 +87,12 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with the number of cores present.
     """
     numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    dropped = duplicate_groups(numbered, id_col, text_col, "__row").where("row <> keep_row").select(F.col("row").alias("__row"))
+
+    def dropped_rows() -> DataFrame:
+        groups = duplicate_groups(numbered, id_col, text_col, "__row")
+        return groups.where("row <> keep_row").select(F.col("row").alias("__row"))
+
+    dropped = stored_result(dropped_rows, "later-copies")
     return numbered.join(dropped, "__row", "left_anti").drop("__row")
 
 

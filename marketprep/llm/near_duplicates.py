@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm.corpus import corpus_table, stored, stored_by, text_batches
+from marketprep.llm.corpus import corpus_table, sieved, stored, stored_by, stored_result, text_batches
 from marketprep.llm.repeats import MIX, same_document
 
 #: Lists of a document that are never read, as a share of those that are.
@@ -42,7 +42,9 @@ STAR_ROUNDS = 2
 #: So many lists of each document are known wherever two documents meet.
 FIRST_LISTS = 16
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-SKETCH = ["s0", "s1", "s2", "s3"]
+#: Pairs are judged by sketches of 1024 bits before they are made.
+SKETCH_BITS = 10
+SKETCH = [f"s{i}" for i in range(2**SKETCH_BITS // 64)]
 
 
 @dataclass(frozen=True)
@@ -112,17 +114,16 @@ def short_lists(keys: np.ndarray, overlap: Overlap) -> np.ndarray:
     return np.concatenate(found)
 
 
-def sketch(keys: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each of 256 cells.  Two sketches
+def sketch(keys: np.ndarray, bits: int = 8) -> np.ndarray:
+    """The parity of the number of shingles in each of 2**bits cells.  Two sketches
     differ in no more bits than their sets have unshared shingles."""
-    cells = np.bincount((keys >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    cells = np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
 def wide_sketch(keys: np.ndarray) -> bytes:
     """As ``sketch``, with 4096 cells, for sets that differ in many shingles."""
-    cells = np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=4096) & 1
-    return np.packbits(cells.astype(np.uint8)).tobytes()
+    return sketch(keys, 12).tobytes()
 
 
 def _describe(overlap: Overlap):
@@ -133,12 +134,12 @@ def _describe(overlap: Overlap):
                 keys = shingles(text, overlap.words)
                 sets.append(xxhash.xxh3_64_intdigest(keys.tobytes()))
                 sizes.append(len(keys))
-                sketches.append(sketch(keys))
+                sketches.append(sketch(keys, SKETCH_BITS))
                 lists.append(short_lists(keys, overlap).view(np.int64))
             offsets = pa.array(np.cumsum([0, *map(len, lists)], dtype=np.int32))
-            bits = np.array(sketches).reshape(-1, 4)
+            bits = np.array(sketches).reshape(-1, len(SKETCH))
             columns = [batch.column("id"), batch.column("tag"), pa.array(np.array(sets, np.uint64).view(np.int64)), pa.array(sizes, pa.int64())]
-            columns += [pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4)]
+            columns += [pa.array(np.ascontiguousarray(bits[:, i])) for i in range(len(SKETCH))]
             columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists))))
             yield pa.RecordBatch.from_arrays(columns, ["id", "tag", "set", "n", *SKETCH, "lists"])
 
@@ -227,10 +228,12 @@ def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(sided(sets, "a"), "a").join(sided(seconds, "b"), "b")
 
 
-def may_link(overlap: Overlap) -> Column:
-    """Whether sizes and sketches allow two sets to have the needed overlap:
-    they differ in at most (100 - p) / (100 + p) of their shingles."""
-    apart = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH), F.lit(0))
+def may_link(about: DataFrame, overlap: Overlap) -> Column:
+    """Whether sizes and sketches, all other columns of ``about``, allow two sets
+    to have the needed overlap: they differ in at most (100 - p) / (100 + p) of
+    their shingles."""
+    sketches = [c for c in about.columns if c not in ("set", "document", "n")]
+    apart = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in sketches), F.lit(0))
     apart = F.greatest(apart, F.abs(F.col("a_n") - F.col("b_n")))
     return (100 + overlap.percent) * apart <= (100 - overlap.percent) * (F.col("a_n") + F.col("b_n"))
 
@@ -242,7 +245,7 @@ def star_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: O
     centre = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "label")).alias("c")
     pairs = members.join(members.groupBy("list").agg(centre), "list").where("label <> c.label")
     pairs = pairs.select(F.col("set").alias("a"), F.col("c.set").alias("b")).distinct()
-    return pairs.join(sided(about, "a"), "a").join(sided(about, "b"), "b").where(may_link(overlap)).select("a", "b")
+    return pairs.join(sided(about, "a"), "a").join(sided(about, "b"), "b").where(may_link(about, overlap)).select("a", "b")
 
 
 def all_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Overlap) -> DataFrame:
@@ -259,7 +262,7 @@ def all_pairs(lists: DataFrame, labels: DataFrame, about: DataFrame, overlap: Ov
     left, right = sided(members, "a"), sided(members, "b")
     chosen = F.coalesce(F.array_min(F.array_intersect("a_first", "b_first")), "a_list") == F.col("a_list")
     met = (F.col("a_list") == F.col("b_list")) & (F.col("a_label") < F.col("b_label"))
-    return left.join(right, met & may_link(overlap) & chosen).select("a", "b")
+    return left.join(right, met & may_link(about, overlap) & chosen).select("a", "b")
 
 
 def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -286,7 +289,8 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
     about = described.select("set", "id", "tag", "n", *SKETCH).join(lists.select("set").distinct(), "set", "left_semi")
     about = stored(about.groupBy("set").agg(F.min(F.struct("id", "tag")).alias("document"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "listed-sets")
     chosen = about.select("document.id", "document.tag", "set").alias("c")
-    parts = [texts.where(F.pmod("tag", F.lit(PARTS)) == part).alias("t") for part in range(PARTS)]
+    listed = sieved(texts, about.select("document.tag"), "tag")
+    parts = [listed.where(F.pmod("tag", F.lit(PARTS)) == part).alias("t") for part in range(PARTS)]
     held = [part.join(chosen, same_document("t", "c")).select("c.set", "t.text") for part in parts]
     keys = stored_by([part.mapInArrow(_sets(overlap), "set bigint, n bigint, wide binary, keys binary") for part in held], "set", "shingle_sets")
 
@@ -311,8 +315,12 @@ def near_duplicate_groups(docs: DataFrame, overlap: Overlap = COPIES, id_col: st
 def without_near_duplicates(docs: DataFrame, overlap: Overlap, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document of each group, the one with the
     smallest id, and with all their columns."""
-    groups = near_duplicate_groups(docs, overlap, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__id"))
+
+    def kept_ids() -> DataFrame:
+        groups = near_duplicate_groups(docs, overlap, id_col, text_col)
+        return groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__id"))
+
+    kept = stored_result(kept_ids, "first-near-copies")
     return docs.join(kept, F.col(id_col).eqNullSafe(F.col("__id")), "left_semi")
 
 

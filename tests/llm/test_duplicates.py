@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from marketprep.llm import near_duplicates
 from marketprep.llm.byte_repeats import without_repeated_strings
+from marketprep.llm.corpus import sieved, stored, stored_result
 from marketprep.llm.exact_duplicates import duplicate_groups, without_duplicates
 from marketprep.llm.near_duplicates import COPIES, Overlap, all_pairs, near_duplicate_groups, shared_lists, shingles, short_lists, sketch
 from marketprep.llm.word_repeats import without_repeated_passages
@@ -124,3 +127,38 @@ def test_near_copies_below_the_threshold_meet_once(spark, table):
     pairs = [(r.a, r.b) for r in all_pairs(lists, about.select("set", F.col("set").alias("label")), about, anything).collect()]
     assert set(pairs) == meeting
     assert len(pairs) < 1.5 * len(meeting)
+
+
+def test_long_texts_that_share_a_part_make_no_pairs(table, monkeypatch):
+    """Texts made up for the test: long ones with more than half in common, which is not enough."""
+    rng = random.Random(7)
+    shared = " ".join(f"s{k}" for k in range(600))
+    rows = [(i, " ".join([*(f"w{rng.randrange(10**6)}" for _ in range(400)), shared])) for i in range(30)]
+    made = []
+    monkeypatch.setattr(near_duplicates, "all_pairs", lambda *given: made.append(all_pairs(*given)) or made[-1])
+    found = near_duplicate_groups(table(rows), Overlap(words=5, percent=80)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert made[0].count() == 0
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.hash("id").alias("tag"))
+    wanted = rows.where("id % 100 = 0").select("tag")
+    kept = {r.id for r in sieved(rows, wanted, "tag").collect()}
+    assert set(range(0, 20_000, 100)) <= kept
+    assert len(kept) < 300
+    assert sieved(rows, wanted.limit(0), "tag").isEmpty()
+
+
+def test_only_the_result_of_stored_steps_stays(spark):
+    steps = []
+
+    def compute():
+        steps.append(stored(spark.range(10), "first-step"))
+        return steps[0].where("id > 6")
+
+    outside = stored(spark.range(3), "kept-table")
+    assert sorted(r.id for r in stored_result(compute, "result").collect()) == [7, 8, 9]
+    (file,) = {f.rsplit("/", 1)[0].removeprefix("file://") for f in steps[0].inputFiles()}
+    assert not os.path.exists(file)
+    assert outside.count() == 3
