@@ -11,8 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import inf
 
+import numpy as np
+
+from marketprep.llm.repeats import MIX
+
 #: Token pairs whose compatibility is remembered per Python worker.
 PAIR_MEMORY = 1_000_000
+#: Pairs of tokens in the table of recent pairs, as a power of two.
+PAIR_BITS = 20
 #: An edge symbol of a token, then the symbols it grows into, each with the
 #: rank of the merge that ends it (infinite for the token itself).
 Edge = list[tuple[str, float]]
@@ -88,3 +94,28 @@ class PairMerges:
                 x, x_ends = next(ours)
             else:
                 y, y_ends = next(theirs)
+
+
+class RecentPairs:
+    """``PairMerges.fits`` for arrays of tokens, given by their places in ``names``."""
+
+    def __init__(self, merges: PairMerges, names: list[str]):
+        self.merges, self.names = merges, names
+        self.keys = np.full(1 << PAIR_BITS, -1)
+        self.answers = np.zeros(1 << PAIR_BITS, bool)
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether tokens may follow others, looked up in a table of recent pairs."""
+        keys = left * len(self.names) + right
+        slots = (keys.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found, missing = self.answers[slots], self.keys[slots] != keys
+        if missing.any():
+            new, place = np.unique(keys[missing], return_inverse=True)
+            pairs = zip(*(x.tolist() for x in np.divmod(new, len(self.names))), strict=True)
+            fits = np.array([self.merges.fits(self.names[a], self.names[b]) for a, b in pairs])
+            found[missing] = fits[place]
+            # Of pairs that share a slot the last stays, in both tables alike.
+            slots = (new.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+            slots, last = np.unique(slots[::-1], return_index=True)
+            self.keys[slots], self.answers[slots] = new[::-1][last], fits[::-1][last]
+        return found

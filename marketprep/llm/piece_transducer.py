@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from marketprep.llm.corpus import corpus_table, text_batches
-from marketprep.llm.merges import PairMerges
-from marketprep.llm.repeats import MIX
+from marketprep.llm.merges import PairMerges, RecentPairs
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
@@ -36,8 +35,6 @@ SEGMENT_MEMORY = 500_000
 #: New segments that are solved together, and how long they are at most.
 TOGETHER = 50_000
 TOGETHER_LENGTH = 32
-#: Pairs of pieces in the table of recent pairs, as a power of two.
-PAIR_BITS = 20
 
 
 class PieceTransducer:
@@ -85,24 +82,7 @@ class PieceTransducer:
         arcs = np.array([(states[e[1:]] * self.width + self.symbol[ord(e[0])], i) for e, i in states.items() if e])
         self.arcs, self.targets = arcs[np.argsort(arcs[:, 0])].T.copy()
         self.accepts = np.array([self.ids.get(ending, -1) for ending in states])
-        self.pair_keys = np.full(1 << PAIR_BITS, -1)
-        self.pair_fits = np.zeros(1 << PAIR_BITS, bool)
-
-    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether pieces may follow others, looked up in a table of recent pairs."""
-        keys = left * len(self.names) + right
-        slots = (keys.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-        found, missing = self.pair_fits[slots], self.pair_keys[slots] != keys
-        if missing.any():
-            new, place = np.unique(keys[missing], return_inverse=True)
-            pairs = zip(*(x.tolist() for x in np.divmod(new, len(self.names))), strict=True)
-            fits = np.array([self.merges.fits(self.names[a], self.names[b]) for a, b in pairs])
-            found[missing] = fits[place]
-            # Of pairs that share a slot the last stays, in both tables alike.
-            slots = (new.astype(np.uint64) * MIX >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-            slots, last = np.unique(slots[::-1], return_index=True)
-            self.pair_keys[slots], self.pair_fits[slots] = new[::-1][last], fits[::-1][last]
-        return found
+        self.pairs = RecentPairs(self.merges, self.names)
 
     def _shortest_paths(self, texts: list[str]) -> None:
         """Remember the least paths of sorted segments that pieces can spell.
@@ -135,7 +115,7 @@ class PieceTransducer:
                 ends, piece = active[piece >= 0], piece[piece >= 0]
                 before = owner[rows[ends], start - 1] if start else rows[ends]
                 total = weight[before, start] + 1
-                least = (total < best[ends]) & self._fit(last[before, start], piece)
+                least = (total < best[ends]) & self.pairs.fit(last[before, start], piece)
                 best[ends[least]], chosen[ends[least]] = total[least], piece[least]
             last[rows, end], weight[rows, end] = chosen, best
 

@@ -33,6 +33,18 @@ def test_every_prefix_has_the_librarys_count():
         assert counter(text).tolist() == expected, text
 
 
+def test_words_counted_together_have_the_librarys_counts():
+    library = tokenizers.Tokenizer.from_file(file("word_bpe_49k.json"))
+    with open(file("word_bpe_49k.json"), encoding="utf-8") as vocabulary:
+        counter = PrefixCounter(vocabulary.read())
+    rng = random.Random(3)
+    # Made up: words of random letters, and control characters that are no white space.
+    words = ["".join(rng.choices("aeinrstéß中\0\x1c'!7", k=rng.randint(1, 14))) for _ in range(5000)]
+    texts = ["\x1c", "a\x1c b", "a a\0 a\0\0", *(" ".join(words[i : i + 5]) for i in range(0, 5000, 5))]
+    expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [int(counts[-1]) for counts in counter.count_all(texts)] == expected
+
+
 def test_pieces_equal_the_librarys_and_decode_to_the_text():
     library = sentencepiece.SentencePieceProcessor(model_file=file("piece_bpe_32k.model"))
     with open(file("piece_bpe_32k.model"), "rb") as model:
