outlier_triage: build the master once for all evidence

Symptom: The job wrote 11 times and read 17 times as many bytes through shuffles as its tables hold.
Evidence: The flagged moves were used in three joins, and each one merged the bars and looked for outliers anew. Its current rows were prepared twice, because one side of a join put its own filter on the symbol.
Fix: Splits and votes are now added to the flagged moves one after the other, and both uses of the current rows share one shuffle. Bars without a symbol still stay, without votes.
Effect: at 1 GB of input CPU 1812 -> 1497 s, shuffle 8.64 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.78 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 180 -> 470 MB; at 6 GB of input CPU 12241 -> 8946 s, shuffle 67.56 -> 41.07 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.65 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 1 GB of input CPU 2108 -> 1439 s, shuffle 8.51 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.82 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 180 -> 470 MB.

@@ -126,33 +126,42 @@ def triage(master: DataFrame, current: DataFrame, split_log: DataFrame, pct: flo
         "close",
         "outlier_flag",
     ).where("outlier_flag").drop("outlier_flag")
-    since = split_log.select("symbol", "ex_date", "split_ratio")
+    # Each step adds to the flagged bars, so that the master is worked out once.
+    bar = F.first(F.struct("source", "prev_date", "prev_close", "close")).alias("bar")  # one row a key
     in_between = (F.col("ex_date") > F.col("prev_date")) & (F.col("ex_date") <= F.col("trade_date"))
-    splits = flagged.join(since, "symbol").where(in_between).groupBy("symbol", "trade_date").agg(F.product("split_ratio").alias("split_ratio"))
+    splits = split_log.select(F.col("symbol").alias("split_symbol"), "ex_date", "split_ratio")
+    key = ["symbol", "trade_date"]
+    explained = flagged.join(splits, (F.col("symbol") == F.col("split_symbol")) & in_between, "left").groupBy(*key).agg(
+        bar, F.product("split_ratio").alias("split_ratio")
+    )
 
-    day = F.explode(F.array("prev_date", "trade_date")).alias("day")
-    asked = flagged.select("symbol", "trade_date", "prev_date", F.col("source").alias("own"), (F.col("close") > F.col("prev_close")).alias("up"), day)
-    seen = current.select("symbol", F.col("trade_date").alias("day"), "source", F.col("close").alias("seen"))
-    witnesses = asked.join(seen, ["symbol", "day"]).where("source <> own").groupBy("symbol", "trade_date", "source", "up").agg(
-        F.max(F.when(F.col("day") == F.col("prev_date"), F.col("seen"))).alias("then"),
+    day = F.explode(F.array("bar.prev_date", "trade_date")).alias("day")
+    seen = current.select(F.col("symbol").alias("seen_symbol"), F.col("trade_date").alias("seen_day"), F.col("source").alias("witness"), F.col("close").alias("seen"))
+    # Compared null-safely, the symbol puts no filter of its own on the current rows, and Spark prepares
+    # them once for the master and the witnesses.  Bars without a symbol get no votes below.
+    same_day = F.col("symbol").eqNullSafe(F.col("seen_symbol")) & (F.col("day") == F.col("seen_day"))
+    asked = explained.select("*", day).join(seen, same_day & (F.col("witness") != F.col("bar.source")), "left")
+    witnesses = asked.groupBy(*key, "witness").agg(
+        F.first("bar").alias("bar"),
+        F.first("split_ratio").alias("split_ratio"),
+        F.max(F.when(F.col("day") == F.col("bar.prev_date"), F.col("seen"))).alias("then"),
         F.max(F.when(F.col("day") == F.col("trade_date"), F.col("seen"))).alias("now"),
     )
     move = F.try_divide("now", "then") - 1
-    agrees = (F.abs(move) > pct / 100) & ((move > 0) == F.col("up"))
-    votes = witnesses.where("then <> 0 AND now IS NOT NULL").groupBy("symbol", "trade_date").agg(
-        F.count_if(agrees).alias("confirmed_by"), F.count_if(~agrees).alias("contradicted_by")
-    )
-    key = ["symbol", "trade_date"]
-    return flagged.join(splits, key, "left").join(votes, key, "left").select(
+    agrees = (F.abs(move) > pct / 100) & ((move > 0) == (F.col("bar.close") > F.col("bar.prev_close")))
+    counts = F.col("symbol").isNotNull() & (F.col("then") != 0) & F.col("now").isNotNull()
+    return witnesses.groupBy(*key).agg(
+        F.first("bar").alias("bar"),
+        F.first("split_ratio").alias("split_ratio"),
+        F.count_if(counts & agrees).alias("confirmed_by"),
+        F.count_if(counts & ~agrees).alias("contradicted_by"),
+    ).select(
         *key,
-        "source",
-        "prev_date",
-        "prev_close",
-        "close",
-        (F.try_divide("close", "prev_close") - 1).alias("change"),
+        "bar.*",
+        (F.try_divide("bar.close", "bar.prev_close") - 1).alias("change"),
         "split_ratio",
-        F.coalesce("confirmed_by", F.lit(0)).alias("confirmed_by"),
-        F.coalesce("contradicted_by", F.lit(0)).alias("contradicted_by"),
+        "confirmed_by",
+        "contradicted_by",
     )
 
 

@@ -68,6 +68,25 @@ def test_a_split_a_confirmed_move_and_a_vendor_error(spark):
     ]
 
 
+def test_moves_without_a_symbol_or_another_vendor_stay(spark):
+    days = [D(2004, 1, 5), D(2004, 1, 6)]
+    rows = [(s, d, "main", c, c > 10) for s in (None, "AAAA") for d, c in zip(days, [10.0, 30.0], strict=True)]
+    master = spark.createDataFrame(rows, "symbol string, trade_date date, source string, close double, outlier_flag boolean")
+    seen = [("second", None, d, c) for d, c in zip(days, [10.0, 30.0], strict=True)]
+    current = spark.createDataFrame(seen, "source string, symbol string, trade_date date, close double")
+    log = spark.createDataFrame([(None, days[1], 3.0), ("AAAA", days[1], None)], "symbol string, ex_date date, split_ratio double")
+    found = upkeep.triage(master, current, log).orderBy("symbol").collect()
+    assert [tuple(r) for r in found] == [(s, days[1], "main", days[0], 10.0, 30.0, 2.0, None, 0, 0) for s in (None, "AAAA")]
+
+
+def test_triage_reads_the_bars_and_builds_the_master_once(spark, sf0001):
+    found = upkeep.outlier_triage(spark, sf0001)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in line and "bar_time" in line for line in plan) == 1
+    assert sum("Window [lag(trade_date" in line for line in plan) == 1
+
+
 def test_readers_see_the_last_complete_version(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path / "prices"))
     with pytest.raises(FileNotFoundError):
