@@ -114,7 +114,9 @@ def read_batches(
     full = _with_columns(schema, **extra)
     paths = complete_batches(spark, table, after)
     if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in full if f.name != "attempt"))
+        # The filter tells the optimizer that there are no rows, so it leaves out the joins with them.
+        nothing = spark.range(0).where(F.lit(False))
+        return nothing.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in full if f.name != "attempt"))
     return spark.read.schema(full).option("basePath", table).parquet(*paths).drop("attempt")
 
 
@@ -229,9 +231,12 @@ class CompactedLog:
         folded = self.reduce(self.rows().where(F.col("batch_id") <= upto))
         write_snapshot(folded.select(*self.schema.fieldNames()), self.snapshots_path, upto, self.bucket_by)
 
-    def table(self) -> DataFrame:
-        """The reduced rows of all batches; a single batch or snapshot is read as it was written."""
+    def parts(self) -> int:
+        """How many folders ``rows`` reads: the newest snapshot, if any, and every later batch."""
         snapshot = latest_snapshot(self.spark, self.snapshots_path)
         later = complete_batches(self.spark, self.batches_path, after=snapshot[0] if snapshot else None)
-        single = len(later) + (snapshot is not None) == 1
-        return (self.rows() if single else self.reduce(self.rows())).select(*self.schema.fieldNames())
+        return len(later) + (snapshot is not None)
+
+    def table(self) -> DataFrame:
+        """The reduced rows of all batches; a single batch or snapshot is read as it was written."""
+        return (self.rows() if self.parts() == 1 else self.reduce(self.rows())).select(*self.schema.fieldNames())

@@ -102,7 +102,9 @@ class BarIngest:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         r = self.tables
-        landed = bar_candidates(batch, r.fetch_log, r.symbol_map, r.feed_sources)
+        # Once the fetch log is too large to broadcast, every bar is moved to join it: disabled vendors' bars go first.
+        enabled = batch.join(F.broadcast(r.feed_sources.where("enabled")), "source", "left_semi")
+        landed = bar_candidates(enabled, r.fetch_log, r.symbol_map, r.feed_sources)
         best = batch_best_rows(landed).select(*UPDATE_SCHEMA.fieldNames())
         written = write_batch(best, self.updates_path, batch_id, bucket_by="symbol")
         self.landed(self.spark.read.schema(UPDATE_SCHEMA).parquet(written).drop("bucket"), batch_id)

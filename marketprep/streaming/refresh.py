@@ -86,7 +86,10 @@ class MasterRefresh(BarIngest):
         scores = F.map_from_entries(F.collect_list(F.struct("trade_date", "liquidity_score")))  # at most TAIL dates
         changes = touched.join(scored.groupBy("symbol").agg(scores.alias("scores")), "symbol", "left")
         # Brought together by symbol once, for every step up to the features.
-        merged = merge_sources(batch_best_rows(candidates.repartition("symbol")), self.tables.feed_sources, by_symbol=False)
+        dealt = candidates.repartition("symbol")
+        # A batch holds one row a key, so only rows of earlier batches can compete with it.
+        current = batch_best_rows(dealt) if self.tails.parts() else dealt
+        merged = merge_sources(current, self.tables.feed_sources, by_symbol=False)
         known = F.map_contains_key("scores", F.col("trade_date"))
         score = F.when(known, F.try_element_at("scores", F.col("trade_date"))).otherwise(liquidity_score())
         featured = with_features(merged.join(changes, "symbol"), score=score)

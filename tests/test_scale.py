@@ -12,7 +12,7 @@ from frames import assert_same_rows, spark_rows
 from marketprep.plans import dividends, feeds, upkeep
 from marketprep.plans.master import master_from_tables
 from marketprep.sources import tables
-from marketprep.streaming import batches, ingest
+from marketprep.streaming import batches, ingest, refresh
 
 TASKS = 23
 
@@ -64,3 +64,25 @@ def test_later_steps_read_a_batch_from_its_written_rows(spark, sf0001, monkeypat
     job = ingest.BarIngest(spark, market, tempfile.mkdtemp(prefix="run-ingest-"))
     job.handle(market.vendor_bars, 0)
     assert read and all("/updates/batch_id=0/" in file for file in read)
+
+
+def test_bars_of_disabled_vendors_never_meet_the_fetch_log(spark, sf0001, monkeypatch):
+    joined = []
+    candidates = ingest.bar_candidates
+    monkeypatch.setattr(ingest, "bar_candidates", lambda bars, *others: (joined.append(bars), candidates(bars, *others))[1])
+    market = tables.MarketTables(spark, sf0001)
+    ingest.BarIngest(spark, market, tempfile.mkdtemp(prefix="run-ingest-")).handle(market.vendor_bars, 0)
+    enabled = {row.source for row in market.feed_sources.where("enabled").collect()}
+    assert {row.source for row in joined[0].select("source").distinct().collect()} == enabled
+    assert {row.source for row in market.vendor_bars.select("source").distinct().collect()} > enabled
+
+
+def test_the_first_bars_are_merged_without_choosing_among_them_again(spark, sf0001, monkeypatch):
+    chosen = []
+    best_rows = refresh.batch_best_rows
+    monkeypatch.setattr(refresh, "batch_best_rows", lambda rows: (chosen.append(rows), best_rows(rows))[1])
+    market = tables.MarketTables(spark, sf0001)
+    job = refresh.MasterRefresh(spark, market, tempfile.mkdtemp(prefix="run-master-"))
+    job.handle(market.vendor_bars, 0)
+    assert len(chosen) == 1  # for the tails only
+    assert_same_rows(spark_rows(job.master()), spark_rows(master_from_tables(market)))
