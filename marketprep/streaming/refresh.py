@@ -13,7 +13,7 @@ earlier ones wrote, so repeated batches and restarts change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,8 +65,15 @@ class MasterRefresh(BarIngest):
 
     def landed(self, best: DataFrame, batch_id: int) -> None:
         """Brings the master up to date with a batch's best rows."""
-        buckets = [row[0] for row in best.select(symbol_bucket()).distinct().collect()]  # at most BUCKETS numbers
-        touched = best.groupBy("symbol").agg(F.min("trade_date").alias("since"))
+        if not self.tails.parts():
+            # Nothing came before, so the batch is the whole history, with one row a key.
+            known = best.where("symbol IS NOT NULL")
+            merged = merge_sources(known.repartition("symbol"), self.tables.feed_sources, by_symbol=False)
+            self.store(with_features(merged), known, batch_id)
+            return
+
+        touched = best.groupBy("symbol").agg(F.min("trade_date").alias("since")).persist()
+        buckets = [row[0] for row in touched.select(symbol_bucket()).distinct().collect()]  # at most BUCKETS numbers
         # A repeated batch must not take its own tails for older ones.
         earlier = self.tails.rows().where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
         tails = latest_refresh(earlier).select(*TAIL_SCHEMA.fieldNames()).join(touched, "symbol")
@@ -86,16 +93,21 @@ class MasterRefresh(BarIngest):
         scores = F.map_from_entries(F.collect_list(F.struct("trade_date", "liquidity_score")))  # at most TAIL dates
         changes = touched.join(scored.groupBy("symbol").agg(scores.alias("scores")), "symbol", "left")
         # Brought together by symbol once, for every step up to the features.
-        dealt = candidates.repartition("symbol")
-        # A batch holds one row a key, so only rows of earlier batches can compete with it.
-        current = batch_best_rows(dealt) if self.tails.parts() else dealt
-        merged = merge_sources(current, self.tables.feed_sources, by_symbol=False)
+        merged = merge_sources(batch_best_rows(candidates.repartition("symbol")), self.tables.feed_sources, by_symbol=False)
         known = F.map_contains_key("scores", F.col("trade_date"))
         score = F.when(known, F.try_element_at("scores", F.col("trade_date"))).otherwise(liquidity_score())
         featured = with_features(merged.join(changes, "symbol"), score=score)
+        try:
+            self.store(featured, candidates, batch_id, changed=F.col("trade_date") >= F.col("since"))
+        finally:
+            for kept in (touched, reopened):
+                kept.unpersist()
+
+    def store(self, featured: DataFrame, candidates: DataFrame, batch_id: int, changed: Column | None = None) -> None:
+        """Writes the ``changed`` bars (all by default) to the master, and each symbol's tail of ``candidates``."""
         featured = featured.withColumn("previous_close", F.lag("close").over(by_symbol())).drop("scores").persist()
         try:
-            self.bars.write(featured.where("trade_date >= since"), batch_id)
+            self.bars.write(featured if changed is None else featured.where(changed), batch_id)
             newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
             last = featured.select("symbol", "trade_date", "liquidity_score", F.row_number().over(newest_first).alias("_nth"))
             last = last.where(F.col("_nth") <= TAIL).drop("_nth").persist()
@@ -105,8 +117,7 @@ class MasterRefresh(BarIngest):
             self.tails.write(batch_best_rows(recent).join(last, ["symbol", "trade_date"]), batch_id)
             last.unpersist()
         finally:
-            for kept in (featured, reopened):
-                kept.unpersist()
+            featured.unpersist()
 
     def master(self) -> DataFrame:
         """The price master over all bars landed so far."""

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frames import assert_same_rows, spark_rows
@@ -86,3 +87,23 @@ def test_the_first_bars_are_merged_without_choosing_among_them_again(spark, sf00
     job.handle(market.vendor_bars, 0)
     assert len(chosen) == 1  # for the tails only
     assert_same_rows(spark_rows(job.master()), spark_rows(master_from_tables(market)))
+
+
+def test_the_first_bars_are_read_once_to_build_the_master(spark, sf0001, monkeypatch):
+    plans = []
+    write = batches.CompactedLog.write
+    monkeypatch.setattr(batches.CompactedLog, "write", lambda log, rows, n: (plans.append(rows._jdf.queryExecution().toString()), write(log, rows, n)))
+    market = tables.MarketTables(spark, sf0001)
+    job = refresh.MasterRefresh(spark, market, tempfile.mkdtemp(prefix="run-master-"))
+    job.handle(market.vendor_bars, 0)
+    master = plans[0].split("== Physical Plan ==")[1]
+    assert sum("FileScan" in line and "trade_date" in line for line in master.splitlines()) == 1
+
+
+def test_bars_without_a_symbol_stay_out_of_the_refreshed_master(spark, sf0001):
+    market = tables.MarketTables(spark, sf0001)
+    lost = market.symbol_map.where("vendor_symbol IS NOT NULL").agg(F.min("symbol")).first()[0]
+    market.symbol_map = market.symbol_map.withColumn("symbol", F.when(F.col("symbol") != lost, F.col("symbol")))
+    job = refresh.MasterRefresh(spark, market, tempfile.mkdtemp(prefix="run-master-"))
+    job.handle(market.vendor_bars, 0)
+    assert_same_rows(spark_rows(job.master()), spark_rows(master_from_tables(market).where("symbol IS NOT NULL")))
